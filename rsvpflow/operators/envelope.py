@@ -78,19 +78,20 @@ def message_fields(
     keep: tuple[str, ...] = ("partition", "offset", "timestamp"),
     schema: T.StructType = RSVP_SCHEMA,
     names: dict[str, str] | None = None,
+    prune: bool = False,
 ) -> DataFrame:
-    """Record columns ``keep`` plus message fields ``paths``, parsed with a pruned schema.
+    """Record columns ``keep`` plus message fields ``paths``, named by leaf unless ``names`` says otherwise.
 
-    ``from_json`` does not prune its schema when several fields are read, so
-    jobs that need a few leaves parse only those.  Values are the same as
-    with the full schema.  Columns are named by leaf unless ``names`` maps a
-    path to another name.
+    Parsing uses the whole declared schema by default.  ``from_json`` is
+    permissive, and on malformed text (truncated, trailing garbage) the
+    fields it recovers depend on the schema it was given, so a pruned schema
+    (``prune=True``) is only safe for payloads already known to be valid.
     """
     names = names or {}
-    narrow = prune_schema(schema, paths)
+    parse_schema = prune_schema(schema, paths) if prune else schema
     parsed = records.select(
         *[F.col(k) for k in keep],
-        F.from_json(F.col("value").cast("string"), narrow).alias(MESSAGE),
+        F.from_json(F.col("value").cast("string"), parse_schema).alias(MESSAGE),
     )
     return parsed.select(
         *[F.col(k) for k in keep],

@@ -1,7 +1,7 @@
 """Answer analytics per group, country, place and time.
 
-Everything here is a grouped aggregate over message fields parsed with a
-pruned schema.  Distinct counts are written as two explicit aggregation
+Everything here is a grouped aggregate over message fields parsed with the
+declared schema.  Distinct counts are written as two explicit aggregation
 levels (first per pair, then per group), which combine map-side and so stay
 balanced when one group carries a large share of the messages.
 """

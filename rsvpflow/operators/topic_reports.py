@@ -11,6 +11,7 @@ from rsvpflow.operators.envelope import message_fields
 from rsvpflow.operators.quantiles import nearest_rank_percentiles
 from rsvpflow.operators.sequences import running_aggregate
 from rsvpflow.operators.validation import OK, with_payload_outcome
+from rsvpflow.schemas import RSVP_SCHEMA
 
 
 def offset_gaps_per_partition(stored: DataFrame) -> DataFrame:
@@ -119,8 +120,8 @@ def hourly_rsvp_volume(records: DataFrame) -> DataFrame:
     """Per UTC hour of record time: records, parsed records, and yes and no answers among them."""
     checked = with_payload_outcome(records)
     parsed = F.col("outcome") == OK
-    # Parse only what passed; the narrow schema reads one field.
-    resp = F.from_json(F.when(parsed, F.col("payload")), "response string").getField("response")
+    # Parse only what passed.
+    resp = F.from_json(F.when(parsed, F.col("payload")), RSVP_SCHEMA).getField("response")
     a = answer(resp)
     return checked.groupBy(utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -133,7 +134,7 @@ def hourly_rsvp_volume(records: DataFrame) -> DataFrame:
 def windowed_response_counts(records: DataFrame, width: str = "1 hour") -> DataFrame:
     """Answers per tumbling window of record time, late records in their own window."""
     checked = with_payload_outcome(records).where(F.col("outcome") == OK)
-    resp = F.from_json(F.col("payload"), "response string").getField("response")
+    resp = F.from_json(F.col("payload"), RSVP_SCHEMA).getField("response")
     return (
         checked.groupBy(F.window("timestamp", width).alias("w"), answer(resp).alias("answer"))
         .agg(F.count(F.lit(1)).alias("messages"))

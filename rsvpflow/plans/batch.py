@@ -53,7 +53,7 @@ def flatten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grouped non-null response counts over the whole topic (parses only the 7 key leaves)."""
+    """Grouped non-null response counts over the whole topic."""
     flat = message_fields(topic_records(spark, data_dir), [f"group.{c}" for c in GROUP_KEY] + ["response"], keep=())
     return counts.count_responses(flat)
 
