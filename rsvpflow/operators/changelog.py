@@ -116,3 +116,38 @@ def changelog_from_batches(flat: DataFrame, keys: list[str] = RSVP_KEYS) -> Data
         Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return per.select(*keys, running.cast("bigint").alias("response_count"), "batch_id")
+
+
+# Reference SQL (DuckDB) for the changelog readers, over a view named
+# count_changelog; the tests compare the Spark jobs with it.
+_K = "group_name, group_country, group_state, group_city, group_lat, group_lon, response"
+
+CURRENT_TOTALS_SQL = f"""
+SELECT {_K}, response_count, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_K} ORDER BY batch_id DESC, response_count DESC) AS rn
+  FROM count_changelog) t
+WHERE rn = 1
+"""
+
+REPLAY_DEDUP_SQL = f"""
+SELECT DISTINCT {_K}, response_count, batch_id FROM count_changelog
+"""
+
+BATCH_DELTAS_SQL = f"""
+WITH per AS (
+  SELECT {_K}, batch_id, max(response_count) AS c FROM count_changelog GROUP BY ALL),
+prev AS (
+  SELECT *, lag(c) OVER (PARTITION BY {_K} ORDER BY batch_id) AS p FROM per)
+SELECT {_K}, batch_id,
+       CASE WHEN p IS NULL THEN c WHEN c < p THEN c ELSE c - p END AS added
+FROM prev
+"""
+
+CHANGELOG_FROM_DETAIL_SQL = f"""
+WITH per AS (
+  SELECT {_K}, batch_id, count(response) AS n FROM detail_documents GROUP BY ALL)
+SELECT {_K},
+       sum(n) OVER (PARTITION BY {_K} ORDER BY batch_id ROWS UNBOUNDED PRECEDING) AS response_count,
+       batch_id
+FROM per
+"""

@@ -70,3 +70,45 @@ def reconcile_detail_with_changelog(detail: DataFrame, changelog: DataFrame) ->
     return out.withColumn("difference", F.col("detail_count") - F.col("changelog_count")).where(
         F.col("difference") != 0
     )
+
+
+# Reference SQL (DuckDB) over views named detail_documents and
+# count_changelog; the tests compare the Spark jobs with it.
+_K = "group_name, group_country, group_state, group_city, group_lat, group_lon, response"
+_ALL_NULL = " AND ".join(f"{c} IS NULL" for c in DETAIL_COLUMNS)
+
+DETAIL_ROWS_PER_BATCH_SQL = f"""
+SELECT batch_id, count(*) AS documents,
+       count(*) FILTER (WHERE {_ALL_NULL}) AS unparsed,
+       count(DISTINCT group_id) AS groups
+FROM detail_documents GROUP BY batch_id
+"""
+
+DETAIL_TO_COUNTS_SQL = f"""
+SELECT {_K}, count(response) AS response_count FROM detail_documents GROUP BY ALL
+"""
+
+RECONCILE_SQL = f"""
+WITH d AS (SELECT {_K}, count(response) AS n FROM detail_documents GROUP BY ALL),
+c AS (SELECT {_K}, response_count AS n FROM (
+        SELECT *, row_number() OVER (PARTITION BY {_K} ORDER BY batch_id DESC, response_count DESC) AS rn
+        FROM count_changelog) t WHERE rn = 1),
+j AS (
+  SELECT coalesce(d.group_name, c.group_name) AS group_name,
+         coalesce(d.group_country, c.group_country) AS group_country,
+         coalesce(d.group_state, c.group_state) AS group_state,
+         coalesce(d.group_city, c.group_city) AS group_city,
+         coalesce(d.group_lat, c.group_lat) AS group_lat,
+         coalesce(d.group_lon, c.group_lon) AS group_lon,
+         coalesce(d.response, c.response) AS response,
+         coalesce(d.n, 0) AS detail_count, coalesce(c.n, 0) AS changelog_count
+  FROM d FULL OUTER JOIN c
+    ON d.group_name IS NOT DISTINCT FROM c.group_name
+   AND d.group_country IS NOT DISTINCT FROM c.group_country
+   AND d.group_state IS NOT DISTINCT FROM c.group_state
+   AND d.group_city IS NOT DISTINCT FROM c.group_city
+   AND d.group_lat IS NOT DISTINCT FROM c.group_lat
+   AND d.group_lon IS NOT DISTINCT FROM c.group_lon
+   AND d.response IS NOT DISTINCT FROM c.response)
+SELECT *, detail_count - changelog_count AS difference FROM j WHERE detail_count <> changelog_count
+"""

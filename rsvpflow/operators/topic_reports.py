@@ -145,3 +145,27 @@ def windowed_response_counts(records: DataFrame, width: str = "1 hour") -> DataF
             "messages",
         )
     )
+
+
+# Reference SQL (DuckDB) over a view named rsvp_records; the tests compare
+# the Spark jobs with it.
+OFFSET_GAPS_SQL = """
+WITH per AS (
+  SELECT topic, "partition", "offset", count(*) AS copies, min("timestamp") AS t0, max("timestamp") AS t1
+  FROM rsvp_records GROUP BY ALL)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS records, max("offset") - min("offset") + 1 - count(*) AS missing,
+       sum(copies) - count(*) AS repeated_rows, min(t0) AS first_time, max(t1) AS last_time
+FROM per GROUP BY ALL
+"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM rsvp_records),
+h AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM r)
+SELECT "partition", "offset", "timestamp", high,
+       (epoch_us(high) - epoch_us("timestamp")) // 1000000 AS lag_seconds
+FROM h WHERE epoch_us(high) - epoch_us("timestamp") > 7200000000
+"""

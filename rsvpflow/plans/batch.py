@@ -282,3 +282,66 @@ def approx_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsvp_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.rsvp_lead_time_quantiles(topic_records(spark, data_dir))
+
+
+# ------------------------------------------------------------ graphs and models
+
+def group_similarity_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rsvpflow.operators import graph
+
+    return graph.similar_groups(graph.attending_edges(topic_records(spark, data_dir)))
+
+
+def group_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rsvpflow.operators import graph
+
+    return graph.overlap_components(graph.attending_edges(topic_records(spark, data_dir)))
+
+
+def group_rank_shared_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rsvpflow.operators import graph
+
+    return graph.shared_member_pagerank(graph.attending_edges(topic_records(spark, data_dir)))
+
+
+def event_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rsvpflow.operators import learning
+
+    return learning.event_recommendations(topic_records(spark, data_dir))
+
+
+def response_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rsvpflow.operators import learning
+
+    return learning.response_prediction(topic_records(spark, data_dir))
+
+
+def group_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rsvpflow.operators import learning
+
+    return learning.group_topic_clusters(topic_records(spark, data_dir))
+
+
+def changelog_upsert_current_totals(spark: SparkSession, data_dir: str, merges: int = 3) -> DataFrame:
+    """Merge the changelog into a totals table in ``merges`` steps of consecutive batch ranges.
+
+    Each step reads the table's latest version, upserts one range of batches
+    and writes the next version under a fresh run folder, so a reader never
+    sees a half-written table.
+    """
+    from rsvpflow.session import new_run_folder
+
+    log = _changelog(spark, data_dir)
+    bounds = log.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    folder = new_run_folder(spark, "totals")
+    table = None
+    if bounds["lo"] is None:
+        return cl.merge_totals(None, log)
+    lo, hi = bounds["lo"], bounds["hi"]
+    step = (hi - lo) // merges + 1
+    for i in range(merges):
+        part = log.where((F.col("batch_id") >= lo + i * step) & (F.col("batch_id") < lo + (i + 1) * step))
+        merged = cl.merge_totals(table, part)
+        merged.write.parquet(f"{folder}/v{i:04d}")
+        table = spark.read.parquet(f"{folder}/v{i:04d}")
+    return table
