@@ -51,7 +51,7 @@ def feed_file_report(feed_lines: DataFrame) -> DataFrame:
     """
     per_line = feed_lines.groupBy("path", "line_no").agg(
         F.max("landed_at").alias("landed_at"),
-        F.any_value(F.regexp_replace("line", "\r$", "")).alias("value"),
+        F.any_value(F.regexp_replace("line", "\r\\z", "")).alias("value"),
     )
     kind = F.col("kind")
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def _strip_cr(col):
     # A carriage return ending a line belongs to the line break.
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")
 
 
 def read_feed(
@@ -39,7 +39,7 @@ def read_feed(
         reader = reader.option(k, v)
     files = reader.load(path).select(F.col("_metadata.file_path").alias("path"), "value")
     # A final line break does not open another line.
-    body = F.regexp_replace("value", "\n$", "")
+    body = F.regexp_replace("value", "\n\\z", "")
     lines = files.select(
         "path",
         F.posexplode(F.when(F.col("value") != "", F.split(body, "\n", -1))).alias("pos", "value"),
