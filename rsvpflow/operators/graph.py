@@ -47,6 +47,7 @@ def similar_groups(
     defaults).  Candidates are then scored exactly from the edges, so every
     reported similarity is the true one.
     """
+    edges = _reliable_checkpoint(edges.select("group_id", "member_id"))
     sizes = edges.groupBy("group_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_members)
     e = edges.join(sizes.select("group_id"), "group_id")
     hashes = bands * rows_per_band

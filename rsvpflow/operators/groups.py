@@ -16,6 +16,7 @@ from rsvpflow.functions.timecols import utc_day, utc_hour, utc_week
 from rsvpflow.operators.envelope import message_fields
 from rsvpflow.operators.sequences import previous_row, running_aggregate
 from rsvpflow.schemas import GROUP_KEY, RSVP_KEYS
+from rsvpflow.session import materialize
 
 GROUP_PATHS = [f"group.{c}" for c in GROUP_KEY]
 
@@ -221,15 +222,19 @@ def member_activity_sessions(records: DataFrame, gap_ms: int = 1_800_000, block_
         records, ["member.member_id", "mtime", "event.event_id", "group.group_id"], keep=("partition", "offset")
     ).where(F.col("member_id").isNotNull())
     mt = integer_text("mtime").try_cast("bigint")
-    m = m.withColumn("__t", mt).where(F.col("__t").isNotNull())
+    m = materialize(
+        m.withColumn("__t", mt).where(F.col("__t").isNotNull()).select(
+            "member_id", "__t", "partition", "offset", "event_id", "group_id"
+        )
+    )
     block = F.floor(F.col("__t") / F.lit(block_ms))
     order = ["__t", "partition", "offset"]
-    with_prev = previous_row(m, ["member_id"], order, block, ["__t"], name="__prev")
+    with_prev = previous_row(m, ["member_id"], order, block, ["__t"], name="__prev", null_safe=False)
     flagged = with_prev.withColumn(
         "__start",
         F.when(F.col("__prev").isNull() | (F.col("__t") - F.col("__prev.__t") > gap_ms), 1).otherwise(0),
     )
-    numbered = running_aggregate(flagged, ["member_id"], order, block, "__start", "__session", how="sum")
+    numbered = running_aggregate(flagged, ["member_id"], order, block, "__start", "__session", how="sum", null_safe=False)
     per_session = numbered.groupBy("member_id", "__session").agg(
         F.min("__t").alias("__s"),
         F.max("__t").alias("__e"),

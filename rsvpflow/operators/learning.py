@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.text import answer, guests_count, integer_text
 from rsvpflow.operators.envelope import message_fields
 from rsvpflow.operators.state import RECORD_COLS, change_order
+from rsvpflow.session import materialize
 
 # ------------------------------------------------------------ recommendations
 
@@ -120,8 +121,9 @@ def popularity_baseline(train: DataFrame, members: DataFrame, event_groups: Data
 
 def event_recommendations(records: DataFrame, top: int = 10, min_events: int = 3) -> DataFrame:
     """Recommendations for members attending at least ``min_events`` events, latest one held out."""
-    att = attendance(records)
+    att = materialize(attendance(records))
     train, held = holdout_split(att, min_events)
+    train, held = materialize(train), materialize(held)
     event_groups = att.groupBy("event_id").agg(F.min("group_id").alias("group_id"))
     return recommend_events(train, held.select("member_id"), event_groups, top)
 
@@ -162,7 +164,7 @@ def response_prediction(records: DataFrame) -> DataFrame:
     )
     a = answer("response")
     msgs = m.where(a.isin("yes", "no")).withColumn("label", (a == "yes").cast("double"))
-    msgs = msgs.withColumn("is_test", F.col("offset") % 5 == 0)
+    msgs = materialize(msgs.withColumn("is_test", F.col("offset") % 5 == 0))
     train = msgs.where(~F.col("is_test"))
     prior_row = train.agg(F.avg("label")).first()[0]
     prior = float(prior_row) if prior_row is not None else 0.5
@@ -205,6 +207,7 @@ def group_topic_clusters(records: DataFrame, k: int = 8, seed: int = 7) -> DataF
         .groupBy("group_id")
         .agg(F.sort_array(F.collect_set("urlkey")).alias("topics"))
     )
+    topics = materialize(topics)
     vec = CountVectorizer(inputCol="topics", outputCol="features", binary=True).fit(topics)
     data = vec.transform(topics)
     n = data.count()

@@ -32,6 +32,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return joined.drop(*[f"__r_{c}" for c in cols])
 
 
+def _join_carry(d: DataFrame, carry: DataFrame, cols: Sequence[str], null_safe: bool) -> DataFrame:
+    if null_safe:
+        return null_safe_join(d, carry, cols)
+    # A plain equi-join on (keys, block) keeps the window's partitioning, so
+    # only the small carry table moves.
+    return d.join(carry, list(cols))
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],
@@ -39,19 +47,28 @@ def previous_row(
     block: Column,
     values: Sequence[str],
     name: str = "prev",
+    null_safe: bool = True,
 ) -> DataFrame:
-    """Add ``name``: a struct of the previous row's ``values`` within the key, null for the first row."""
+    """Add ``name``: a struct of the previous row's ``values`` within the key, null for the first row.
+
+    Set ``null_safe=False`` when no key column is ever null; the join then
+    reuses the window's partitioning.
+    """
     vals = F.struct(*[F.col(c) for c in values])
     d = df.withColumn(_BLOCK, block)
     inside = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
-    d = d.withColumn("__prev_in", F.lag(vals).over(inside))
-    last = d.groupBy(*keys, _BLOCK).agg(F.max_by(vals, F.struct(*[F.col(c) for c in order])).alias("__last"))
+    d = d.withColumn("__prev_in", F.lag(vals).over(inside)).withColumn(
+        "__last_in_block", F.lead(F.lit(1)).over(inside).isNull()
+    )
+    # One row per key and block, taken from the windowed rows themselves, so
+    # the input is read once and its shuffle is reused.
+    last = d.where(F.col("__last_in_block")).select(*keys, _BLOCK, vals.alias("__last"))
     across = Window.partitionBy(*keys).orderBy(_BLOCK)
     carry = last.select(*keys, _BLOCK, F.lag("__last").over(across).alias("__prev_blk"))
-    out = null_safe_join(d, carry, [*keys, _BLOCK])
+    out = _join_carry(d, carry, [*keys, _BLOCK], null_safe)
     return out.withColumn(
         name, F.when(F.col("__prev_in").isNull(), F.col("__prev_blk")).otherwise(F.col("__prev_in"))
-    ).drop("__prev_in", "__prev_blk", _BLOCK)
+    ).drop("__prev_in", "__prev_blk", "__last_in_block", _BLOCK)
 
 
 def running_aggregate(
@@ -63,25 +80,34 @@ def running_aggregate(
     name: str,
     how: str = "sum",
     inclusive: bool = True,
+    null_safe: bool = True,
 ) -> DataFrame:
     """Add ``name``: the running ``sum`` or ``max`` of ``value`` within the key in ``order``.
 
     ``inclusive=False`` covers only the rows before the current one (null
-    when there are none).
+    when there are none).  Set ``null_safe=False`` when no key column is
+    ever null.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     d = df.withColumn(_BLOCK, block)
-    end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    d = d.withColumn("__in", agg(value).over(inside))
-    totals = d.groupBy(*keys, _BLOCK).agg(agg(value).alias("__tot"))
+    ordered = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("__incl", agg(value).over(upto)).withColumn(
+        "__last_in_block", F.lead(F.lit(1)).over(ordered).isNull()
+    )
+    if not inclusive:
+        d = d.withColumn("__in", agg(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+    else:
+        d = d.withColumn("__in", F.col("__incl"))
+    # The running value at a block's last row is the block's total.
+    totals = d.where(F.col("__last_in_block")).select(*keys, _BLOCK, F.col("__incl").alias("__tot"))
     before = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, _BLOCK, agg("__tot").over(before).alias("__before"))
-    out = null_safe_join(d, carry, [*keys, _BLOCK])
+    out = _join_carry(d, carry, [*keys, _BLOCK], null_safe)
     if how == "sum":
         combined = F.coalesce(F.col("__in"), F.lit(0)) + F.coalesce(F.col("__before"), F.lit(0))
         if not inclusive:
             combined = F.when(F.col("__in").isNull() & F.col("__before").isNull(), None).otherwise(combined)
     else:
         combined = F.greatest(F.col("__in"), F.col("__before"))
-    return out.withColumn(name, combined).drop("__in", "__before", _BLOCK)
+    return out.withColumn(name, combined).drop("__in", "__incl", "__before", "__last_in_block", _BLOCK)

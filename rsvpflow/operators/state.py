@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.text import answer, guests_count, integer_text
 from rsvpflow.operators.envelope import message_fields
 from rsvpflow.operators.sequences import previous_row, running_aggregate
+from rsvpflow.session import materialize
 
 RECORD_COLS = ("partition", "offset", "timestamp")
 
@@ -245,18 +246,18 @@ def group_history(records: DataFrame, block_seconds: int = 60) -> DataFrame:
     m = message_fields(
         records, ["group.group_id"] + [f"group.{a}" for a in GROUP_ATTRIBUTES], keep=RECORD_COLS
     ).where(F.col("group_id").isNotNull())
+    order = ["timestamp", "partition", "offset"]
     attrs = F.struct(*[F.col(a) for a in GROUP_ATTRIBUTES])
-    m = m.withColumn("__attrs", attrs)
+    m = materialize(m.select("group_id", *order, attrs.alias("__attrs")))
     block = F.floor(F.unix_seconds("timestamp") / F.lit(block_seconds))
-    order = ["timestamp", "partition", "offset"]
-    with_prev = previous_row(m, ["group_id"], order, block, ["__attrs"], name="__prev")
+    with_prev = previous_row(m, ["group_id"], order, block, ["__attrs"], name="__prev", null_safe=False)
     flagged = with_prev.withColumn(
         "__start",
         F.when(
             F.col("__prev").isNull() | ~F.col("__prev.__attrs").eqNullSafe(F.col("__attrs")), 1
         ).otherwise(0),
     )
-    numbered = running_aggregate(flagged, ["group_id"], order, block, "__start", "version", how="sum")
+    numbered = running_aggregate(flagged, ["group_id"], order, block, "__start", "version", how="sum", null_safe=False)
     versions = numbered.groupBy("group_id", "version").agg(
         F.any_value("__attrs").alias("__attrs"),
         F.min("timestamp").alias("valid_from"),

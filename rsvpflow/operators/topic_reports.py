@@ -12,6 +12,7 @@ from rsvpflow.operators.quantiles import nearest_rank_percentiles
 from rsvpflow.operators.sequences import running_aggregate
 from rsvpflow.operators.validation import OK, with_payload_outcome
 from rsvpflow.schemas import RSVP_SCHEMA
+from rsvpflow.session import materialize
 
 
 def offset_gaps_per_partition(stored: DataFrame) -> DataFrame:
@@ -86,6 +87,7 @@ def late_record_report(
         name="high",
         how="max",
         inclusive=False,
+        null_safe=False,
     )
     lag_us = F.unix_micros("high") - F.unix_micros("timestamp")
     return scanned.where(
@@ -107,6 +109,7 @@ def rsvp_latency_stats(records: DataFrame) -> DataFrame:
         utc_day("timestamp").alias("day"),
         (F.lit(1).cast("decimal(38,0)") * epoch_millis("timestamp") - mt).try_cast("bigint").alias("delay_ms"),
     ).where(F.col("delay_ms").isNotNull())
+    delays = materialize(delays)
     summary = delays.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),
         F.max("delay_ms").alias("max_ms"),

@@ -56,3 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/rsvpflow/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Jobs that use one parsed projection in several branches (scans with a
+    carry table, models, graph rounds) would otherwise re-read and re-parse
+    the topic once per branch; the checkpoint also cuts the lineage, so a
+    lost executor recomputes from the checkpoint, not from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

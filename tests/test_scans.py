@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,20 +18,28 @@ def _data(spark):
     return spark.createDataFrame(rows, "k string, o bigint, v bigint")
 
 
-def test_previous_row_matches_lag(spark):
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_previous_row_matches_lag(spark, null_safe):
     df = _data(spark)
-    got = previous_row(df, ["k"], ["o"], F.floor(F.col("o") / 37), ["v"], name="p").select("k", "o", F.col("p.v").alias("pv"))
+    if not null_safe:
+        df = df.where(F.col("k").isNotNull())
+    got = previous_row(df, ["k"], ["o"], F.floor(F.col("o") / 37), ["v"], name="p", null_safe=null_safe).select(
+        "k", "o", F.col("p.v").alias("pv")
+    )
     want = df.select("k", "o", F.lag("v").over(Window.partitionBy("k").orderBy("o")).alias("pv"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_running_aggregates_match_windows(spark):
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_running_aggregates_match_windows(spark, null_safe):
     df = _data(spark)
+    if not null_safe:
+        df = df.where(F.col("k").isNotNull())
     block = F.floor(F.col("o") / 50)
     incl = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     excl = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
-    s = running_aggregate(df, ["k"], ["o"], block, "v", "s", how="sum")
-    m = running_aggregate(df, ["k"], ["o"], block, "v", "m", how="max", inclusive=False)
+    s = running_aggregate(df, ["k"], ["o"], block, "v", "s", how="sum", null_safe=null_safe)
+    m = running_aggregate(df, ["k"], ["o"], block, "v", "m", how="max", inclusive=False, null_safe=null_safe)
     want_s = df.select("k", "o", F.sum("v").over(incl).alias("s"))
     want_m = df.select("k", "o", F.max("v").over(excl).alias("m"))
     assert sorted(map(tuple, s.select("k", "o", "s").collect()), key=str) == sorted(map(tuple, want_s.collect()), key=str)
