@@ -16,6 +16,17 @@ from rsvpflow.schemas import RSVP_FIELDS, RSVP_SCHEMA, check_leaf_names, leaf_na
 
 MESSAGE = "message_detail"
 
+# Spark's optimizer may prune a from_json schema down to the fields a query
+# (or a pushed-down filter) reads.  On malformed text the permissive parser
+# recovers different fields for different schemas, so pruning would make a
+# record's values depend on the query.  Parsing here always means the full
+# declared schema.
+_JSON_PRUNING = "spark.sql.optimizer.enableJsonExpressionOptimization"
+
+
+def _stable_parsing(df: DataFrame) -> None:
+    df.sparkSession.conf.set(_JSON_PRUNING, "false")
+
 
 def decode_envelope(records: DataFrame) -> DataFrame:
     """Keep the payload as text and the record time; drop the other source columns.
@@ -38,6 +49,7 @@ def parse_messages(
     gives null for that field only.  Numbers are kept as text in Spark's
     shortest form (``1.50`` reads as ``"1.5"``).  Other columns pass through.
     """
+    _stable_parsing(df)
     cols = [F.from_json(F.col(column), schema).alias(MESSAGE) if c == column else F.col(c) for c in df.columns]
     return df.select(*cols)
 
@@ -88,6 +100,7 @@ def message_fields(
     (``prune=True``) is only safe for payloads already known to be valid.
     """
     names = names or {}
+    _stable_parsing(records)
     parse_schema = prune_schema(schema, paths) if prune else schema
     parsed = records.select(
         *[F.col(k) for k in keep],

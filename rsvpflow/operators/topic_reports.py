@@ -122,6 +122,7 @@ def rsvp_latency_stats(records: DataFrame) -> DataFrame:
 def hourly_rsvp_volume(records: DataFrame) -> DataFrame:
     """Per UTC hour of record time: records, parsed records, and yes and no answers among them."""
     checked = with_payload_outcome(records)
+    records.sparkSession.conf.set("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
     parsed = F.col("outcome") == OK
     # Parse only what passed.
     resp = F.from_json(F.when(parsed, F.col("payload")), RSVP_SCHEMA).getField("response")

@@ -21,6 +21,8 @@ def rows(df, cols=None):
                 vals.append(v.tz_localize(None) if v.tzinfo is not None else v)
             elif hasattr(v, "tolist"):
                 vals.append(tuple(v.tolist()))
+            elif isinstance(v, (list, tuple)):
+                vals.append(tuple(v))
             else:
                 vals.append(v)
         out.append(tuple(vals))
