@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rsvpflow.functions.text import answer, integer_text
 from rsvpflow.operators.envelope import message_fields

@@ -14,7 +14,7 @@ from rsvpflow.operators.envelope import (
     message_fields,
     parse_messages as _parse,
 )
-from rsvpflow.schemas import GROUP_KEY, RSVP_KEYS
+from rsvpflow.schemas import GROUP_KEY
 from rsvpflow.sources.feed import feed_table_lines
 from rsvpflow.sources.tables import read_table
 from rsvpflow.sources.topic import DEFAULT_TOPIC, distinct_records

@@ -6,7 +6,6 @@ with dictionaries and loops.
 """
 
 import datetime as dt
-import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -425,7 +424,6 @@ def test_validation_reports(spark, ddir, msgs):
     for r in msgs:
         o = _outcome(r)
         if o != "ok":
-            payload = None if r["value"] is None else r["value"].decode("utf-8", errors="replace")
             exp.append((r["partition"], r["offset"], r["ts"].replace(tzinfo=None), o))
     check(batch.payload_quarantine(spark, ddir), exp, ["partition", "offset", "timestamp", "reason"])
 
@@ -476,7 +474,7 @@ def test_redeliveries_and_latency(spark, ddir, msgs):
     per = defaultdict(list)
     for r in msgs:
         if is_int(r["mtime"]):
-            ms = int(r["ts"].timestamp() * 1000 // 1) if False else (int(r["ts"].timestamp()) * 1000 + r["ts"].microsecond // 1000)
+            ms = int(r["ts"].timestamp()) * 1000 + r["ts"].microsecond // 1000
             per[r["ts"].date()].append(ms - int(r["mtime"]))
     exp = []
     for d, v in per.items():
