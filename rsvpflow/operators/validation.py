@@ -28,8 +28,18 @@ def keep_valid_json(lines: DataFrame, column: str = "value") -> DataFrame:
     return lines.where(kind.isin(OBJECT, VALUE))
 
 
-def encode_messages(df: DataFrame, column: str = "value") -> DataFrame:
-    """Turn JSON text into the UTF-8 bytes a topic record carries; the text is not rewritten."""
+def encode_messages(df: DataFrame, column: str | None = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Turn records into the UTF-8 JSON bytes a topic record carries, in column ``value``.
+
+    With ``column`` naming a column that already holds JSON text, that text
+    is encoded unchanged (numbers, escapes, spacing and key order stay as
+    they are) and the other columns pass through.  With ``column=None`` each
+    row is serialised whole with ``to_json`` and only ``keep`` columns stay
+    beside it.
+    """
+    if column is None:
+        payload = F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in keep]))
+        return df.select(*keep, F.encode(payload, "UTF-8").alias("value"))
     return df.withColumn(column, F.encode(F.col(column), "UTF-8"))
 
 

@@ -84,6 +84,23 @@ def kafka_options(servers: str, topic: str, **options: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "topic": topic, **options}
 
 
+def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None, **options: str):
+    """Publish the ``key``/``value`` columns of a batch or streaming DataFrame to one topic.
+
+    A batch DataFrame is written at once; a streaming one starts a query
+    (``checkpoint`` required) and the query is returned.  No headers are
+    sent.
+    """
+    opts = kafka_options(servers, topic, **options)
+    data = df.select("key", "value")
+    if df.isStreaming:
+        if not checkpoint:
+            raise ValueError("a streaming publish needs a checkpoint directory")
+        return data.writeStream.format("kafka").options(**opts).option("checkpointLocation", checkpoint).start()
+    data.write.format("kafka").options(**opts).save()
+    return None
+
+
 def kafka_sink(servers: str, topic: str, **options: str) -> BatchWriter:
     """Publish each batch's ``key``/``value`` columns to a Kafka topic (no headers)."""
     opts = kafka_options(servers, topic, **options)
