@@ -13,8 +13,10 @@ short kind label comes back; all other work stays in the JVM.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,10 @@ from rsvpflow.schemas import RSVP_SCHEMA
 
 _WS = " \t\n\r"
 
+# Ship this module's code with the tasks, so Python workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Labels returned by json_kind / payload_kind.
 BLANK = "blank"
 INVALID = "invalid_json"

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import answer, integer_text
 from rsvpflow.operators.envelope import message_fields
 
+# Ship this module's code with the tasks, so Python workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_members_per_group(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per group: estimated distinct members from a HyperLogLog sketch (2^lg_config_k registers).

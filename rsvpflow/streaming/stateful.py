@@ -8,9 +8,11 @@ batch produces the same output again.  Sinks write each batch into its own
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ from rsvpflow.operators.envelope import message_fields
 from rsvpflow.operators.state import RSVP_STATE_FIELDS
 from rsvpflow.operators.validation import OK, with_payload_outcome
 
+# Ship this module's code with the tasks, so Python workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ------------------------------------------------------------ windowed counts
 
 
