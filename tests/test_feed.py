@@ -36,3 +36,23 @@ def test_feed_table_lines_and_report(spark):
     rep = feed_file_report(df).first()
     assert (rep.lines, rep.valid, rep.blank, rep.invalid, rep.objects) == (4, 2, 1, 1, 1)
     assert str(rep.landed_at).startswith("2026-03-02")
+
+
+def test_feed_stream_publishes_valid_lines(spark, scratch):
+    from rsvpflow.streaming import jobs
+
+    os.makedirs(f"{scratch}/landing", exist_ok=True)
+    # Made-up feed files: a keep-alive notice and a gateway error page among messages.
+    files = {
+        "a.jsonl": '{"rsvp_id":1}\nkeep-alive\n{"rsvp_id":2}\r\n',
+        "b.jsonl": "[]\n<html>502</html>\n\n42\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/landing/{name}", "w", newline="") as fh:
+            fh.write(text)
+    lines = read_feed(spark, f"{scratch}/landing", streaming=True, max_files_per_trigger=1)
+    jobs.run_feed_to_topic(spark, lines, jobs.parquet_topic_sink(f"{scratch}/topic"), f"{scratch}/cp")
+    out = spark.read.parquet(f"{scratch}/topic").collect()
+    got = {(os.path.basename(r.path), r.line_no, bytes(r.value).decode()) for r in out}
+    assert got == {("a.jsonl", 1, '{"rsvp_id":1}'), ("a.jsonl", 3, '{"rsvp_id":2}'), ("b.jsonl", 1, "[]"), ("b.jsonl", 4, "42")}
+    assert all(r.key is None for r in out)
