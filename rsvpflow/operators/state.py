@@ -235,42 +235,94 @@ def member_profile(records: DataFrame) -> DataFrame:
 GROUP_ATTRIBUTES = ["group_name", "group_country", "group_state", "group_city", "group_lat", "group_lon", "group_urlname"]
 
 
-def group_history(records: DataFrame, block_seconds: int = 60) -> DataFrame:
-    """Versions of each group's name and location as validity intervals (slowly changing, type 2).
-
-    A version is a maximal run of consecutive messages (by record time,
-    partition, offset) with equal attributes.  Change flags and version
-    numbers come from block-wise scans, so a group with a large share of the
-    messages is still spread over many tasks.
-    """
+def _history_items(records: DataFrame) -> DataFrame:
     m = message_fields(
         records, ["group.group_id"] + [f"group.{a}" for a in GROUP_ATTRIBUTES], keep=RECORD_COLS
     ).where(F.col("group_id").isNotNull())
+    return m.select(
+        "group_id",
+        "timestamp",
+        "partition",
+        "offset",
+        F.struct(*[F.col(a) for a in GROUP_ATTRIBUTES]).alias("__attrs"),
+        F.lit(1).cast("bigint").alias("__n"),
+        F.col("timestamp").alias("__from"),
+    )
+
+
+def _runs(items: DataFrame, block_seconds: int) -> DataFrame:
+    """Maximal runs of equal attributes per group, over items ordered by (time, partition, offset).
+
+    An item is a message (``__n`` = 1) or an already closed run standing at
+    its first message.  Returns the history state: the readable columns plus
+    ``__attrs``, ``__first`` (order key of the run's first item) and ``__n``.
+    """
     order = ["timestamp", "partition", "offset"]
-    attrs = F.struct(*[F.col(a) for a in GROUP_ATTRIBUTES])
-    m = materialize(m.select("group_id", *order, attrs.alias("__attrs")))
+    items = materialize(items)
     block = F.floor(F.unix_seconds("timestamp") / F.lit(block_seconds))
-    with_prev = previous_row(m, ["group_id"], order, block, ["__attrs"], name="__prev", null_safe=False)
+    with_prev = previous_row(items, ["group_id"], order, block, ["__attrs"], name="__prev", null_safe=False)
     flagged = with_prev.withColumn(
         "__start",
-        F.when(
-            F.col("__prev").isNull() | ~F.col("__prev.__attrs").eqNullSafe(F.col("__attrs")), 1
-        ).otherwise(0),
+        F.when(F.col("__prev").isNull() | ~F.col("__prev.__attrs").eqNullSafe(F.col("__attrs")), 1).otherwise(0),
     )
     numbered = running_aggregate(flagged, ["group_id"], order, block, "__start", "version", how="sum", null_safe=False)
     versions = numbered.groupBy("group_id", "version").agg(
         F.any_value("__attrs").alias("__attrs"),
-        F.min("timestamp").alias("valid_from"),
-        F.count(F.lit(1)).alias("messages"),
-    )
-    following = versions.select(
-        "group_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+        F.min(F.struct(*order)).alias("__first"),
+        F.min("__from").alias("valid_from"),
+        F.sum("__n").alias("__n"),
     )
-    return versions.join(following, ["group_id", "version"], "left").select(
+    following = versions.select("group_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["group_id", "version"], "left")
+
+
+def group_history_view(history: DataFrame) -> DataFrame:
+    return history.select(
         "group_id",
         F.col("version").cast("int").alias("version"),
         *[F.col(f"__attrs.{a}").alias(a) for a in GROUP_ATTRIBUTES],
         "valid_from",
         "valid_to",
-        "messages",
+        F.col("__n").cast("bigint").alias("messages"),
     )
+
+
+def group_history_state(records: DataFrame, block_seconds: int = 60) -> DataFrame:
+    """The history table with the hidden columns ``merge_group_history`` needs."""
+    return _runs(_history_items(records), block_seconds)
+
+
+def merge_group_history(history: DataFrame | None, records: DataFrame, block_seconds: int = 60) -> DataFrame:
+    """Merge new messages into a history table: runs continue, change, or open a new version.
+
+    Each stored version takes part as one item standing at its first
+    message, so a new message with the version's attributes extends it and
+    one with other attributes closes it and opens the next version.  Exact
+    when new messages come after the stored ones of their group, as a stream
+    delivers them; a late message that lands inside a closed version with
+    other attributes needs a rebuild with ``group_history``.
+    """
+    items = _history_items(records)
+    if history is not None:
+        stored = history.select(
+            "group_id",
+            F.col("__first.timestamp").alias("timestamp"),
+            F.col("__first.partition").alias("partition"),
+            F.col("__first.offset").alias("offset"),
+            "__attrs",
+            "__n",
+            F.col("valid_from").alias("__from"),
+        )
+        items = stored.unionByName(items)
+    return _runs(items, block_seconds)
+
+
+def group_history(records: DataFrame, block_seconds: int = 60) -> DataFrame:
+    """Versions of each group's name and location as validity intervals (slowly changing, type 2).
+
+    A version is a maximal run of consecutive messages (by record time,
+    partition, offset) with equal attributes.  Change flags and version
+    numbers come from block-wise scans, so a group with a large share of the
+    messages is still spread over many tasks.
+    """
+    return group_history_view(group_history_state(records, block_seconds))

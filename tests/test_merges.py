@@ -33,3 +33,12 @@ def test_event_state_merge(spark, odd):
     want = state.event_dimension(recs)
     assert _same(state.event_dimension_view(forward), want)
     assert _same(state.event_dimension_view(backward), want)
+
+
+def test_group_history_merge_in_time_order(spark, odd):
+    recs = batch.topic_records(spark, odd)
+    cut = "2026-03-15 00:00:00"
+    early = recs.where(F.col("timestamp") < F.lit(cut).cast("timestamp"))
+    late = recs.where(F.col("timestamp") >= F.lit(cut).cast("timestamp"))
+    merged = state.merge_group_history(state.group_history_state(early), late)
+    assert _same(state.group_history_view(merged), state.group_history(recs))
