@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.operators.validation import encode_messages, keep_valid_json
 from rsvpflow.schemas import DETAIL_COLUMNS, RSVP_KEYS
 from rsvpflow.streaming import stateful
 from rsvpflow.streaming.queries import await_pipeline, start_pipeline, start_query
@@ -56,22 +55,59 @@ def read_detail_folder(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*DETAIL_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id"))
 
 
+def feed_publisher(topic_sink, quarantine_path: str | None = None, metrics_path: str | None = None):
+    """A micro-batch writer for feed lines: publish valid lines, quarantine the rest, count both.
+
+    Lines are classified once per batch (the batch is cached while it is
+    written three ways).  Valid lines go to ``topic_sink`` as keyless
+    records; rejects, with their reason, to ``quarantine_path`` (partition
+    ``batch_id``, replaced on replay); per-batch counts to ``metrics_path``.
+    """
+    from rsvpflow.operators.validation import classify_lines
+    from rsvpflow.functions.jsoncheck import BLANK, INVALID, OBJECT, VALUE
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        classified = classify_lines(lines).persist()
+        try:
+            valid = classified.where(F.col("kind").isin(OBJECT, VALUE))
+            topic_sink(
+                valid.select("path", "line_no", F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value")),
+                batch_id,
+            )
+            if quarantine_path:
+                rejects = classified.where(F.col("kind").isin(BLANK, INVALID)).select(
+                    "path", "line_no", F.col("value").alias("line"), F.col("kind").alias("reason")
+                )
+                batch_partition_sink(quarantine_path)(rejects, batch_id)
+            if metrics_path:
+                counts = classified.agg(
+                    F.count(F.when(F.col("kind").isin(OBJECT, VALUE), 1)).alias("published"),
+                    F.count(F.when(F.col("kind") == BLANK, 1)).alias("blank"),
+                    F.count(F.when(F.col("kind") == INVALID, 1)).alias("invalid"),
+                )
+                batch_partition_sink(metrics_path)(counts, batch_id)
+        finally:
+            classified.unpersist()
+
+    return write
+
+
 def run_feed_to_topic(
-    spark: SparkSession, lines: DataFrame, topic_sink, checkpoint: str, trigger: str = "available_now"
+    spark: SparkSession,
+    lines: DataFrame,
+    topic_sink,
+    checkpoint: str,
+    trigger: str = "available_now",
+    quarantine_path: str | None = None,
+    metrics_path: str | None = None,
 ) -> None:
-    """Publish valid feed lines unchanged as keyless records.
+    """Publish valid feed lines unchanged as keyless records; quarantine and count the others.
 
     ``lines`` is a stream of (path, line_no, value); ``topic_sink`` is a
     batch writer such as ``kafka_sink`` (or ``parquet_topic_sink`` for runs
     without a broker).
     """
-    published = encode_messages(keep_valid_json(lines)).select(
-        "path", "line_no", F.lit(None).cast("binary").alias("key"), "value"
-    )
-    q = start_query(published, topic_sink, checkpoint, "append", trigger)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    _run(lines, feed_publisher(topic_sink, quarantine_path, metrics_path), checkpoint, "append", trigger)
 
 
 def _run(df: DataFrame, sink, checkpoint: str, mode: str, trigger: str) -> None:

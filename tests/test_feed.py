@@ -51,8 +51,15 @@ def test_feed_stream_publishes_valid_lines(spark, scratch):
         with open(f"{scratch}/landing/{name}", "w", newline="") as fh:
             fh.write(text)
     lines = read_feed(spark, f"{scratch}/landing", streaming=True, max_files_per_trigger=1)
-    jobs.run_feed_to_topic(spark, lines, jobs.parquet_topic_sink(f"{scratch}/topic"), f"{scratch}/cp")
+    jobs.run_feed_to_topic(
+        spark, lines, jobs.parquet_topic_sink(f"{scratch}/topic"), f"{scratch}/cp",
+        quarantine_path=f"{scratch}/rejects", metrics_path=f"{scratch}/metrics",
+    )
     out = spark.read.parquet(f"{scratch}/topic").collect()
     got = {(os.path.basename(r.path), r.line_no, bytes(r.value).decode()) for r in out}
     assert got == {("a.jsonl", 1, '{"rsvp_id":1}'), ("a.jsonl", 3, '{"rsvp_id":2}'), ("b.jsonl", 1, "[]"), ("b.jsonl", 4, "42")}
     assert all(r.key is None for r in out)
+    rejects = {(os.path.basename(r.path), r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()}
+    assert rejects == {("a.jsonl", 2, "invalid_json"), ("b.jsonl", 2, "invalid_json"), ("b.jsonl", 3, "blank")}
+    m = spark.read.parquet(f"{scratch}/metrics").agg(F.sum("published"), F.sum("blank"), F.sum("invalid")).first()
+    assert tuple(m) == (4, 1, 2)
