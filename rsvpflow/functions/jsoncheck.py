@@ -113,6 +113,13 @@ def _payload_kind_udf(texts: pd.Series) -> pd.Series:
     return texts.map(classify_payload, na_action="ignore")
 
 
+# The checks are deterministic, but marking them otherwise keeps the
+# optimizer from copying a check into a pushed-down filter, which would run
+# the Python side twice per row.
+_json_kind_udf = _json_kind_udf.asNondeterministic()
+_payload_kind_udf = _payload_kind_udf.asNondeterministic()
+
+
 def json_kind(text: Column | str) -> Column:
     """Column of ``classify_json`` labels for a string column (null stays null)."""
     c = F.col(text) if isinstance(text, str) else text
@@ -179,6 +186,9 @@ def _undeclared_udf(texts: pd.Series) -> pd.Series:
     return texts.map(undeclared_paths, na_action="ignore")
 
 
+_undeclared_udf = _undeclared_udf.asNondeterministic()
+
+
 def undeclared_fields(text: Column | str) -> Column:
     """Column of ``undeclared_paths`` for a string column."""
     c = F.col(text) if isinstance(text, str) else text

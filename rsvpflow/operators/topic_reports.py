@@ -77,7 +77,7 @@ def late_record_report(
     partition with a smaller offset: a running max, scanned in blocks of
     offsets so that a partition is never sorted in one task.
     """
-    r = records.select("topic", "partition", "offset", "timestamp")
+    r = materialize(records.select("topic", "partition", "offset", "timestamp"))
     scanned = running_aggregate(
         r,
         keys=["topic", "partition"],
