@@ -106,7 +106,7 @@ def recommend_events(
 
 
 def popularity_baseline(train: DataFrame, members: DataFrame, event_groups: DataFrame, top: int = 10) -> DataFrame:
-    """The ten most attended training events each member does not attend (a reference to beat)."""
+    """The ten most attended training events each member does not attend (the baseline to beat)."""
     _, overall = popular_events(train, event_groups, _depth(train, members, top))
     seen = train.join(members, "member_id").groupBy("member_id").agg(F.count(F.lit(1)).alias("k"))
     all_members = members.join(seen, "member_id", "left").fillna(0, ["k"])

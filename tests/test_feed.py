@@ -14,9 +14,9 @@ def test_read_feed_files(spark, scratch):
     os.makedirs(f"{scratch}/feed", exist_ok=True)
     with open(f"{scratch}/feed/part-0.jsonl", "w", newline="") as fh:
         fh.write(text)
-    got = {r.line_no: r.value for r in read_feed(spark, f"{scratch}/feed").collect()}
+    got = {r.line_no: r.value for r in read_feed(spark, f"{scratch}/feed", streaming=False).collect()}
     assert got == {1: '{"a":1}', 2: "", 3: '{"b":2}', 4: "junk", 5: '{"c":3}\r'}
-    kept = sorted(r.line_no for r in keep_valid_json(read_feed(spark, f"{scratch}/feed")).collect())
+    kept = sorted(r.line_no for r in keep_valid_json(read_feed(spark, f"{scratch}/feed", streaming=False)).collect())
     assert kept == [1, 3, 5]  # a leftover CR is JSON white space
 
 
