@@ -2,7 +2,6 @@
 
 import re
 
-
 from rsvpflow.operators.counts import count_responses
 from rsvpflow.operators.envelope import flat_rsvps
 from rsvpflow.plans import batch
