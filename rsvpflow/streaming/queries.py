@@ -91,19 +91,23 @@ def start_pipeline(
     return Pipeline(detail, count)
 
 
-def await_pipeline(spark: SparkSession, pipeline: Pipeline) -> None:
-    """Wait until both queries end; if either fails, stop the other and raise its error."""
+def await_pipeline(spark: SparkSession, pipeline: Pipeline, poll_seconds: float = 0.5) -> None:
+    """Wait until both queries end; if either fails, stop the other and raise its error.
+
+    Only these two queries are watched (not the session-wide query manager,
+    which also remembers other queries' past failures).
+    """
     queries = [pipeline.detail, pipeline.count]
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        while True:
             for q in queries:
-                if not q.isActive and q.exception() is not None:
+                if q.exception() is not None:
                     raise q.exception()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+            if not any(q.isActive for q in queries):
+                break
+            for q in queries:
+                if q.isActive:
+                    q.awaitTermination(poll_seconds)
     except BaseException:
         pipeline.stop()
         raise

@@ -105,3 +105,35 @@ def test_failure_stops_the_other_query(spark, scratch):
     with pytest.raises(Exception):
         await_pipeline(spark, pipeline)
     assert not pipeline.detail.isActive and not pipeline.count.isActive
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_payloads = st.lists(
+    st.one_of(
+        st.builds(_msg, st.sampled_from(["A", "B", "C"]), st.sampled_from(["yes", "no", "Yes", None])),
+        st.sampled_from(["junk", "", "42", '{"group":{'])
+    ),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(payloads=_payloads, cuts=st.lists(st.integers(min_value=1, max_value=11), max_size=3))
+def test_latest_changelog_rows_equal_batch_counts(spark, payloads, cuts):
+    import tempfile
+
+    from rsvpflow.operators.changelog import current_totals
+    from rsvpflow.operators.counts import count_responses
+    from rsvpflow.operators.envelope import flat_rsvps
+
+    folder = tempfile.mkdtemp(prefix="rsvpflow-prop-")
+    bounds = sorted({c for c in cuts if c < len(payloads)} | {0, len(payloads)})
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        _land(spark, folder, i, payloads[a:b], a)
+    jobs.run_detail_and_counts(spark, _stream(spark, folder), folder)
+    latest = current_totals(jobs.read_changelog(spark, folder)).drop("batch_id")
+    whole = count_responses(flat_rsvps(spark.read.parquet(f"{folder}/input/*/*.parquet")))
+    assert latest.exceptAll(whole).count() == 0 and whole.exceptAll(latest).count() == 0
