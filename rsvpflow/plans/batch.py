@@ -342,6 +342,7 @@ def changelog_upsert_current_totals(spark: SparkSession, data_dir: str, merges:
     for i in range(merges):
         part = log.where((F.col("batch_id") >= lo + i * step) & (F.col("batch_id") < lo + (i + 1) * step))
         merged = cl.merge_totals(table, part)
-        merged.write.parquet(f"{folder}/v{i:04d}")
+        # A retried step replaces a half-written version.
+        merged.write.mode("overwrite").parquet(f"{folder}/v{i:04d}")
         table = spark.read.parquet(f"{folder}/v{i:04d}")
     return table
