@@ -8,6 +8,8 @@ landed feed files, the detail collection and the count changelog.
 
 Every transform is a plain ``DataFrame -> DataFrame`` function, so the same
 code serves checkpointed Structured Streaming queries and batch backfills.
-"""
 
-__all__ = ["schemas"]
+Packages: ``sources`` (readers), ``functions`` (column helpers),
+``operators`` (transforms), ``streaming`` (queries and sinks) and ``plans``
+(ready jobs over a folder of stored tables).
+"""
