@@ -250,3 +250,27 @@ def member_activity_sessions(records: DataFrame, gap_ms: int = 1_800_000, block_
         "events",
         "groups",
     )
+
+
+def group_event_cadence(records: DataFrame) -> DataFrame:
+    """Per group: its events, answers per event, first and last scheduled time, median gap in hours.
+
+    Events are counted from the answers that name them; an event's time is
+    the least integer ``event.time`` seen for it.  The gap window runs over
+    a group's distinct events, not over its messages.
+    """
+    m = message_fields(records, ["group.group_id", "event.event_id", "event.time"], keep=()).where(
+        F.col("group_id").isNotNull() & F.col("event_id").isNotNull()
+    )
+    events = m.groupBy("group_id", "event_id").agg(
+        F.count(F.lit(1)).alias("__answers"), F.min(integer_text("time").try_cast("bigint")).alias("__t")
+    )
+    prev = F.lag("__t").over(Window.partitionBy("group_id").orderBy("__t", "event_id"))
+    gaps = events.withColumn("__gap_h", F.when(F.col("__t").isNotNull(), (F.col("__t") - prev) / F.lit(3_600_000.0)))
+    return gaps.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        (F.sum("__answers") / F.count(F.lit(1))).alias("answers_per_event"),
+        F.timestamp_millis(F.min("__t")).alias("first_event_time"),
+        F.timestamp_millis(F.max("__t")).alias("last_event_time"),
+        F.median("__gap_h").alias("median_gap_hours"),
+    )

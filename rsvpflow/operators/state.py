@@ -326,3 +326,26 @@ def group_history(records: DataFrame, block_seconds: int = 60) -> DataFrame:
     messages is still spread over many tasks.
     """
     return group_history_view(group_history_state(records, block_seconds))
+
+
+def member_no_show_risk(messages: DataFrame) -> DataFrame:
+    """Per member: RSVPs that were yes at some point, how many of those later turned to no, and the share.
+
+    Versions of an RSVP are ordered as in ``rsvp_state``; a yes followed,
+    at any later version, by a no counts once per RSVP.  A proxy for
+    overbooking: members who often withdraw after saying yes.
+    """
+    m = messages.where(F.col("rsvp_id").isNotNull() & F.col("member_id").isNotNull()).select(
+        "rsvp_id", "member_id", answer("response").alias("a"), change_order().alias("__o")
+    )
+    per_rsvp = m.groupBy("rsvp_id", "member_id").agg(
+        F.min(F.when(F.col("a") == "yes", F.col("__o"))).alias("__first_yes"),
+        F.max(F.when(F.col("a") == "no", F.col("__o"))).alias("__last_no"),
+    )
+    flagged = per_rsvp.where(F.col("__first_yes").isNotNull()).withColumn(
+        "__withdrawn", (F.col("__last_no").isNotNull() & (F.col("__last_no") > F.col("__first_yes"))).cast("int")
+    )
+    return flagged.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("yes_rsvps"),
+        F.sum("__withdrawn").cast("bigint").alias("withdrawn"),
+    ).withColumn("withdraw_share", F.col("withdrawn") / F.col("yes_rsvps"))

@@ -346,3 +346,11 @@ def changelog_upsert_current_totals(spark: SparkSession, data_dir: str, merges:
         merged.write.mode("overwrite").parquet(f"{folder}/v{i:04d}")
         table = spark.read.parquet(f"{folder}/v{i:04d}")
     return table
+
+
+def group_event_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return groups.group_event_cadence(topic_records(spark, data_dir))
+
+
+def member_no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.member_no_show_risk(state.rsvp_messages(topic_records(spark, data_dir)))

@@ -504,3 +504,47 @@ def test_feed_reports(spark, ddir):
     rej = [(p, n, t, "blank" if classify_json(t) == "blank" else "invalid_json") for (p, n), t in lines.items()
            if classify_json(t) in ("blank", "invalid_json")]
     check(batch.feed_line_rejects(spark, ddir), rej, ["path", "line_no", "line", "reason"])
+
+
+def test_added_group_and_member_reports(spark, ddir, msgs):
+    import statistics
+
+    ev = defaultdict(lambda: [0, None])
+    for r in msgs:
+        if r["group_id"] is None or r["event_id"] is None:
+            continue
+        e = ev[(r["group_id"], r["event_id"])]
+        e[0] += 1
+        if is_int(r["time"]) and -(2**63) <= int(r["time"]) < 2**63:
+            t = int(r["time"])
+            e[1] = t if e[1] is None else min(e[1], t)
+    per = defaultdict(list)
+    for (g, e), (n, t) in ev.items():
+        per[g].append((n, t))
+    epoch = dt.datetime(1970, 1, 1)
+    exp = []
+    for g, items in per.items():
+        ts = sorted(t for _, t in items if t is not None)
+        gaps = [(b - a) / 3_600_000 for a, b in zip(ts, ts[1:])]
+        exp.append((g, len(items), sum(n for n, _ in items) / len(items),
+                    epoch + dt.timedelta(milliseconds=ts[0]) if ts else None,
+                    epoch + dt.timedelta(milliseconds=ts[-1]) if ts else None,
+                    statistics.median(gaps) if gaps else None))
+    check(batch.group_event_cadence(spark, ddir), exp,
+          ["group_id", "events", "answers_per_event", "first_event_time", "last_event_time", "median_gap_hours"])
+
+    by = defaultdict(list)
+    for r in msgs:
+        if r["rsvp_id"] is not None and r["member_id"] is not None:
+            by[(r["rsvp_id"], r["member_id"])].append(r)
+    agg = defaultdict(lambda: [0, 0])
+    for (_, m), rs in by.items():
+        rs.sort(key=change_key)
+        ans = [loose(r["response"]) for r in rs]
+        if "yes" not in ans:
+            continue
+        first_yes = ans.index("yes")
+        agg[m][0] += 1
+        agg[m][1] += "no" in ans[first_yes + 1 :]
+    exp = [(m, y, w, w / y) for m, (y, w) in agg.items()]
+    check(batch.member_no_show_risk(spark, ddir), exp, ["member_id", "yes_rsvps", "withdrawn", "withdraw_share"])
