@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rsvpflow.functions.jsoncheck import BLANK, INVALID, OBJECT, VALUE
+from rsvpflow.operators.validation import classify_lines
 from rsvpflow.schemas import DETAIL_COLUMNS, RSVP_KEYS
 from rsvpflow.streaming import stateful
-from rsvpflow.streaming.queries import await_pipeline, start_pipeline, start_query
+from rsvpflow.streaming.queries import await_pipeline, detail_stream, start_pipeline, start_query
 from rsvpflow.streaming.sinks import batch_partition_sink, parquet_append_sink, parquet_topic_sink
 
 
@@ -40,8 +42,6 @@ def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_detail_to_folder(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
     """Flat documents into ``folder/documents`` partitioned by batch_id; a rewritten batch replaces its partition."""
-    from rsvpflow.streaming.queries import detail_stream
-
     q = start_query(
         detail_stream(records), batch_partition_sink(f"{folder}/documents"), f"{folder}/checkpoints/detail", "append", trigger
     )
@@ -63,9 +63,6 @@ def feed_publisher(topic_sink, quarantine_path: str | None = None, metrics_path:
     records; rejects, with their reason, to ``quarantine_path`` (partition
     ``batch_id``, replaced on replay); per-batch counts to ``metrics_path``.
     """
-    from rsvpflow.operators.validation import classify_lines
-    from rsvpflow.functions.jsoncheck import BLANK, INVALID, OBJECT, VALUE
-
     def write(lines: DataFrame, batch_id: int) -> None:
         classified = classify_lines(lines).persist()
         try:
