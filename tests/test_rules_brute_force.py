@@ -548,3 +548,42 @@ def test_added_group_and_member_reports(spark, ddir, msgs):
         agg[m][1] += "no" in ans[first_yes + 1 :]
     exp = [(m, y, w, w / y) for m, (y, w) in agg.items()]
     check(batch.member_no_show_risk(spark, ddir), exp, ["member_id", "yes_rsvps", "withdrawn", "withdraw_share"])
+
+
+KEYS7 = GK + ["response"]
+
+
+def test_changelog_rules_and_as_of(spark, ddir):
+    raw = [r.asDict() for r in spark.read.parquet(f"{ddir}/count_changelog.parquet").collect()]
+    copies = Counter(tuple(r[c] for c in KEYS7 + ["response_count", "batch_id"]) for r in raw)
+    by_key_batch = defaultdict(set)
+    by_key = defaultdict(list)
+    for row in copies:
+        k, cnt, b = row[:7], row[7], row[8]
+        by_key_batch[(k, b)].add(cnt)
+        by_key[k].append((b, cnt))
+    exp = []
+    for row, n in copies.items():
+        k, cnt, b = row[:7], row[7], row[8]
+        if n > 1:
+            exp.append((*row, "repeated_row", n))
+        if len(by_key_batch[(k, b)]) > 1:
+            exp.append((*row, "conflicting_batch", n))
+        if any(b2 < b and c2 > cnt for b2, c2 in by_key[k]):
+            exp.append((*row, "count_fell", n))
+        if k[6] is None and cnt != 0:
+            exp.append((*row, "null_response_count", n))
+        if cnt < 0:
+            exp.append((*row, "negative_count", n))
+    check(batch.changelog_consistency_check(spark, ddir), exp, KEYS7 + ["response_count", "batch_id", "issue", "copies"])
+
+    ids = [r["batch_id"] for r in raw]
+    as_of = (min(ids) + max(ids)) // 2
+    latest = {}
+    for k, items in by_key.items():
+        eligible = [(b, c) for b, c in items if b <= as_of]
+        if eligible:
+            b, c = max(eligible)
+            latest[k] = (c, b)
+    exp = [(*k, c, b) for k, (c, b) in latest.items()]
+    check(batch.changelog_totals_as_of_batch(spark, ddir), exp, KEYS7 + ["response_count", "batch_id"])
