@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rsvpflow.functions.text import answer, integer_text
+from rsvpflow.functions.text import answer
 from rsvpflow.operators.envelope import message_fields
-from rsvpflow.operators.state import RSVP_STATE_FIELDS
+from rsvpflow.operators.state import RSVP_STATE_FIELDS, change_order, rsvp_messages
 from rsvpflow.operators.validation import OK, with_payload_outcome
 
 # Ship this module's code with the tasks, so Python workers need not have
@@ -67,16 +68,22 @@ def _dedup_messages(records: DataFrame) -> DataFrame:
     )
 
 
+_DEDUP_COLS = [f.name for f in DEDUP_SCHEMA.fields]
+
+
 def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
     frames = [b for b in batches if not b.empty]
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.sort_values(["timestamp", "partition", "offset"], kind="stable").head(1)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        # The copy with the least (record time, partition, offset).
+        order = np.lexsort((rows["offset"].to_numpy(), rows["partition"].to_numpy(), rows["timestamp"].to_numpy()))
+        rows = rows.iloc[order[:1]]
     state.update((True,))
-    yield first[[f.name for f in DEDUP_SCHEMA.fields]]
+    yield rows[_DEDUP_COLS]
 
 
 def redelivery_dedup(records: DataFrame) -> DataFrame:
@@ -103,71 +110,23 @@ RSVP_OUT_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in RSVP_STATE_FIELDS]
     + [T.StructField("messages", T.LongType())]
 )
-_RSVP_STATE = (
-    "winner string, order_m string, order_ts long, order_p int, order_o long, seen string"
-)
-
-
-def _text(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _order_tuple(m, ts, p, o):
-    # A null or non-integer mtime comes before any integer.
-    return ((0, 0) if m is None else (1, int(m)), ts, p, o)
-
-
-def _merge_rsvp(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    import json
-
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    if state.exists:
-        winner_json, om, ots, op, oo, seen_json = state.get
-        winner = json.loads(winner_json)
-        best = (om if om != "" else None, ots, op, oo)
-        seen = set(tuple(x) for x in json.loads(seen_json))
-    else:
-        winner, best, seen = None, None, set()
-    for r in rows.itertuples(index=False):
-        seen.add((int(r.partition), int(r.offset)))
-        cand = (_text(r.m), int(r.ts_us), int(r.partition), int(r.offset))
-        if best is None or _order_tuple(*cand) > _order_tuple(*best):
-            best = cand
-            winner = {c: _text(getattr(r, c)) for c in RSVP_STATE_FIELDS}
-    state.update(
-        (
-            json.dumps(winner),
-            best[0] if best[0] is not None else "",
-            best[1],
-            best[2],
-            best[3],
-            json.dumps(sorted(seen)),
-        )
-    )
-    out = {"rsvp_id": [key[0]], **{c: [winner[c]] for c in RSVP_STATE_FIELDS}, "messages": [len(seen)]}
-    yield pd.DataFrame(out)
 
 
 def rsvp_state_updates(records: DataFrame) -> DataFrame:
-    """Per micro-batch, the new state of every rsvp_id the batch touched (update mode).
+    """Per micro-batch, the new state of every rsvp_id the batch touched (run in update mode).
 
-    The state per rsvp_id holds the winning message, its order key and the
-    record ids seen, so an older mtime never overwrites a newer one and a
-    replayed record is not counted twice.  An RSVP has few versions, so the
-    state per key stays small.
+    A streaming aggregate keeps, per rsvp_id, the winning message by
+    ``change_order`` (``max_by``) and the message count in Spark's state
+    store, so an older mtime never overwrites a newer one and the work stays
+    in the JVM.  A batch replayed after a failure starts from the state of
+    the last committed batch, so its records are not counted twice.
     """
-    m = message_fields(
-        records,
-        ["rsvp_id", "mtime", "response", "guests", "member.member_id", "event.event_id", "group.group_id"],
-        keep=("partition", "offset", "timestamp"),
-    ).where(F.col("rsvp_id").isNotNull())
-    mt = integer_text("mtime")
-    m = m.withColumn("m", F.when(mt.isNotNull(), mt.cast("string"))).withColumn("ts_us", F.unix_micros("timestamp"))
-    return m.groupBy("rsvp_id").applyInPandasWithState(
-        _merge_rsvp, RSVP_OUT_SCHEMA, _RSVP_STATE, "update", GroupStateTimeout.NoTimeout
+    m = rsvp_messages(records).where(F.col("rsvp_id").isNotNull())
+    winner = F.struct(*[F.col(c) for c in RSVP_STATE_FIELDS])
+    return (
+        m.groupBy("rsvp_id")
+        .agg(F.max_by(winner, change_order()).alias("__w"), F.count(F.lit(1)).alias("messages"))
+        .select("rsvp_id", *[F.col(f"__w.{c}").alias(c) for c in RSVP_STATE_FIELDS], "messages")
     )
 
 
