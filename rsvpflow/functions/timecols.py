@@ -35,6 +35,11 @@ def epoch_millis(col: Column | str) -> Column:
     return F.unix_millis(_c(col))
 
 
-def millis_to_timestamp(col: Column) -> Column:
-    """A timestamp from epoch milliseconds held in an integral or decimal column."""
-    return F.timestamp_millis(col.cast("bigint"))
+# Epoch milliseconds that map to years 0001-9999; others have no timestamp.
+_MIN_MS, _MAX_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def millis_to_timestamp(col: Column | str) -> Column:
+    """A timestamp from epoch milliseconds, or null when the value is outside years 1-9999."""
+    c = _c(col).try_cast("bigint")
+    return F.when(c.between(_MIN_MS, _MAX_MS), F.timestamp_millis(c))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import answer, decimal_text, integer_text
-from rsvpflow.functions.timecols import utc_day, utc_hour, utc_week
+from rsvpflow.functions.timecols import millis_to_timestamp, utc_day, utc_hour, utc_week
 from rsvpflow.operators.envelope import message_fields
 from rsvpflow.operators.sequences import previous_row, running_aggregate
 from rsvpflow.schemas import GROUP_KEY, RSVP_KEYS
@@ -232,7 +232,7 @@ def member_activity_sessions(records: DataFrame, gap_ms: int = 1_800_000, block_
     with_prev = previous_row(m, ["member_id"], order, block, ["__t"], name="__prev", null_safe=False)
     flagged = with_prev.withColumn(
         "__start",
-        F.when(F.col("__prev").isNull() | (F.col("__t") - F.col("__prev.__t") > gap_ms), 1).otherwise(0),
+        F.when(F.col("__prev").isNull() | (F.try_subtract(F.col("__t"), F.col("__prev.__t")) > gap_ms), 1).otherwise(0),
     )
     numbered = running_aggregate(flagged, ["member_id"], order, block, "__start", "__session", how="sum", null_safe=False)
     per_session = numbered.groupBy("member_id", "__session").agg(
@@ -244,8 +244,8 @@ def member_activity_sessions(records: DataFrame, gap_ms: int = 1_800_000, block_
     )
     return per_session.select(
         "member_id",
-        F.timestamp_millis("__s").alias("session_start"),
-        F.timestamp_millis("__e").alias("session_end"),
+        millis_to_timestamp("__s").alias("session_start"),
+        millis_to_timestamp("__e").alias("session_end"),
         "messages",
         "events",
         "groups",
@@ -266,11 +266,11 @@ def group_event_cadence(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__answers"), F.min(integer_text("time").try_cast("bigint")).alias("__t")
     )
     prev = F.lag("__t").over(Window.partitionBy("group_id").orderBy("__t", "event_id"))
-    gaps = events.withColumn("__gap_h", F.when(F.col("__t").isNotNull(), (F.col("__t") - prev) / F.lit(3_600_000.0)))
+    gaps = events.withColumn("__gap_h", F.try_subtract(F.col("__t"), prev) / F.lit(3_600_000.0))
     return gaps.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("events"),
         (F.sum("__answers") / F.count(F.lit(1))).alias("answers_per_event"),
-        F.timestamp_millis(F.min("__t")).alias("first_event_time"),
-        F.timestamp_millis(F.max("__t")).alias("last_event_time"),
+        millis_to_timestamp(F.min("__t")).alias("first_event_time"),
+        millis_to_timestamp(F.max("__t")).alias("last_event_time"),
         F.median("__gap_h").alias("median_gap_hours"),
     )

@@ -168,7 +168,7 @@ def response_prediction(records: DataFrame) -> DataFrame:
     train = msgs.where(~F.col("is_test"))
     prior_row = train.agg(F.avg("label")).first()[0]
     prior = float(prior_row) if prior_row is not None else 0.5
-    lead = (integer_text("time") - integer_text("mtime")).cast("double") / F.lit(86_400_000.0)
+    lead = F.try_subtract(integer_text("time"), integer_text("mtime")).cast("double") / F.lit(86_400_000.0)
     feats = msgs
     for key in ("member_id", "group_id", "event_id"):
         feats = feats.join(_target_stats(train, key), key, "left")

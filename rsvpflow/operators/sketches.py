@@ -102,7 +102,8 @@ def rsvp_lead_time_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
     )
     mt, et = integer_text("mtime"), integer_text("time")
     lead = m.where(mt.isNotNull() & et.isNotNull()).select(
-        answer("group_country").alias("country"), ((et - mt).cast("double") / F.lit(3_600_000.0)).alias("lead_hours")
+        answer("group_country").alias("country"),
+        (F.try_subtract(et, mt).cast("double") / F.lit(3_600_000.0)).alias("lead_hours"),
     )
     q = F.percentile_approx("lead_hours", [0.5, 0.9, 0.99], accuracy)
     return lead.groupBy("country").agg(F.count(F.lit(1)).alias("messages"), q.alias("__q")).select(

@@ -107,7 +107,7 @@ def rsvp_latency_stats(records: DataFrame) -> DataFrame:
     mt = integer_text("mtime")
     delays = m.where(mt.isNotNull()).select(
         utc_day("timestamp").alias("day"),
-        (F.lit(1).cast("decimal(38,0)") * epoch_millis("timestamp") - mt).try_cast("bigint").alias("delay_ms"),
+        F.try_subtract(epoch_millis("timestamp").cast("decimal(38,0)"), mt).try_cast("bigint").alias("delay_ms"),
     ).where(F.col("delay_ms").isNotNull())
     delays = materialize(delays)
     summary = delays.groupBy("day").agg(

@@ -77,3 +77,20 @@ def test_entry_slice_on_events(spark, data_root):
     recs = spark.read.parquet(f"{d}/rsvp_records.parquet").dropDuplicates(RECORD_ID)
     assert got.agg(F.sum("response_count")).first()[0] == flat_rsvps(recs).where("response is not null").count()
     assert got.where("response is null and response_count != 0").count() == 0
+
+
+def test_absurd_times_do_not_fail_jobs(spark):
+    """Out-of-range epoch values give null times instead of aborting (ANSI mode raises on overflow)."""
+    from rsvpflow.functions.timecols import millis_to_timestamp
+
+    df = spark.createDataFrame([("1772323205749",), ("99999999999999999",), ("-99999999999999999",), (None,)], "v string")
+    got = [r.t for r in df.select(millis_to_timestamp(F.col("v").try_cast("bigint")).alias("t")).collect()]
+    assert got[0] is not None and got[1:] == [None, None, None]
+    messages = [
+        json.dumps({"member": {"member_id": "m"}, "mtime": 99999999999999999, "group": {"group_id": "g"}}),
+        json.dumps({"member": {"member_id": "m"}, "mtime": 1772323205749, "group": {"group_id": "g"}}),
+    ]
+    from rsvpflow.operators.groups import member_activity_sessions
+
+    rows = member_activity_sessions(_records(spark, messages)).collect()
+    assert len(rows) == 2
