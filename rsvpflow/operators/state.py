@@ -134,8 +134,8 @@ def event_headcount(records: DataFrame) -> DataFrame:
         F.min("__g").alias("group_id"),
         F.count(F.when(yes, 1)).alias("yes_members"),
         F.count(F.when(a == "no", 1)).alias("no_members"),
-        F.coalesce(F.sum(F.when(yes, guests_count(F.col("__w.guests")))), F.lit(0)).cast("bigint").alias("guests"),
-    ).withColumn("headcount", F.col("yes_members") + F.col("guests"))
+        F.coalesce(F.try_sum(F.when(yes, guests_count(F.col("__w.guests")))), F.lit(0)).cast("bigint").alias("guests"),
+    ).withColumn("headcount", F.try_add(F.col("yes_members"), F.col("guests")))
 
 
 # ------------------------------------------------------------------ events
