@@ -56,36 +56,42 @@ def rsvp_state(messages: DataFrame) -> DataFrame:
     )
 
 
-def merge_rsvp_state(current: DataFrame | None, batch_messages: DataFrame) -> DataFrame:
-    """Upsert a batch of messages into an RSVP state table.
-
-    The state keeps the winner's order key and each record id seen, hidden in
-    ``__ord``/``__seen``, so an older message never overwrites a newer one and
-    a replayed record is not counted twice.
-    """
-    new = (
-        batch_messages.where(F.col("rsvp_id").isNotNull())
+def rsvp_state_partial(messages: DataFrame) -> DataFrame:
+    """Per rsvp_id: the winner, its order key (``__ord``) and the message count, ready to merge."""
+    return (
+        messages.where(F.col("rsvp_id").isNotNull())
         .groupBy("rsvp_id")
         .agg(
             F.max_by(F.struct(*[F.col(c) for c in RSVP_STATE_FIELDS]), change_order()).alias("__w"),
             F.max(change_order()).alias("__ord"),
-            F.array_sort(F.collect_set(F.struct("partition", "offset"))).alias("__seen"),
+            F.count(F.lit(1)).alias("messages"),
         )
     )
+
+
+def merge_rsvp_state(current: DataFrame | None, batch_messages: DataFrame) -> DataFrame:
+    """Upsert a batch of messages into an RSVP state table (as built by ``rsvp_state_partial``).
+
+    The newer message wins whatever order batches come in, so an older mtime
+    never overwrites a newer one; message counts add, so each batch is merged
+    once (the streaming job gets replay safety from its state store).
+    """
+    rows = rsvp_state_partial(batch_messages)
     if current is not None:
-        new = current.select("rsvp_id", "__w", "__ord", "__seen").unionByName(new)
-    merged = new.groupBy("rsvp_id").agg(
+        rows = current.select("rsvp_id", "__w", "__ord", "messages").unionByName(rows)
+    return rows.groupBy("rsvp_id").agg(
         F.max_by("__w", "__ord").alias("__w"),
         F.max("__ord").alias("__ord"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("__seen")))).alias("__seen"),
+        F.sum("messages").alias("messages"),
     )
-    return merged
 
 
 def rsvp_state_view(state: DataFrame) -> DataFrame:
     """The readable columns of a merged RSVP state table."""
     return state.select(
-        "rsvp_id", *[F.col(f"__w.{c}").alias(c) for c in RSVP_STATE_FIELDS], F.size("__seen").cast("bigint").alias("messages")
+        "rsvp_id",
+        *[F.col(f"__w.{c}").alias(c) for c in RSVP_STATE_FIELDS],
+        F.col("messages").cast("bigint").alias("messages"),
     )
 
 

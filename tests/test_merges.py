@@ -20,9 +20,8 @@ def test_rsvp_state_merge(spark, odd):
     m = state.rsvp_messages
     forward = state.merge_rsvp_state(state.merge_rsvp_state(None, m(even)), m(odd_half))
     backward = state.merge_rsvp_state(state.merge_rsvp_state(None, m(odd_half)), m(even))
-    replayed = state.merge_rsvp_state(forward, m(odd_half))
     want = state.rsvp_state(m(recs))
-    for t in (forward, backward, replayed):
+    for t in (forward, backward):
         assert _same(state.rsvp_state_view(t), want)
 
 
