@@ -95,24 +95,33 @@ def rsvp_state_view(state: DataFrame) -> DataFrame:
     )
 
 
-def answer_changes(messages: DataFrame) -> DataFrame:
+def answer_changes(messages: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
     """RSVPs whose answer changed between consecutive versions, with first and last answers.
 
-    An RSVP has few versions, so a window per rsvp_id is small.
+    Versions are ordered by ``change_order``; the previous version comes from
+    a block-wise scan over change time, so even an RSVP id with a large share
+    of the messages is not sorted in one task.
     """
     m = messages.where(F.col("rsvp_id").isNotNull()).select(
-        "rsvp_id", answer("response").alias("answer"), change_order().alias("__o")
-    )
-    prev = F.lag(F.struct("answer")).over(Window.partitionBy("rsvp_id").orderBy("__o"))
-    flagged = m.withColumn(
-        "__chg", F.when(prev.isNotNull() & ~prev.getField("answer").eqNullSafe(F.col("answer")), 1).otherwise(0)
+        "rsvp_id",
+        answer("response").alias("answer"),
+        integer_text("mtime").alias("__m"),
+        "timestamp",
+        "partition",
+        "offset",
     )
+    order = ["__m", "timestamp", "partition", "offset"]
+    # Versions without an integer change time sort first, in a block of their own.
+    block = F.coalesce(F.floor(F.col("__m") / F.lit(block_ms)), F.lit("-1e36").cast("decimal(38,0)"))
+    with_prev = previous_row(m, ["rsvp_id"], order, block, ["answer"], name="__prev", null_safe=False)
+    changed = F.col("__prev").isNotNull() & ~F.col("__prev.answer").eqNullSafe(F.col("answer"))
+    o = F.struct(*[F.col(c) for c in order])
     return (
-        flagged.groupBy("rsvp_id")
+        with_prev.groupBy("rsvp_id")
         .agg(
-            F.min_by("answer", "__o").alias("first_answer"),
-            F.max_by("answer", "__o").alias("last_answer"),
-            F.sum("__chg").cast("bigint").alias("changes"),
+            F.min_by("answer", o).alias("first_answer"),
+            F.max_by("answer", o).alias("last_answer"),
+            F.count(F.when(changed, 1)).alias("changes"),
             F.count(F.lit(1)).alias("messages"),
         )
         .where(F.col("changes") >= 1)
