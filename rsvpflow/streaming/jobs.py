@@ -119,7 +119,13 @@ def run_windowed_counts(spark: SparkSession, records: DataFrame, folder: str, tr
 
 
 def run_redelivery_dedup(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
-    _run(stateful.redelivery_dedup(records), batch_partition_sink(f"{folder}/messages"), f"{folder}/checkpoints/dedup", "append", trigger)
+    """First copies of each (rsvp_id, mtime) into ``folder/messages``, one partition per micro-batch."""
+    sink = batch_partition_sink(f"{folder}/messages")
+
+    def write(updates: DataFrame, batch_id: int) -> None:
+        sink(stateful.new_first_copies(updates), batch_id)
+
+    _run(stateful.first_copies(records), write, f"{folder}/checkpoints/dedup", "update", trigger)
 
 
 def run_rsvp_state(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:

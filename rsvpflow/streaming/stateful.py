@@ -1,33 +1,23 @@
 """Stateful stream jobs: windowed counts, redelivery de-duplication, RSVP state, trending groups.
 
-State lives in Spark's state store (checkpointed with every micro-batch), so
-a restarted query resumes from its last committed batch, and a replayed
-batch produces the same output again.  Sinks write each batch into its own
-``batch_id`` partition, so a replay replaces rather than adds.
+All are built-in streaming aggregates: their state lives in Spark's state
+store in the JVM (checkpointed with every micro-batch), so a restarted query
+resumes from its last committed batch and a replayed batch produces the same
+output again.  Sinks write each batch into its own ``batch_id`` partition, so
+a replay replaces rather than adds.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rsvpflow.functions.text import answer
 from rsvpflow.operators.envelope import message_fields
 from rsvpflow.operators.state import RSVP_STATE_FIELDS, change_order, rsvp_messages
 from rsvpflow.operators.validation import OK, with_payload_outcome
 
-# Ship this module's code with the tasks, so Python workers need not have
-# the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # ------------------------------------------------------------ windowed counts
 
 
@@ -71,36 +61,40 @@ def _dedup_messages(records: DataFrame) -> DataFrame:
 _DEDUP_COLS = [f.name for f in DEDUP_SCHEMA.fields]
 
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        # The copy with the least (record time, partition, offset).
-        order = np.lexsort((rows["offset"].to_numpy(), rows["partition"].to_numpy(), rows["timestamp"].to_numpy()))
-        rows = rows.iloc[order[:1]]
-    state.update((True,))
-    yield rows[_DEDUP_COLS]
-
-
-def redelivery_dedup(records: DataFrame) -> DataFrame:
-    """Keep the first copy of each (rsvp_id, mtime) for the whole run; messages without them pass.
+def first_copies(records: DataFrame) -> DataFrame:
+    """Running first copy per (rsvp_id, mtime), as a streaming aggregate to run in update mode.
 
-    Within a micro-batch the copy with the least (record time, partition,
-    offset) is kept; copies in later batches are dropped.  The state holds a
-    flag per key and is never evicted, since redeliveries can come any time.
+    The state keeps, per key, the copy with the least (batch time, record
+    time, partition, offset) and the first and last batch time that touched
+    the key; ``new_first_copies`` keeps, in each micro-batch, the keys seen
+    for the first time.  Messages without rsvp_id or mtime are keyed by
+    their record id, so each passes once.  All state lives in the JVM state
+    store, and is never evicted: a redelivery can come any time.
     """
     m = _dedup_messages(records)
-    keyed = m.where(F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull())
-    unkeyed = m.where(F.col("rsvp_id").isNull() | F.col("mtime").isNull())
-    first = keyed.groupBy("rsvp_id", "mtime").applyInPandasWithState(
-        _first_copy, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    has_key = F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull()
+    key = F.when(has_key, F.struct(F.col("rsvp_id").alias("r"), F.col("mtime").alias("t"),
+                                   F.lit(None).cast("int").alias("p"), F.lit(None).cast("bigint").alias("o"))).otherwise(
+        F.struct(F.lit(None).cast("string").alias("r"), F.lit(None).cast("string").alias("t"),
+                 F.col("partition").alias("p"), F.col("offset").alias("o"))
+    )
+    # In a stream, current_timestamp() is the micro-batch's time, the same
+    # for every row of the batch and replayed unchanged after a failure.
+    m = m.withColumn("__batch_time", F.current_timestamp())
+    row = F.struct(*[F.col(c) for c in _DEDUP_COLS])
+    order = F.struct(F.col("__batch_time"), F.col("timestamp"), F.col("partition"), F.col("offset"))
+    return m.groupBy(key.alias("__key")).agg(
+        F.min_by(row, order).alias("__first"),
+        F.min("__batch_time").alias("__first_batch"),
+        F.max("__batch_time").alias("__last_batch"),
+    )
+
+
+def new_first_copies(updates: DataFrame) -> DataFrame:
+    """The keys an update-mode batch of ``first_copies`` touched for the first time, as message rows."""
+    return updates.where(F.col("__first_batch") == F.col("__last_batch")).select(
+        *[F.col(f"__first.{c}").alias(c) for c in _DEDUP_COLS]
     )
-    cols = [f.name for f in DEDUP_SCHEMA.fields]
-    return first.select(*cols).unionByName(unkeyed.select(*cols))
 
 
 # ------------------------------------------------------------ RSVP state
