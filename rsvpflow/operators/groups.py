@@ -177,13 +177,11 @@ def rsvp_rate_anomalies(records: DataFrame, min_messages: int = 5, sigmas: float
     table's first to its last, hours without messages counting 0, so they
     come from the group's sum and sum of squares and the number of hours.
     """
-    span = records.agg(
-        F.min(utc_hour("timestamp")).alias("first"), F.max(utc_hour("timestamp")).alias("last")
-    ).first()
-    if span["first"] is None:
-        hours = 1
-    else:
-        hours = int((span["last"] - span["first"]).total_seconds() // 3600) + 1
+    # Whole hours between the first and last record hour, counted in epoch
+    # time so that the session's time zone (and its DST shifts) plays no part.
+    hour_no = F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000))
+    span = records.agg((F.max(hour_no) - F.min(hour_no) + 1).alias("hours")).first()
+    hours = int(span["hours"]) if span["hours"] is not None else 1
     m = message_fields(records, ["group.group_id"], keep=("timestamp",)).where(F.col("group_id").isNotNull())
     per_hour = m.groupBy("group_id", utc_hour("timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("messages"))
     h = F.lit(float(hours))
