@@ -10,7 +10,7 @@ JOBS = ["payload_validation_report", "hourly_rsvp_volume", "daily_count_snapshot
 
 def _normalised(df):
     cols = [F.unix_micros(c).alias(c) if t.startswith("timestamp") else F.col(c).cast("string").alias(c) for c, t in df.dtypes]
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
 def test_same_results_in_another_zone(spark, odd):
