@@ -156,6 +156,8 @@ def shared_member_pagerank(
             ).alias("rank"),
             F.col("rank").alias("old"),
         )
+        # Each round reads the previous one twice, so its plan would double
+        # every round; a reliable checkpoint cuts it and survives lost executors.
         new = _reliable_checkpoint(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
