@@ -201,6 +201,7 @@ def merge_event_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def event_dimension_view(state: DataFrame) -> DataFrame:
+    """The readable columns of the per-event state."""
     return state.select(
         "event_id", *[F.col(f"__w.{c}").alias(c) for c in EVENT_FIELDS], "first_seen", "last_seen",
         F.col("messages").cast("bigint").alias("messages"),
@@ -292,6 +293,7 @@ def _runs(items: DataFrame, block_seconds: int) -> DataFrame:
 
 
 def group_history_view(history: DataFrame) -> DataFrame:
+    """The readable columns of a group history table."""
     return history.select(
         "group_id",
         F.col("version").cast("int").alias("version"),

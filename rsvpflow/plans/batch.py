@@ -26,6 +26,7 @@ def topic_records(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed lines from the stored table, each (path, line_no) once."""
     return feed_table_lines(read_table(spark, data_dir, "feed_lines"))
 
 
@@ -37,18 +38,22 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic record's payload as text with its record time."""
     return _decode(topic_records(spark, data_dir))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic record's payload parsed with the declared schema, with its record time."""
     return _parse(_decode(topic_records(spark, data_dir)))
 
 
 def expand_struct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed messages with their nine top-level fields as columns."""
     return _expand(_parse(_decode(topic_records(spark, data_dir))))
 
 
 def flatten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 21 flat detail fields of every topic record."""
     return flat_rsvps(topic_records(spark, data_dir))
 
 
@@ -66,62 +71,76 @@ def count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ feed path
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed lines (path, line_no, value), each line once, line breaks removed."""
     return feed_lines(spark, data_dir)
 
 
 def keep_valid_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that are one valid JSON value, unchanged."""
     return validation.keep_valid_json(feed_lines(spark, data_dir))
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed lines as the UTF-8 bytes a topic record carries."""
     return validation.encode_messages(validation.keep_valid_json(feed_lines(spark, data_dir)))
 
 
 def feed_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines the gate drops, with reason blank or invalid_json."""
     return validation.feed_line_rejects(feed_lines(spark, data_dir))
 
 
 def feed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed feed file: landing time and line counts by validity."""
     return validation.feed_file_report(read_table(spark, data_dir, "feed_lines"))
 
 
 # ------------------------------------------------------------ validation
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records whose payload fails validation, with the first reason."""
     return validation.payload_quarantine(topic_records(spark, data_dir))
 
 
 def payload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and validation outcome: records and their share of the day."""
     return validation.payload_validation_report(topic_records(spark, data_dir))
 
 
 def schema_drift_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undeclared field paths in valid object payloads, with records and first/last sighting."""
     return validation.schema_drift_keys(topic_records(spark, data_dir))
 
 
 # ------------------------------------------------------------ topic reports
 
 def offset_gaps_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition of the export: offset range, missing offsets, repeated rows, time span."""
     return topic_reports.offset_gaps_per_partition(read_table(spark, data_dir, "rsvp_records"))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads carried by two or more records, with their rsvp_id and delivery span."""
     return topic_reports.redelivery_report(topic_records(spark, data_dir))
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records more than two hours behind the latest earlier record of their partition."""
     return topic_reports.late_record_report(topic_records(spark, data_dir))
 
 
 def rsvp_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: delay between change time and record time (exact p50/p99, max, over one hour)."""
     return topic_reports.rsvp_latency_stats(topic_records(spark, data_dir))
 
 
 def hourly_rsvp_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: records, parsed records, yes and no answers."""
     return topic_reports.hourly_rsvp_volume(topic_records(spark, data_dir))
 
 
 def windowed_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers per one-hour window of record time, late records in their own window."""
     return topic_reports.windowed_response_counts(topic_records(spark, data_dir))
 
 
@@ -136,10 +155,12 @@ def _detail(spark, data_dir):
 
 
 def current_totals_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each count key's current total: the value in its latest changelog row."""
     return cl.current_totals(_changelog(spark, data_dir))
 
 
 def changelog_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog without the exact repeats of batches written twice."""
     return cl.replay_dedup(_changelog(spark, data_dir))
 
 
@@ -153,170 +174,208 @@ def changelog_totals_as_of_batch(spark: SparkSession, data_dir: str, as_of: int
 
 
 def changelog_batch_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per count key and batch: the messages the batch added."""
     return cl.batch_deltas(_changelog(spark, data_dir))
 
 
 def changelog_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changelog rows breaking a changelog rule, once per rule, with copies."""
     return cl.consistency_check(_changelog(spark, data_dir))
 
 
 def detail_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detail batch: documents, unparsed documents and distinct group ids."""
     return detail.detail_rows_per_batch(_detail(spark, data_dir))
 
 
 def detail_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail collection with batches written more than once reduced to one copy."""
     return detail.detail_replay_dedup(_detail(spark, data_dir))
 
 
 def detail_documents_to_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per count key: documents with a response, rebuilt from the detail collection."""
     return detail.detail_documents_to_counts(_detail(spark, data_dir))
 
 
 def reconcile_detail_with_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count keys whose document count and changelog total differ."""
     return detail.reconcile_detail_with_changelog(_detail(spark, data_dir), _changelog(spark, data_dir))
 
 
 def changelog_from_detail_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running-count changelog the count query would emit for the detail batches."""
     return cl.changelog_from_batches(_detail(spark, data_dir))
 
 
 # ------------------------------------------------------------ state
 
 def rsvp_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rsvp_id: the latest version's fields and the number of messages."""
     return state.rsvp_state(state.rsvp_messages(topic_records(spark, data_dir)))
 
 
 def answer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RSVPs whose answer changed, with first and last answers."""
     return state.answer_changes(state.rsvp_messages(topic_records(spark, data_dir)))
 
 
 def event_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: yes and no members, guests and head count from each member's latest answer."""
     return state.event_headcount(topic_records(spark, data_dir))
 
 
 def event_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: the latest message's details and its time span."""
     return state.event_dimension(topic_records(spark, data_dir))
 
 
 def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member: latest name and photo, activity span, groups, events and yes share."""
     return state.member_profile(topic_records(spark, data_dir))
 
 
 def group_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each group's name and place."""
     return state.group_history(topic_records(spark, data_dir))
 
 
 # ------------------------------------------------------------ analytics
 
 def response_counts_per_group_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with a response per group id and response."""
     return groups.response_counts_per_group_id(topic_records(spark, data_dir))
 
 
 def response_mix_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group id: answer mix and share of yes."""
     return groups.response_mix_per_group(topic_records(spark, data_dir))
 
 
 def yes_rate_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and UTC day: answers and share of yes."""
     return groups.yes_rate_per_country(topic_records(spark, data_dir))
 
 
 def distinct_members_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group id: exact distinct members and yes members."""
     return groups.distinct_members_per_group(topic_records(spark, data_dir))
 
 
 def top_groups_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten groups with most yes answers in each country."""
     return groups.top_groups_per_country(topic_records(spark, data_dir))
 
 
 def group_ids_per_count_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group locations shared by two or more group ids."""
     return groups.group_ids_per_count_key(topic_records(spark, data_dir))
 
 
 def count_keys_per_group_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group ids split over two or more group locations."""
     return groups.count_keys_per_group_id(topic_records(spark, data_dir))
 
 
 def response_rollup_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer counts at city, state, country and overall level."""
     return groups.response_rollup_by_place(topic_records(spark, data_dir))
 
 
 def daily_count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per count key and UTC day: the running total at the day's end."""
     return groups.daily_count_snapshots(topic_records(spark, data_dir))
 
 
 def venue_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers per 0.1-degree venue grid cell."""
     return groups.venue_grid_counts(topic_records(spark, data_dir))
 
 
 def rsvp_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group-hours with far more messages than the group's usual hour."""
     return groups.rsvp_rate_anomalies(topic_records(spark, data_dir))
 
 
 def member_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of each first-week cohort active in later weeks."""
     return groups.member_retention_weekly(topic_records(spark, data_dir))
 
 
 def member_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member sessions split by more than 30 minutes of silence."""
     return groups.member_activity_sessions(topic_records(spark, data_dir))
 
 
 def flatten_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per message and group topic entry."""
     return topics.flatten_topics(topic_records(spark, data_dir))
 
 
 def topic_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: messages, yes messages and groups listing it."""
     return topics.topic_popularity(topic_records(spark, data_dir))
 
 
 def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of topics with the number of groups listing both."""
     return topics.topic_cooccurrence(topic_records(spark, data_dir))
 
 
 def approx_distinct_members_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct members per group from a HyperLogLog sketch."""
     return sketches.approx_distinct_members_per_group(topic_records(spark, data_dir))
 
 
 def approx_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics with about 1% or more of topic mentions, in one bounded-memory pass."""
     return sketches.approx_top_topics(topic_records(spark, data_dir))
 
 
 def rsvp_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: approximate p50/p90/p99 of hours between answer and event."""
     return sketches.rsvp_lead_time_quantiles(topic_records(spark, data_dir))
 
 
 # ------------------------------------------------------------ graphs and models
 
 def group_similarity_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group pairs whose attending members overlap strongly (Jaccard at least 0.4)."""
     from rsvpflow.operators import graph
 
     return graph.similar_groups(graph.attending_edges(topic_records(spark, data_dir)))
 
 
 def group_overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected communities of groups sharing attending members."""
     from rsvpflow.operators import graph
 
     return graph.overlap_components(graph.attending_edges(topic_records(spark, data_dir)))
 
 
 def group_rank_shared_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of groups over shared-member weights."""
     from rsvpflow.operators import graph
 
     return graph.shared_member_pagerank(graph.attending_edges(topic_records(spark, data_dir)))
 
 
 def event_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommended events for each member attending three or more."""
     from rsvpflow.operators import learning
 
     return learning.event_recommendations(topic_records(spark, data_dir))
 
 
 def response_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of yes for each held-out test message."""
     from rsvpflow.operators import learning
 
     return learning.response_prediction(topic_records(spark, data_dir))
 
 
 def group_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups clustered into topic themes."""
     from rsvpflow.operators import learning
 
     return learning.group_topic_clusters(topic_records(spark, data_dir))
@@ -349,8 +408,10 @@ def changelog_upsert_current_totals(spark: SparkSession, data_dir: str, merges:
 
 
 def group_event_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group: events, answers per event and the median gap between scheduled events."""
     return groups.group_event_cadence(topic_records(spark, data_dir))
 
 
 def member_no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member: yes RSVPs later withdrawn and their share."""
     return state.member_no_show_risk(state.rsvp_messages(topic_records(spark, data_dir)))

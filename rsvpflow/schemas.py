@@ -134,6 +134,7 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def leaf_name(path: str) -> str:
+    """The last segment of a dotted path: the column name a flattened field gets."""
     return path.rsplit(".", 1)[-1]
 
 

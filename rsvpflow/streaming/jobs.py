@@ -33,10 +33,12 @@ def run_detail_and_counts(
 
 
 def read_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail documents a run appended, with their batch_id."""
     return spark.read.parquet(f"{folder}/detail").select(*DETAIL_COLUMNS, "batch_id")
 
 
 def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The changelog rows a run appended."""
     return spark.read.parquet(f"{folder}/changelog").select(*RSVP_KEYS, "response_count", "batch_id")
 
 
@@ -51,6 +53,7 @@ def run_detail_to_folder(spark: SparkSession, records: DataFrame, folder: str, t
 
 
 def read_detail_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch-partitioned documents, batch_id read back as a 64-bit integer."""
     df = spark.read.parquet(f"{folder}/documents")
     return df.select(*DETAIL_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id"))
 
@@ -115,6 +118,7 @@ def _run(df: DataFrame, sink, checkpoint: str, mode: str, trigger: str) -> None:
 
 
 def run_windowed_counts(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+    """Closed one-hour answer windows into ``folder/windows``."""
     _run(stateful.windowed_answer_counts(records), batch_partition_sink(f"{folder}/windows"), f"{folder}/checkpoints/windows", "append", trigger)
 
 
@@ -129,10 +133,12 @@ def run_redelivery_dedup(spark: SparkSession, records: DataFrame, folder: str, t
 
 
 def run_rsvp_state(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+    """Per-batch RSVP state updates into ``folder/rsvp_updates`` (read with ``current_rsvp_state``)."""
     _run(stateful.rsvp_state_updates(records), batch_partition_sink(f"{folder}/rsvp_updates"), f"{folder}/checkpoints/rsvp_state", "update", trigger)
 
 
 def run_trending(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+    """Per-batch sliding-window yes counts into ``folder/window_counts`` (read with ``trending_table``)."""
     _run(stateful.sliding_yes_counts(records), batch_partition_sink(f"{folder}/window_counts"), f"{folder}/checkpoints/trending", "update", trigger)
 
 
