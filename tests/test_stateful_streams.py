@@ -67,3 +67,20 @@ def test_trending_windows(spark, scratch):
     first = table.where(F.col("window_start") == F.lit(T0)).orderBy("rank").collect()
     assert [(r.group_id, r.yes_answers) for r in first] == [("a", 4), ("b", 2)]
     assert table.select("window_start").distinct().count() == 6
+
+
+def test_windowed_counts_close_with_watermark(spark, scratch):
+    def at(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
+    _land(spark, scratch, 0, [(0, 1, at(5), _m(1, 1, "yes")), (0, 2, at(10), _m(2, 1, " YES"))])
+    # Moves the watermark to 13:30, past the end of the 12:00 window.
+    _land(spark, scratch, 1, [(0, 3, at(210), _m(3, 1, "no"))])
+    _land(spark, scratch, 2, [(0, 5, at(215), _m(5, 1, "no"))])
+    # Its window was emitted and dropped from state: this late message is dropped.
+    _land(spark, scratch, 3, [(0, 4, at(20), _m(4, 1, "yes"))])
+    # Moves the watermark far enough to close the 15:00 window.
+    _land(spark, scratch, 4, [(0, 6, at(600), _m(6, 1, "yes"))])
+    jobs.run_windowed_counts(spark, _stream(spark, scratch), scratch)
+    got = sorted((r.window_start, r.answer, r.messages) for r in spark.read.parquet(f"{scratch}/windows").collect())
+    assert got == [(T0, "yes", 2), (T0 + dt.timedelta(hours=3), "no", 2)]
