@@ -24,8 +24,11 @@ from rsvpflow.operators.validation import OK, with_payload_outcome
 def windowed_answer_counts(records: DataFrame, width: str = "1 hour", watermark: str = "2 hours") -> DataFrame:
     """Answers per event-time window, each window emitted once when the watermark closes it.
 
-    Run in append mode.  Records later than the watermark are dropped, and
-    the state of closed windows is evicted, so state stays bounded.
+    Run in append mode.  A window is emitted once the watermark (latest
+    record time seen minus ``watermark``) passes its end, and its state is
+    then evicted, so state stays bounded; a message for a window already
+    emitted is dropped.  Spark may still count a message beyond the
+    watermark while its window is open.
     """
     passed = with_payload_outcome(records).where(F.col("outcome") == OK)
     m = message_fields(passed.drop("payload", "outcome"), ["response"], keep=("timestamp",))
