@@ -19,7 +19,11 @@ from rsvpflow.streaming.sinks import batch_partition_sink, parquet_append_sink,
 
 
 def run_detail_and_counts(
-    spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now"
+    spark: SparkSession,
+    records: DataFrame,
+    folder: str,
+    trigger: str = "available_now",
+    state_partitions: int | None = None,
 ) -> None:
     """Detail documents to ``folder/detail``, count changelog to ``folder/changelog``, checkpoints beside them."""
     pipeline = start_pipeline(
@@ -28,6 +32,7 @@ def run_detail_and_counts(
         parquet_append_sink(f"{folder}/changelog"),
         f"{folder}/checkpoints",
         trigger,
+        state_partitions,
     )
     await_pipeline(spark, pipeline)
 
@@ -100,6 +105,7 @@ def run_feed_to_topic(
     trigger: str = "available_now",
     quarantine_path: str | None = None,
     metrics_path: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Publish valid feed lines unchanged as keyless records; quarantine and count the others.
 
@@ -107,39 +113,47 @@ def run_feed_to_topic(
     batch writer such as ``kafka_sink`` (or ``parquet_topic_sink`` for runs
     without a broker).
     """
-    _run(lines, feed_publisher(topic_sink, quarantine_path, metrics_path), checkpoint, "append", trigger)
+    _run(lines, feed_publisher(topic_sink, quarantine_path, metrics_path), checkpoint, "append", trigger, state_partitions)
 
 
-def _run(df: DataFrame, sink, checkpoint: str, mode: str, trigger: str) -> None:
-    q = start_query(df, sink, checkpoint, mode, trigger)
+def _run(df: DataFrame, sink, checkpoint: str, mode: str, trigger: str, state_partitions: int | None = None) -> None:
+    q = start_query(df, sink, checkpoint, mode, trigger, state_partitions=state_partitions)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
-def run_windowed_counts(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+def run_windowed_counts(
+    spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now", state_partitions: int | None = None
+) -> None:
     """Closed one-hour answer windows into ``folder/windows``."""
-    _run(stateful.windowed_answer_counts(records), batch_partition_sink(f"{folder}/windows"), f"{folder}/checkpoints/windows", "append", trigger)
+    _run(stateful.windowed_answer_counts(records), batch_partition_sink(f"{folder}/windows"), f"{folder}/checkpoints/windows", "append", trigger, state_partitions)
 
 
-def run_redelivery_dedup(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+def run_redelivery_dedup(
+    spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now", state_partitions: int | None = None
+) -> None:
     """First copies of each (rsvp_id, mtime) into ``folder/messages``, one partition per micro-batch."""
     sink = batch_partition_sink(f"{folder}/messages")
 
     def write(updates: DataFrame, batch_id: int) -> None:
         sink(stateful.new_first_copies(updates), batch_id)
 
-    _run(stateful.first_copies(records), write, f"{folder}/checkpoints/dedup", "update", trigger)
+    _run(stateful.first_copies(records), write, f"{folder}/checkpoints/dedup", "update", trigger, state_partitions)
 
 
-def run_rsvp_state(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+def run_rsvp_state(
+    spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now", state_partitions: int | None = None
+) -> None:
     """Per-batch RSVP state updates into ``folder/rsvp_updates`` (read with ``current_rsvp_state``)."""
-    _run(stateful.rsvp_state_updates(records), batch_partition_sink(f"{folder}/rsvp_updates"), f"{folder}/checkpoints/rsvp_state", "update", trigger)
+    _run(stateful.rsvp_state_updates(records), batch_partition_sink(f"{folder}/rsvp_updates"), f"{folder}/checkpoints/rsvp_state", "update", trigger, state_partitions)
 
 
-def run_trending(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+def run_trending(
+    spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now", state_partitions: int | None = None
+) -> None:
     """Per-batch sliding-window yes counts into ``folder/window_counts`` (read with ``trending_table``)."""
-    _run(stateful.sliding_yes_counts(records), batch_partition_sink(f"{folder}/window_counts"), f"{folder}/checkpoints/trending", "update", trigger)
+    _run(stateful.sliding_yes_counts(records), batch_partition_sink(f"{folder}/window_counts"), f"{folder}/checkpoints/trending", "update", trigger, state_partitions)
 
 
 __all__ = [

@@ -37,19 +37,34 @@ def start_query(
     output_mode: str = "update",
     trigger: str | None = DEFAULT_TRIGGER,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``df`` as a streaming query that hands every micro-batch and its id to ``sink``.
 
     ``trigger`` is a processing-time interval (micro-batch cadence, not a
     time window), ``"available_now"`` to drain what is there in as many
     batches as the source's rate limit gives and stop, or ``"once"``.
+
+    ``state_partitions`` sets the shuffle (and state) partitions of a query
+    started for the first time; the checkpoint keeps that number for good.
+    The query runs on its own copy of the session settings, so the setting
+    is restored right after the start.
     """
     if not checkpoint:
         raise ValueError("every query needs its own checkpoint directory")
     writer = df.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start()
+    writer = _with_trigger(writer, trigger)
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def detail_stream(records: DataFrame) -> DataFrame:
@@ -79,12 +94,15 @@ def start_pipeline(
     count_sink: BatchWriter,
     checkpoint_root: str,
     trigger: str | None = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> Pipeline:
     """Start the detail and the count query from one stream definition, each with its own checkpoint."""
     root = checkpoint_root.rstrip("/")
     detail = start_query(detail_stream(records), detail_sink, f"{root}/detail", "update", trigger)
     try:
-        count = start_query(count_stream(records), count_sink, f"{root}/count", "update", trigger)
+        count = start_query(
+            count_stream(records), count_sink, f"{root}/count", "update", trigger, state_partitions=state_partitions
+        )
     except Exception:
         detail.stop()
         raise
