@@ -137,3 +137,14 @@ def test_latest_changelog_rows_equal_batch_counts(spark, payloads, cuts):
     latest = current_totals(jobs.read_changelog(spark, folder)).drop("batch_id")
     whole = count_responses(flat_rsvps(spark.read.parquet(f"{folder}/input/*/*.parquet")))
     assert latest.exceptAll(whole).count() == 0 and whole.exceptAll(latest).count() == 0
+
+
+def test_state_partitions_stay_with_the_query(spark, scratch):
+    import glob
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    _land(spark, scratch, 0, BATCHES[0], 0)
+    jobs.run_detail_and_counts(spark, _stream(spark, scratch), scratch, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = open(sorted(glob.glob(f"{scratch}/checkpoints/count/offsets/*"))[0]).read()
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
