@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.llm import credentials, mixing, pii, quality, sharding
+from rsvpflow.llm import credentials, mixing, packing, pii, quality, records, sharding, warc
+from rsvpflow.llm.tokens import default_tokenizer
+from rsvpflow.session import new_run_folder
 from rsvpflow.sources.tables import read_table
 
 
@@ -36,3 +38,26 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document, with each source as an owner and each document as a repository."""
     return credentials.find_secrets(read_table(spark, data_dir, "documents"))
+
+
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to record files, then read them back: where each starts and its checksum."""
+    folder = new_run_folder(spark, "token-records")
+    records.write_tokens(read_table(spark, data_dir, "documents"), folder, default_tokenizer(), end_id=2)
+    read = records.read_tokens(records.read_index(spark, folder), folder)
+    return read.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in sequences of 1,024 token ids."""
+    return packing.summary(packing.pack(read_table(spark, data_dir, "documents"), default_tokenizer()))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, then read the archives back."""
+    folder = new_run_folder(spark, "page-archive")
+    files = warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    number = [F.col(c).cast("long").alias(n) for c, n in (("page", "page_id"), ("refers_to", "refers_to"))]
+    return warc.read_warc(files, folder).select(number[0], "payload_bytes", "payload_digest", "record_type", number[1])
