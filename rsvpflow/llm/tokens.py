@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import sys
 import types
 from collections.abc import Sequence
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 from pyspark import cloudpickle
@@ -30,28 +30,43 @@ class Encoder:
 
     Only for byte-level tokenizers that split at white space and add no
     leading space.  ``remember`` bounds the units kept in memory; beyond it
-    they are forgotten and learned anew.
+    the half learned last is forgotten, as frequent words are met early.
     """
 
-    def __init__(self, path: str, remember: int = 600_000):
+    def __init__(self, path: str, remember: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        wide = self.tokenizer.get_vocab_size() > 1 << 16
-        self.dtype, self.code, self.remember = np.dtype("<u4" if wide else "<u2"), "I" if wide else "H", remember
+        vocabulary = self.tokenizer.get_vocab()
+        size = max(vocabulary.values()) + 1
+        self.dtype, self.remember = np.dtype("<u4" if size > 1 << 16 else "<u2"), remember
+        # A token is spelled with one character for each of its bytes.
+        self.bytes_of = np.zeros(size, np.int64)
+        self.bytes_of[list(vocabulary.values())] = [len(x) for x in vocabulary]
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, units: list[str], together: int = 1000) -> None:
+        """Encode new units; those that begin with a space are encoded many at a time."""
+        joined = [u for u in units if u[0] in " \n" and not u[-1].isspace()]
+        parts = [joined[i : i + together] for i in range(0, len(joined), together)]
+        parts += [[u] for u in units if u[0] not in " \n" or u[-1].isspace()]
+        texts = ["".join(p) for p in parts]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, self.dtype)
+            ends = np.cumsum([len(u.encode("utf-8", "replace")) for u in part])
+            cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends, side="left") + 1
+            data, start = ids.tobytes(), 0
+            for u, end in zip(part, (cuts * self.dtype.itemsize).tolist()):
+                self.known[u] = data[start:end]
+                start = end
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, in ``dtype``, without special tokens."""
         units = [UNITS.findall(t) for t in texts]
-        new = [u for u in set().union(*units) if u not in self.known]
-        if len(self.known) + len(new) > self.remember:
-            self.known.clear()
-            new = list(set().union(*units))
-        for u, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = e.ids
-            self.known[u] = struct.pack(f"<{len(ids)}{self.code}", *ids)
+        if len(self.known) > self.remember:
+            self.known = dict(islice(self.known.items(), self.remember // 2))
+        self._learn(list(set(filterfalse(self.known.__contains__, chain.from_iterable(units)))))
         return [b"".join(map(self.known.__getitem__, u)) for u in units]
 
 
