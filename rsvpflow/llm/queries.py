@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.llm import credentials, mixing, packing, pii, quality, records, sharding, warc
+from rsvpflow.llm import credentials, fingerprints, mixing, neardup, packing, pii, quality, records, sharding, warc
 from rsvpflow.llm.tokens import default_tokenizer
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.tables import read_table
@@ -61,3 +61,13 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     files = warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     number = [F.col(c).cast("long").alias(n) for c, n in (("page", "page_id"), ("refers_to", "refers_to"))]
     return warc.read_warc(files, folder).select(number[0], "payload_bytes", "payload_digest", "record_type", number[1])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return neardup.classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
