@@ -8,7 +8,7 @@ with changes of order.  Equal texts count once throughout.
 Texts that share a sketch aren't compared pair by pair.  The one that meets
 most others leads, and each of the others is aligned with it.  Similar texts
 that this leaves apart share many sketches, so they meet again where two
-sketches agree, each time under another leader, as long as that joins texts.
+sketches agree, in each of these many smaller circles under two other leaders.
 """
 
 from __future__ import annotations
@@ -185,23 +185,18 @@ def classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", tex
     pairs = met.join(leader, ["n", "sketch"]).where("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
     links = _aligned(pairs.distinct(), texts, threshold)
     labels = materialize(connected_components(links))
-    again = materialize(_twice(met))
-    while True:
-        own = labels.withColumnRenamed("node", "key")
-        open_ = again.join(own, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        apart = open_.groupBy("sketch").agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.max_by(F.struct("key", "component"), F.xxhash64("key", "sketch")).alias("leader"),
-        )
-        open_ = materialize(open_.join(apart.where("low != high").select("sketch", "leader"), "sketch"))
-        pairs = open_.where("component != leader.component").select(F.col("key").alias("a"), F.col("leader.key").alias("b"))
-        new = _aligned(pairs.distinct(), texts, threshold)
-        if not new.limit(1).count():
-            break
-        links = links.union(new)
-        labels = materialize(connected_components(links))
-        again = open_.where("key != leader.key").select("key", "sketch")
+    again = _twice(met).join(labels.withColumnRenamed("node", "key"), "key", "left")
+    again = materialize(again.withColumn("component", F.coalesce("component", "key")))
+    member, lot = F.struct("key", "component"), F.xxhash64("key", "sketch")
+    apart = again.groupBy("sketch").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.array(F.max_by(member, lot), F.min_by(member, lot)).alias("leaders"),
+    )
+    open_ = again.join(apart.where("low != high").select("sketch", "leaders"), "sketch")
+    open_ = open_.select("key", "component", F.explode("leaders").alias("leader")).where("component != leader.component")
+    pairs = open_.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
+    labels = connected_components(links.union(_aligned(pairs, texts, threshold)))
     each = found.select("doc_id", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     each = each.withColumn("component", F.coalesce("component", "key"))
     least = each.groupBy("component").agg(F.min("doc_id").alias("class_id"))
