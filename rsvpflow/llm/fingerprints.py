@@ -32,21 +32,35 @@ def _gamma(bits: Column) -> Column:
     return -F.ln(_uniform(low) * _uniform(high))
 
 
-def sample(term: Column, weight: Column, k: int) -> Column:
-    """Score of a term with ``weight`` in sample ``k``; null where the weight is 0."""
-    h = F.xxhash64(term, F.lit(k))
+def sample(term: Column, log_weight: Column, part: Column, k: int) -> Column:
+    """Score of a term in sample ``k`` of ``part``; null where the logarithm of its weight is null.
+
+    Without conditions, so that Spark computes what two weights of a term share only once.
+    """
+    h = F.xxhash64(term, part, F.lit(k))
     r, c = _gamma(h), _gamma(F.xxhash64(h, F.lit(1)))
     beta = _uniform(F.shiftrightunsigned(F.xxhash64(h, F.lit(2)), 32)) - F.lit(1.0 / _HALF)
-    # Terms that occur once, nearly all of them, quantise to 0.
-    t = F.when(weight == 1, F.lit(0.0)).otherwise(F.floor(F.ln(weight.cast("double")) / r + beta).cast("double"))
-    return F.when(weight > 0, F.ln(c) - r * (t - beta + 1))
+    return F.ln(c) - r * (F.floor(log_weight / r + beta) - beta + 1)
+
+
+#: Samples aggregated side by side; the code that Spark generates for more is too long to be compiled.
+TOGETHER = 4
 
 
 def fingerprinted(terms: DataFrame, keys: list[str], weights: dict[str, str], samples: int = SAMPLES) -> DataFrame:
-    """Aggregate rows of (keys, term, weights) to one fingerprint column per weight column."""
-    low = [F.min(sample(F.col("term"), F.col(w), k)).alias(f"{out}_{k}") for out, w in weights.items() for k in range(samples)]
-    found = terms.groupBy(*keys).agg(*low)
-    return found.select(*keys, *(F.array(*(F.col(f"{out}_{k}") for k in range(samples))).alias(out) for out in weights))
+    """Aggregate rows of (keys, term, weights) to one fingerprint column per weight column.
+
+    ``samples`` is a multiple of ``TOGETHER``.
+    """
+    logs = terms.withColumns({w: F.ln(F.col(w).cast("double")) for w in weights.values()})
+    parts = logs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(samples // TOGETHER - 1))))
+    low = [
+        F.min(sample(F.col("term"), F.col(w), F.col("part"), k)).alias(f"{out}_{k}") for out, w in weights.items() for k in range(TOGETHER)
+    ]
+    parts = parts.groupBy(*keys, "part").agg(*low)
+    own = F.struct("part", *(F.array(*(F.col(f"{out}_{k}") for k in range(TOGETHER))).alias(out) for out in weights))
+    found = parts.groupBy(*keys).agg(F.sort_array(F.collect_list(own)).alias("parts"))
+    return found.select(*keys, *(F.flatten(F.col("parts")[out]).alias(out) for out in weights))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
@@ -82,11 +96,14 @@ def compare_with_edits(docs: DataFrame, samples: int = SAMPLES, id_col: str = "d
     blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     steps = F.array(*(F.lit(i / blocks) for i in range(1, blocks)))
     bounds = sorted(set(d.agg(F.percentile_approx("doc_id", steps, 100 * blocks)).first()[0] or []))
-    limits = F.lit(bounds).cast("array<long>") if bounds else F.array().cast("array<long>")
+    limits = F.lit(bounds).cast("array<long>")
     d = d.withColumn("block", F.size(F.filter(limits, lambda x: x < F.col("doc_id"))))
     tops = sorted(map(tuple, d.groupBy("block").agg(F.max("doc_id").alias("top")).where("top is not null").collect()))
-    guests = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
-    guests = F.broadcast(spark.createDataFrame(guests, "doc_id long, block int"))  # one row a block
+    shown_to = [tops[(i + 1) % len(tops)][0] for i in range(len(tops))]
+    guests = F.arrays_zip(
+        F.lit([top for _, top in tops]).cast("array<long>").alias("doc_id"), F.lit(shown_to).cast("array<int>").alias("block")
+    )
+    guests = F.broadcast(spark.range(1).select(F.inline(guests)))  # one row a block
     d = d.withColumn("guest", F.lit(False)).unionByName(
         d.drop("block").join(guests, "doc_id").select("doc_id", "text", "block", F.lit(True).alias("guest"))
     )
