@@ -163,4 +163,8 @@ def measure(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_i
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The documents that pass the base rule and every rule of the table, with their columns as they were."""
     out = scratch_name(docs)
-    return with_measures(docs, text, out, rules).where(F.col(out)["kept"]).drop(out)
+    kept = f"{out}_kept"
+    # Spark would move a plain filter below the measures and then compute them anew for every word.
+    # It doesn't move one past a column that depends on the row's number.
+    verdict = F.when(F.monotonically_increasing_id() >= 0, F.col(out)["kept"])
+    return with_measures(docs, text, out, rules).withColumn(kept, verdict).where(kept).drop(out, kept)
