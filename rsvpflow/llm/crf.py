@@ -82,7 +82,7 @@ class Model:
             ids[i, : len(f)] = [[self.names.get(x, 0) for x in row] for row in f]
         return ids
 
-    def fit(self, seqs: list[list[str]], tags: list[list[str]], steps: int = 400, rate: float = 0.3, decay: float = 0.01) -> Model:
+    def fit(self, seqs: list[list[str]], tags: list[list[str]], steps: int = 150, rate: float = 0.1, decay: float = 0.1) -> Model:
         """Maximise the likelihood of ``tags`` by AdaGrad from forward-backward sums."""
         self.names = {x: i + 1 for i, x in enumerate(dict.fromkeys(x for s in seqs for f in features(s) for x in f))}
         k = len(self.labels)
