@@ -38,9 +38,64 @@ OBJECT = "object"
 VALUE = "value"  # valid JSON that is not an object (json_kind only)
 
 
+def decode_nested(text: str):
+    """Parse one JSON text of any depth, or raise ValueError; integers stay text."""
+    scalar = json.JSONDecoder(parse_int=str).raw_decode
+
+    def ink(i: int) -> int:
+        while text[i : i + 1] and text[i] in _WS:
+            i += 1
+        return i
+
+    def key(i: int) -> tuple[str, int]:
+        if text[i : i + 1] != '"':
+            raise ValueError("a field name is missing")
+        name, i = scalar(text, i)
+        i = ink(i)
+        if text[i : i + 1] != ":":
+            raise ValueError("a colon is missing")
+        return name, ink(i + 1)
+
+    # Containers still open, each with the field name its next value goes to.
+    root: list = []
+    within: list[list] = [[root, None]]
+    i = ink(0)
+    while True:
+        start = text[i : i + 1]
+        opened = start in ("{", "[")
+        value, i = ({} if start == "{" else [], ink(i + 1)) if opened else scalar(text, i)
+        holder, name = within[-1]
+        if isinstance(holder, dict):
+            holder[name] = value
+        else:
+            holder.append(value)
+        if opened:
+            within.append([value, None])
+            if text[i : i + 1] != ("}" if start == "{" else "]"):
+                if start == "{":
+                    within[-1][1], i = key(i)
+                continue
+        i = ink(i)
+        while len(within) > 1 and text[i : i + 1] == ("}" if isinstance(within[-1][0], dict) else "]"):
+            within.pop()
+            i = ink(i + 1)
+        if len(within) == 1:
+            if i < len(text):
+                raise ValueError("text follows the value")
+            return root[0]
+        if text[i : i + 1] != ",":
+            raise ValueError("a comma is missing")
+        i = ink(i + 1)
+        if isinstance(within[-1][0], dict):
+            within[-1][1], i = key(i)
+
+
 def _decode(text: str):
-    """Parse one JSON text, or raise ValueError."""
-    return json.loads(text)
+    """Parse one JSON text, or raise ValueError; integers stay text, so they may have any length."""
+    try:
+        return json.JSONDecoder(parse_int=str).decode(text)
+    except RecursionError:
+        return decode_nested(text)
 
 
 def classify_json(text: str | None) -> str | None:
@@ -51,7 +106,7 @@ def classify_json(text: str | None) -> str | None:
         return BLANK
     try:
         parsed = _decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return INVALID
     return OBJECT if isinstance(parsed, dict) else VALUE
 
@@ -86,7 +141,7 @@ def classify_payload(text: str | None) -> str | None:
         return BLANK
     try:
         parsed = _decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return INVALID
     if not isinstance(parsed, dict):
         return NOT_OBJECT
@@ -160,7 +215,7 @@ def undeclared_paths(text: str | None) -> list[str] | None:
         return None
     try:
         parsed = _decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
     if not isinstance(parsed, dict):
         return None

@@ -25,11 +25,11 @@ def integer_text(col: Column | str) -> Column:
     """The value of an integer written as plain digits (optional minus), else null.
 
     ``"1772323205749"`` gives that number; ``"1.7E12"``, ``"12.0"``, ``" 5"``
-    and null give null.  The result is a decimal(38,0) so long values never
-    overflow.
+    and null give null.  The result is a decimal(38,0); a number with more
+    digits than that, leading zeros aside, gives null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^-?[0-9]{1,38}$"), c.try_cast("decimal(38,0)"))
+    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("decimal(38,0)"))
 
 
 def decimal_text(col: Column | str) -> Column:
@@ -41,7 +41,7 @@ def decimal_text(col: Column | str) -> Column:
 
 
 def guests_count(col: Column | str) -> Column:
-    """Guests as a whole number: ``"2"`` and ``"2.0"`` give 2; null or other text gives 0."""
+    """Guests as a whole number: ``"2"`` and ``"2.0"`` give 2; null, other text or a number beyond 64 bits gives 0."""
     c = F.col(col) if isinstance(col, str) else col
-    whole = F.regexp_extract(c, r"^(-?[0-9]{1,18})(\.0+)?$", 1)
+    whole = F.regexp_extract(c, r"^(-?[0-9]+)(\.0+)?$", 1)
     return F.coalesce(F.when(whole != "", whole.try_cast("bigint")), F.lit(0).cast("bigint"))

@@ -50,7 +50,7 @@ def batch_deltas(changelog: DataFrame, keys: list[str] = RSVP_KEYS) -> DataFrame
     """New messages each micro-batch added per key: the count minus the key's previous count.
 
     A key's first batch adds its whole count; a fall (a new run) adds the
-    count itself.  The window runs over a key's batches, which grow with the
+    count itself; a key with a null response counts nothing.  The window runs over a key's batches, which grow with the
     number of micro-batches, not with the data.
     """
     per = _per_batch(changelog, keys)
@@ -60,6 +60,8 @@ def batch_deltas(changelog: DataFrame, keys: list[str] = RSVP_KEYS) -> DataFrame
         .when(F.col("response_count") < prev, F.col("response_count"))
         .otherwise(F.col("response_count") - prev)
     )
+    if "response" in keys:
+        added = F.when(F.col("response").isNull(), F.lit(0).cast("long")).otherwise(added)
     return per.select(*keys, "batch_id", added.alias("added"))
 
 
@@ -139,7 +141,7 @@ WITH per AS (
 prev AS (
   SELECT *, lag(c) OVER (PARTITION BY {_K} ORDER BY batch_id) AS p FROM per)
 SELECT {_K}, batch_id,
-       CASE WHEN p IS NULL THEN c WHEN c < p THEN c ELSE c - p END AS added
+       CASE WHEN response IS NULL THEN 0 WHEN p IS NULL THEN c WHEN c < p THEN c ELSE c - p END AS added
 FROM prev
 """
 

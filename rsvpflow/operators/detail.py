@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.operators.changelog import current_totals
@@ -31,24 +31,29 @@ def detail_rows_per_batch(detail: DataFrame) -> DataFrame:
     )
 
 
+def _common_divisor(a: Column, b: Column) -> Column:
+    """Greatest common divisor of two counts; Euclid's method needs at most 92 steps for 64 bits."""
+    pair = F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"))
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(92)),
+        pair,
+        lambda s, _: F.when(s["b"] == 0, s).otherwise(F.struct(s["b"].alias("a"), F.try_mod(s["a"], s["b"]).alias("b"))),
+        lambda s: s["a"],
+    )
+
+
 def detail_replay_dedup(detail: DataFrame) -> DataFrame:
     """Undo batches written more than once: each document keeps its count divided by the batch's repeat factor.
 
     A batch written k times holds every distinct document a multiple of k
-    times.  The factor of a batch is the least multiplicity among its
-    distinct documents when every multiplicity is divisible by it, else 1, so
-    redeliveries inside a batch written once stay.
+    times, so the factor is the greatest common divisor of how often its
+    documents occur.  Redeliveries inside a batch written once stay.
     """
     cols = DETAIL_COLUMNS + ["batch_id"]
     counted = detail.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    factor = counted.groupBy("batch_id").agg(F.min("__n").alias("__k"))
-    divisible = (
-        counted.join(factor, "batch_id")
-        .groupBy("batch_id")
-        .agg(F.min("__k").alias("__k"), F.max(F.pmod(F.col("__n"), F.col("__k"))).alias("__rest"))
-        .select("batch_id", F.when(F.col("__rest") == 0, F.col("__k")).otherwise(F.lit(1)).alias("__k"))
-    )
-    keep = counted.join(divisible, "batch_id").select(*cols, (F.col("__n") / F.col("__k")).cast("int").alias("__m"))
+    factor = counted.groupBy("batch_id").agg(F.collect_set("__n").alias("__all"))
+    factor = factor.select("batch_id", F.aggregate("__all", F.lit(0).cast("long"), _common_divisor).alias("__k"))
+    keep = counted.join(factor, "batch_id").select(*cols, (F.col("__n") / F.col("__k")).cast("int").alias("__m"))
     return keep.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("__m"))).alias("__x")).drop("__x")
 
 

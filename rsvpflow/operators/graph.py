@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import answer
+from rsvpflow.operators.components import connected_components
 from rsvpflow.operators.envelope import message_fields
 from rsvpflow.session import checkpoint_root
 
@@ -88,28 +89,17 @@ def _reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def overlap_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def overlap_components(edges: DataFrame) -> DataFrame:
     """Connected components of groups linked by a shared member, labelled by their least group_id.
 
-    Label propagation over the bipartite graph: each round a member takes
-    the least label of its groups and each group the least label of its
-    members.  Stops when no label changes.
+    Each group is linked with the first group of each of its members, which
+    joins the same groups as linking all pairs would.
     """
     e = _reliable_checkpoint(edges.select("group_id", "member_id"))
-    labels = _reliable_checkpoint(e.select("group_id").distinct().withColumn("label", F.col("group_id")))
-    for _ in range(max_iterations):
-        member_label = e.join(labels, "group_id").groupBy("member_id").agg(F.min("label").alias("ml"))
-        group_min = e.join(member_label, "member_id").groupBy("group_id").agg(F.min("ml").alias("gl"))
-        new = labels.join(group_min, "group_id", "left").select(
-            "group_id", F.least("label", F.coalesce("gl", "label")).alias("label"), F.col("label").alias("old")
-        )
-        new = _reliable_checkpoint(new)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.drop("old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("group_id", F.col("label").alias("component"), "size")
+    first = e.groupBy("member_id").agg(F.min("group_id").alias("b"))
+    labels = connected_components(e.join(first, "member_id").select(F.col("group_id").alias("a"), "b"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("group_id"), "component", "size")
 
 
 # ------------------------------------------------------------ PageRank
@@ -124,7 +114,8 @@ def shared_member_pagerank(
     into group a is sum over its members of S(m), minus its own share once
     per member, so each round is two aggregations over group-member edges.
     Groups with W = 0 spread their rank evenly.  Stops when the L1 change
-    falls below ``tolerance``.
+    falls below ``tolerance``, and raises if ``max_iterations`` rounds don't
+    get there.
     """
     e = edges.select("group_id", "member_id")
     deg = e.groupBy("member_id").agg(F.count(F.lit(1)).alias("d"))
@@ -166,5 +157,5 @@ def shared_member_pagerank(
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("group_id", "rank")
+            return ranks.select("group_id", "rank")
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")

@@ -147,18 +147,18 @@ def venue_grid_counts(records: DataFrame, cell: str = "0.1") -> DataFrame:
     lands in that cell.
     """
     m = message_fields(records, ["venue.lat", "venue.lon", "venue.venue_id", "response"], keep=())
-    dec = "decimal(38,12)"
+    dec = "decimal(26,23)"
     lat = F.when(decimal_text("lat").isNotNull(), F.col("lat").try_cast(dec))
     lon = F.when(decimal_text("lon").isNotNull(), F.col("lon").try_cast(dec))
-    step = F.lit(cell).cast(dec)
+    per_degree = F.lit(1 / float(cell)).cast("decimal(10,6)")
     g = m.select(
         lat.alias("__lat"), lon.alias("__lon"), "venue_id", "response"
     ).where(
         F.col("__lat").between(-90, 90) & F.col("__lon").between(-180, 180)
     )
     cells = g.select(
-        (F.floor(F.col("__lat") / step) * step).cast("double").alias("lat_cell"),
-        (F.floor(F.col("__lon") / step) * step).cast("double").alias("lon_cell"),
+        (F.floor(F.col("__lat") * per_degree).cast("double") / F.lit(1 / float(cell))).alias("lat_cell"),
+        (F.floor(F.col("__lon") * per_degree).cast("double") / F.lit(1 / float(cell))).alias("lon_cell"),
         "venue_id",
         "response",
     )

@@ -208,7 +208,8 @@ def group_topic_clusters(records: DataFrame, k: int = 8, seed: int = 7) -> DataF
         .agg(F.sort_array(F.collect_set("urlkey")).alias("topics"))
     )
     topics = materialize(topics)
-    vec = CountVectorizer(inputCol="topics", outputCol="features", binary=True).fit(topics)
+    known = topics.select(F.explode("topics")).distinct().count()
+    vec = CountVectorizer(inputCol="topics", outputCol="features", binary=True, vocabSize=max(1, known)).fit(topics)
     data = vec.transform(topics)
     n = data.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(data)

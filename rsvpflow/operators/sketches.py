@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import answer, integer_text
 from rsvpflow.operators.envelope import message_fields
 
-# Ship this module's code with the tasks, so Python workers need not have
-# the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct_members_per_group(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per group: estimated distinct members from a HyperLogLog sketch (2^lg_config_k registers).
@@ -32,57 +23,23 @@ def approx_distinct_members_per_group(records: DataFrame, lg_config_k: int = 14)
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over (item, weight) batches."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = batch["item"].value_counts()
-            total += int(counts.sum())
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest counter from all and drop
-                # those that reach zero: the summary's error grows by at most
-                # that amount, and the summary is back to `capacity` counters.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
-        out = pd.concat([out, pd.DataFrame({"item": [None], "count": [total]})], ignore_index=True)
-        yield out
-
-    return run
-
-
-def heavy_hitters(items: DataFrame, column: str, threshold: float, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(items: DataFrame, column: str, threshold: float, capacity: int = 8192) -> DataFrame:
     """Items whose share of all rows is about ``threshold`` or more, with estimated shares.
 
-    One pass: every task keeps a Misra-Gries summary of at most ``capacity``
-    counters (so memory is bounded whatever the number of distinct items),
-    the summaries are summed per item, and each count is corrected by half
-    the guaranteed error bound (total / (capacity + 1)).  Shares are off by
-    at most half that bound.
+    One pass: every task keeps a frequent-items sketch of at most
+    ``capacity`` counters, so memory is bounded whatever the number of
+    distinct items, and the sketches are merged.  Shares are off by at most
+    3.5 / ``capacity``.
     """
-    summaries = items.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull()).mapInPandas(
-        _misra_gries(capacity), "item string, count long"
-    )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    # The summaries carry each task's row count under a null item.
-    row = merged.where(F.col("item").isNull()).first()
-    total = float(row["count"]) if row is not None else 0.0
-    if total == 0:
-        return merged.where(F.lit(False)).select(F.col("item").alias(column), F.lit(0.0).alias("share_estimate"))
-    share = (F.col("count") + F.lit(total / (2 * (capacity + 1)))) / F.lit(total)
-    return merged.where(F.col("item").isNotNull()).select(
-        F.col("item").alias(column), share.alias("share_estimate")
-    ).where(F.col("share_estimate") >= F.lit(threshold))
+    most = min(capacity, int(2 / threshold))
+    item = items.select(F.col(column).cast("string").alias("item")).where("item is not null")
+    top = item.agg(F.expr(f"approx_top_k(item, {most}, {capacity})").alias("top"), F.count("item").alias("total"))
+    each = top.select(F.explode("top").alias("top"), "total")
+    share = F.col("top.count") / F.col("total")
+    return each.select(F.col("top.item").alias(column), share.alias("share_estimate")).where(F.col("share_estimate") >= threshold)
 
 
-def approx_top_topics(records: DataFrame, threshold: float = 0.01, capacity: int = 2000) -> DataFrame:
+def approx_top_topics(records: DataFrame, threshold: float = 0.01, capacity: int = 8192) -> DataFrame:
     """Topics whose share of topic mentions is about ``threshold`` or more (a urlkey counts once per message)."""
     m = message_fields(records, ["group.group_topics"], keep=())
     mentions = m.select(F.explode(F.array_distinct(F.col("group_topics.urlkey"))).alias("urlkey")).where(

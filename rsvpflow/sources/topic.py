@@ -19,18 +19,19 @@ def read_kafka(
     spark: SparkSession,
     servers: str,
     topic: str = DEFAULT_TOPIC,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     streaming: bool = True,
     **options: str,
 ) -> DataFrame:
     """Subscribe to one Kafka topic.
 
-    ``starting_offsets`` is ``latest`` by default, so a new query sees only
-    records that arrive after it starts; pass ``earliest`` to read the
-    backlog.  Other options (``maxOffsetsPerTrigger``, ``minPartitions``,
+    ``starting_offsets`` is ``latest`` by default for a stream, so a new query
+    sees only records that arrive after it starts; pass ``earliest`` to read
+    the backlog.  A batch read starts at ``earliest``.  Other options (``maxOffsetsPerTrigger``, ``minPartitions``,
     ``kafka.security.protocol``...) pass straight to the source.  Needs the
     spark-sql-kafka package on the classpath.
     """
+    starting_offsets = starting_offsets or ("latest" if streaming else "earliest")
     reader = spark.readStream if streaming else spark.read
     reader = (
         reader.format("kafka")

@@ -118,10 +118,12 @@ def await_pipeline(spark: SparkSession, pipeline: Pipeline, poll_seconds: float
     queries = [pipeline.detail, pipeline.count]
     try:
         while True:
+            # Looked up first, so that a failure after it is seen in the next turn.
+            active = any(q.isActive for q in queries)
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
-            if not any(q.isActive for q in queries):
+            if not active:
                 break
             for q in queries:
                 if q.isActive:

@@ -84,15 +84,20 @@ def kafka_options(servers: str, topic: str, **options: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "topic": topic, **options}
 
 
+def _published(df: DataFrame) -> DataFrame:
+    """The columns that go to the topic: ``value``, and ``key`` where there is one."""
+    return df.select(*(c for c in ("key", "value") if c in df.columns))
+
+
 def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None, **options: str):
-    """Publish the ``key``/``value`` columns of a batch or streaming DataFrame to one topic.
+    """Publish the ``value`` column, and ``key`` if there is one, of a batch or streaming DataFrame to one topic.
 
     A batch DataFrame is written at once; a streaming one starts a query
     (``checkpoint`` required) and the query is returned.  No headers are
     sent.
     """
     opts = kafka_options(servers, topic, **options)
-    data = df.select("key", "value")
+    data = _published(df)
     if df.isStreaming:
         if not checkpoint:
             raise ValueError("a streaming publish needs a checkpoint directory")
@@ -102,11 +107,11 @@ def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str | None
 
 
 def kafka_sink(servers: str, topic: str, **options: str) -> BatchWriter:
-    """Publish each batch's ``key``/``value`` columns to a Kafka topic (no headers)."""
+    """Publish each batch's ``value`` column, and ``key`` if there is one, to a Kafka topic (no headers)."""
     opts = kafka_options(servers, topic, **options)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.select("key", "value").write.format("kafka").options(**opts).save()
+        _published(df).write.format("kafka").options(**opts).save()
 
     return write
 

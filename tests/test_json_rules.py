@@ -1,8 +1,10 @@
 """The JSON validity rule and the payload shape check, decided per text."""
 
+import json
+
 import pytest
 
-from rsvpflow.functions.jsoncheck import classify_json, classify_payload, undeclared_paths
+from rsvpflow.functions.jsoncheck import classify_json, classify_payload, decode_nested, undeclared_paths
 
 
 @pytest.mark.parametrize(
@@ -82,3 +84,24 @@ def test_keep_valid_json_in_spark(spark):
     assert enc == {1: '{"a":1}', 3: "42"}
     rej = {r.line_no: r.reason for r in feed_line_rejects(lines).collect()}
     assert rej == {2: "blank", 4: "invalid_json", 5: "blank"}
+
+
+@pytest.mark.parametrize("text", ["[" * 100_000 + "]" * 100_000, '{"a":' * 30_000 + "1" + "}" * 30_000, "7" * 5_000])
+def test_no_limit_of_depth_or_digits(text):
+    assert classify_json(text) == ("object" if text[0] == "{" else "value")
+    assert classify_json(text + "]") == "invalid_json"
+
+
+def test_nested_parser_agrees_with_the_standard_one():
+    whole = ' {"a" : [1, -2.5e3, {}, [], {"b":null,"a":"x\\n"}], "c":true, "a":[[NaN]] , "":{"d":[ ]}} '
+    pieces = [whole[:i] + c + whole[j:] for i in range(len(whole)) for j in (i, i + 1) for c in ("", ",", "]", "}", "{", '"', "1", ":")]
+    for text in [whole, "", "1", "1 2", "[1,]", '{"a":1,}', "[", *pieces]:
+        try:
+            expected = repr(json.loads(text, parse_int=str))
+        except ValueError:
+            expected = None
+        try:
+            got = repr(decode_nested(text))
+        except ValueError:
+            got = None
+        assert got == expected, text
