@@ -65,4 +65,57 @@ lat 40.7128 lon -74.0060
 in 2001, 2002, 2003 and 2004
 size 1024x768 at 60Hz
 the 1st, 2nd and 3rd
+ask {email:robin@example.org} or {email:sam.lee@example.net}
+her address is {email:lee_99@mail.example.com}
+<{email:news@lists.example.org}> wrote
+e-mail: {email:o.neil+list@example.com}, reply soon
+{email:desk3@example.net} {phone:+1 (646) 555-0188} and {email:desk4@example.net}
+call {phone:(646) 555-0120} or {phone:646-555-0121}
+call {phone:646.555.0122} after noon
+office {phone:+1 (646) 555-0123}, home {phone:+1 (718) 555-0124}
+tel. {phone:+44 20 7946 0321} or {phone:(020) 7946 0322}
+tel. {phone:+49 30 23125 067}, Herr Braun
+tel. {phone:+33 1 99 00 56 78} le soir
+tel. {phone:+34 600 000 456}, gracias
+text {phone:+15550100456} tonight
+order at {phone:1-800-555-0145} today
+reach {phone:+1-555-010-0178}.
+hosts {ip:192.0.2.33} and {ip:198.51.100.44}
+ping {ip:203.0.113.120} failed
+open {ip:10.1.2.3}:443 in the browser
+blocked {ip:172.16.0.9}, twice
+visa {card:4000056655665556} expires soon
+visa {card:4000 0566 5566 5556} expires soon
+pay with {card:5200-8282-8282-8210} here
+amex {card:371449635398431} or {card:3714 496353 98431}
+number {card:6011000990139424}, thanks
+charge {card:3566002020360505} {email:buyer@example.com} once
+released under version 3.0 or later.
+Python 3.12.1 and Java 17.0.2
+build 4.5.6.7890 was pulled
+between 2023-11-30 and 2024-02-29
+due 12/31/2023 by 17:30
+born in 1975, moved in 1999, back in 2010
+3,500 of 12,000,000 people
+it cost $5.00, then $1,250.75
+grew 12% in 2019 and 7.5% in 2020
+see pages 33-48
+section 2.4.1 and figure 7
+flat 12, floor 3, house 221b
+ticket 90417735 is closed
+ticket #9876543210 is closed
+invoice 2023-00456 was paid
+isbn 978-1-11-111111-1 is out of print
+won 4:1 after 120 minutes
+roughly 1.41421 or 1.73205
+thanks @friend1 and @friend2
+lunch @ 12 or @ 1
+7 8 9 10 11 12 13
+100 200 300 400 500 600
+the mp4 and the b2b and the r2d2
+a total of 7500000 or 125000
+54321 and 98765 are postcodes
+at 51.5074 and -0.1278
+screens of 1920x1080 and 2560x1440 at 144Hz
+the 4th, 5th and 21st
 """.splitlines()
