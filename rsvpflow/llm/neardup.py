@@ -1,14 +1,15 @@
-"""Near-duplicate texts by order-preserving MinHash, verified by banded alignment.
-
-A sketch holds the few word five-grams of a text with the least hash values,
-in the order of the text; repeated five-grams count as different ones.  Two
-texts that agree in a sketch are candidates: the chance falls with edits and
-with changes of order.  Equal texts count once throughout.
-
-Texts that share a sketch aren't compared pair by pair.  The one that meets
-most others leads, and each of the others is aligned with it.  Similar texts
-that this leaves apart share many sketches, so they meet again where two
-sketches agree, in each of these many smaller circles under two other leaders.
+"""Near-duplicate texts by prefix filtering, verified by banded alignment.
+
+A text is its word five-grams in order; repeated five-grams count as different
+ones.  All texts sort their shingles in one common order, rare ones first.  Two
+similar texts have so many shingles in common that some are among the first few
+of both, so texts that don't meet there can't be similar: no pair is lost.
+What many texts share, such as a template, comes last and brings few together.
+Equal texts count once throughout.
+
+Texts that meet in a shingle are first aligned with one leader only, the one
+that meets most others.  What this leaves in different components is then
+compared pair by pair.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import scratch_name, small
@@ -35,11 +36,12 @@ WORDS = re.compile("[^\x20\x09-\x0d]+")
 
 #: Words in a shingle.
 SHINGLE = 5
-#: Sketches of a text, and shingles in a sketch.  Texts of similarity 0.8 miss each other in all with a chance of 0.0002.
-SKETCHES, LEAST = 16, 4
+#: Shingles in which similar texts meet at least; one that meets by chance is not enough then.
+MEETINGS = 3
+#: One text in so many is read to learn which shingles are common, and the most common ones kept.
+SAMPLED, COMMON = 32, 1 << 20
 
 _M = np.uint64(0x9E3779B97F4A7C15)
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, SKETCHES), dtype=np.uint64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -76,20 +78,21 @@ def shingles(text: str, known: dict[str, int]) -> np.ndarray:
     return s
 
 
-def sketch(s: np.ndarray) -> list[int]:
-    """The order-preserving sketches of a text with shingles ``s``; none if it has no words."""
+def head(s: np.ndarray, common: np.ndarray, rank: np.ndarray, threshold: float) -> np.ndarray:
+    """The shingles, rare ones first, of which a text with ``threshold`` similarity to ``s`` has at least ``MEETINGS``.
+
+    ``common`` are the common shingles in ascending order, ``rank`` tells how common each is.
+    """
     if not len(s):
-        return []
-    out = []
-    for mask, factor in zip(*_SEEDS):
-        h = (s ^ mask) * (factor | np.uint64(1))
-        at = np.sort(np.argpartition(h, LEAST - 1)[:LEAST]) if len(h) > LEAST else np.arange(len(h))
-        value = factor
-        for x in s[at]:
-            value = (value ^ x) * _M
-            value ^= value >> np.uint64(32)
-        out.append(int(value.astype(np.int64)))
-    return out
+        return s
+    place = s >> np.uint64(1)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, s), len(common) - 1)
+        known = common[at] == s
+        place[known] = rank[at[known]] | np.uint64(1 << 63)
+    n = min(len(s), int(len(s) - threshold * len(s) + 1e-6) + MEETINGS)
+    first = np.argpartition(place, n - 1)[:n]
+    return s[first[np.argsort(place[first])]]
 
 
 def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
@@ -116,45 +119,113 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return matched / (total - matched) if matched >= least - 1e-9 else 0.0
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
+def _shingled(texts: Iterator[pd.Series]) -> Iterator[list[np.ndarray]]:
+    known: dict[str, int] = {}
+    with np.errstate(over="ignore"):
+        for batch in texts:
+            found = []
+            for t in batch:
+                found.append(shingles(t, known))
+                if len(known) > 500_000:
+                    known.clear()
+            yield found
+
+
+def _common(keyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several texts of a sample share, ascending, and their ranks from the least common on."""
+
+    @F.pandas_udf("array<long>")
+    def every(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for found in _shingled(texts):
+            yield pd.Series([s.view(np.int64) for s in found], dtype=object)
+
+    some = keyed.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).select("key", "text").dropDuplicates(["key"])
+    counts = some.select(F.explode(every("text")).alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
+    common = found["shingle"].to_numpy().view(np.uint64)[::-1]
+    order = np.argsort(common)
+    return common[order], order.astype(np.uint64)
+
+
+def _headed(keyed: DataFrame, threshold: float) -> DataFrame:
+    """One row for each different text with words: node, key, its number of shingles and its head."""
+    common, rank = _common(keyed)
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, int] = {}
-        with np.errstate(over="ignore"):
-            for b in batches:
-                found = []
-                for t in b["text"]:
-                    found.append(sketch(shingles(t, known)))
-                    if len(known) > 500_000:
-                        known.clear()
-                yield b[["doc_id", "key"]].assign(sketches=found)
+        for b in batches:
+            (found,) = _shingled([b["text"]])
+            heads = [head(s, common, rank, threshold).view(np.int64) for s in found]
+            yield b[["key"]].assign(size=[len(s) for s in found], head=heads)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return materialize(docs.mapInPandas(rows, f"doc_id {kind}, key string, sketches array<long>"))
+    each = keyed.select("key", "text").mapInPandas(rows, "key string, size long, head array<long>").where("size > 0")
+    one = each.groupBy("key").agg(F.first("size").alias("size"), F.first("head").alias("head"))
+    return materialize(one.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _aligned(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _aligned(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough."""
 
+    @F.pandas_udf("binary")
+    def packed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for found in _shingled(texts):
+            yield pd.Series([s.tobytes() for s in found], dtype=object)
+
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        known: dict[str, int] = {}
-        with np.errstate(over="ignore"):
-            return pd.Series([similarity(shingles(x, known), shingles(y, known), threshold) > 0 for x, y in zip(a, b)], dtype=bool)
-
-    left = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
+        both = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b))
+        return pd.Series([similarity(x, y, threshold) > 0 for x, y in both], dtype=bool)
+
+    pairs = materialize(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = small(materialize(nodes.select("node", "key").join(wanted, "node")))
+    texts = keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
+    texts = materialize(texts.select("node", packed("text").alias("shingles")))
+    left = texts.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b")
-    return materialize(both.where(similar("text_a", "text_b")).select("a", "b"))
+    return materialize(both.where(similar("of_a", "of_b")).select("a", "b"))
+
 
+def _pairs(members: DataFrame, others: DataFrame, threshold: float, once: Column | None = None) -> DataFrame:
+    """Pairs (a, b) of ``members`` (x) and ``others`` (y) that meet as often as similar texts do.
 
-def _twice(met: DataFrame) -> DataFrame:
-    """One hash for every two sketches of a text that others share: (key, sketch), where texts still meet."""
-    each = met.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "sketch"))).alias("all"))
-    both = F.transform(
-        "all", lambda x, i: F.transform(F.slice("all", i + 2, SKETCHES), lambda y: F.xxhash64(x["n"], x["sketch"], y["n"], y["sketch"]))
-    )
-    each = materialize(each.select("key", F.explode(F.flatten(both)).alias("sketch")))
-    return each.join(each.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("sketch"), "sketch")
+    Both have the columns shingle, node, component, size and at, the
+    shingle's place.  Pairs within a component are left out.  ``once`` holds
+    for one order of a pair that comes in both.
+    """
+    x, y = members.alias("x"), others.alias("y")
+    # Similar texts share so many shingles; the first they share have almost as many after them.
+    least = (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-6
+    early = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) + (MEETINGS - 1) >= least
+    apart = F.col("x.component") != F.col("y.component")
+    both = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & early & (F.lit(True) if once is None else once))
+    both = both.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), least.alias("least"))
+    met = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first("least").alias("least"))
+    return met.where(F.col("n") >= F.least(F.lit(float(MEETINGS)), "least")).select("a", "b")
+
+
+def _components(keyed: DataFrame, threshold: float) -> DataFrame:
+    """The component of each text that is similar to another: (key, component)."""
+    one = _headed(keyed, threshold)
+    each = one.select("node", "size", F.posexplode("head").alias("at", "shingle"))
+    shared = materialize(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
+    met = materialize(each.join(small(shared, 1_000_000), "shingle").withColumn("component", F.col("node")))
+    # Who meets most others leads.
+    weight = met.groupBy("node").agg(F.sum("members").alias("weight"))
+    member = F.struct("node", "component", "size", "at")
+    leaders = met.join(weight, "node").groupBy("shingle").agg(F.max_by(member, F.struct("weight", "node")).alias("leader"))
+    links = _aligned(_pairs(met, leaders.select("shingle", "leader.*"), threshold), keyed, one, threshold)
+    labels = connected_components(links)
+    met = met.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    met = materialize(met)
+    # Where components meet, all texts outside the largest are compared with all of the others.
+    parts = met.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    parts = parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    open_ = materialize(met.join(parts.where("parts > 1").select("shingle", "largest"), "shingle"))
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
+    pairs = _pairs(open_.where("component != largest"), open_, threshold, once)
+    links = links.union(_aligned(pairs, keyed, one, threshold))
+    return connected_components(links).join(one.select("node", "key"), "node").select("key", "component")
 
 
 def _keyed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -170,35 +241,8 @@ def classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", tex
     classes with their equals only.
     """
     keyed = _keyed(docs, id_col, text)
-    found = _sketched(keyed)
-    one = found.groupBy("key").agg(F.min_by("sketches", "doc_id").alias("sketches"), F.min("doc_id").alias("doc_id"))
-    one = one.select("key", "doc_id", F.posexplode("sketches").alias("n", "sketch"))
-    sizes = one.groupBy("n", "sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = materialize(one.join(sizes, ["n", "sketch"]))
-    # Who meets most others in all sketches leads.
-    weight = met.groupBy("key").agg(F.sum("size").alias("weight"), F.first("doc_id").alias("doc_id"))
-    weight = materialize(weight)
-    wanted = small(weight.select("key", "doc_id"))
-    texts = materialize(keyed.join(wanted, ["key", "doc_id"]).dropDuplicates(["key"]))
-    ranked = met.join(weight.drop("doc_id"), "key")
-    leader = ranked.groupBy("n", "sketch").agg(F.max_by("key", F.struct("weight", "key")).alias("leader"))
-    pairs = met.join(leader, ["n", "sketch"]).where("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b"))
-    links = _aligned(pairs.distinct(), texts, threshold)
-    labels = materialize(connected_components(links))
-    again = _twice(met).join(labels.withColumnRenamed("node", "key"), "key", "left")
-    again = materialize(again.withColumn("component", F.coalesce("component", "key")))
-    member, lot = F.struct("key", "component"), F.xxhash64("key", "sketch")
-    apart = again.groupBy("sketch").agg(
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.array(F.max_by(member, lot), F.min_by(member, lot)).alias("leaders"),
-    )
-    open_ = again.join(apart.where("low != high").select("sketch", "leaders"), "sketch")
-    open_ = open_.select("key", "component", F.explode("leaders").alias("leader")).where("component != leader.component")
-    pairs = open_.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
-    labels = connected_components(links.union(_aligned(pairs, texts, threshold)))
-    each = found.select("doc_id", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
-    each = each.withColumn("component", F.coalesce("component", "key"))
+    each = materialize(keyed.select("doc_id", "key")).join(_components(keyed, threshold), "key", "left")
+    each = each.withColumn("component", F.coalesce(F.col("component").cast("string"), "key"))
     least = each.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return each.join(least, "component").select("doc_id", "key", "class_id")
 
