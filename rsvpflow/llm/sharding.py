@@ -1,16 +1,20 @@
 """Sharding by balanced label propagation: linked documents meet in one shard, shards stay even.
 
 Documents are linked through groups (a document may be in several), so a
-group of n documents costs n rows, not n^2 links.  Each round a group votes
-for the shard that holds most of it, and its other documents ask to move
-there; a shard admits no more than it has room for.  At the end every shard
+group of n documents costs n rows, not n^2 links.  At first the groups are laid
+end to end, large ones first, and cut where a shard is full, so that few are
+split.  Each round a group votes for the shard that holds most of it, and its
+other documents ask to move there; a shard admits as many as it has room for
+and as leave it in the same round.  At the end every shard
 holds the same number of documents, give or take one: what a shard has over
 its quota moves on, with the unlinked documents, to where room is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import numbered
@@ -26,6 +30,44 @@ def _pick(values: list, at: Column, kind: str) -> Column:
     return F.get(F.array(*(F.lit(v).cast(kind) for v in values)), at)
 
 
+def _laid_out(members: DataFrame, quota: list[int]) -> DataFrame:
+    """Each document's groups and first shard: (doc_id, groups, shard)."""
+    state = members.groupBy("doc_id").agg(F.collect_set("group").alias("groups"))
+    state = materialize(state.withColumn("group", F.array_min("groups")))
+    sizes = state.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    lot = [(-F.floor(F.log2("n"))).alias("class"), F.pmod(F.xxhash64("group"), F.lit(256)).alias("bucket")]
+    sizes = materialize(sizes.select("group", "n", *lot))
+    upto = Window.orderBy("class", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = sizes.groupBy("class", "bucket").agg(F.sum("n").alias("all"))
+    buckets = buckets.select("class", "bucket", F.coalesce(F.sum("all").over(upto), F.lit(0)).alias("start"))
+    inner = Window.partitionBy("class", "bucket").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("before", F.coalesce(F.sum("n").over(inner), F.lit(0))).join(buckets, ["class", "bucket"])
+    starts = starts.select("group", (F.col("start") + F.col("before")).alias("start"))
+    at = numbered(state, ["group"], ["doc_id"], "n").join(starts, "group").withColumn("n", F.col("n") + F.col("start"))
+    ends = accumulate(quota[:-1])
+    shard = sum((F.when(F.col("n") >= e, 1).otherwise(0) for e in ends), F.lit(0)).cast("int")
+    return materialize(at.select("doc_id", "groups", shard.alias("shard")))
+
+
+def admissions(asked: list[list[int]], room: list[int]) -> list[float]:
+    """The share of those who ask for each shard that it can admit; ``asked[a][b]`` documents ask to move from a to b.
+
+    Who leaves a shard makes room there.  Starts with everybody moving and
+    lowers the shares until no shard takes in more than it has room for.
+    """
+    shards = range(len(room))
+    share = [1.0] * len(room)
+    while True:
+        new = []
+        for b in shards:
+            entering = sum(asked[a][b] for a in shards if a != b)
+            leaving = sum(asked[b][c] * share[c] for c in shards if c != b)
+            new.append(max(0.0, min(share[b], (room[b] + leaving) / entering)) if entering else 0.0)
+        if max(x - y for x, y in zip(share, new)) < 1e-6:
+            return new
+        share = new
+
+
 def propagate(members: DataFrame, quota: list[int], rounds: int = 12, seed: int = 7) -> DataFrame:
     """Give each linked document a shard near its neighbours: (doc_id, shard).
 
@@ -34,8 +76,7 @@ def propagate(members: DataFrame, quota: list[int], rounds: int = 12, seed: int
     later rounds only cut fewer links.
     """
     shards = len(quota)
-    state = members.groupBy("doc_id").agg(F.collect_set("group").alias("groups"))
-    state = materialize(state.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)).cast("int")))
+    state = _laid_out(members, quota)
     for turn in range(rounds):
         each = state.select("doc_id", "shard", F.explode("groups").alias("group"))
         votes = each.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("votes"))
@@ -52,12 +93,12 @@ def propagate(members: DataFrame, quota: list[int], rounds: int = 12, seed: int
             )
         )
         wishes = materialize(wishes)
-        load, asked = [0] * shards, [0] * shards
+        room, asked = list(quota), [[0] * shards for _ in quota]
         for r in wishes.groupBy("shard", "wish").count().collect():  # at most shards^2 rows
-            load[r["shard"]] += r["count"]
-            asked[r["wish"]] += r["count"] * (r["shard"] != r["wish"])
-        admitted = [max(0.0, min(1.0, (q - x) / a)) if a else 0.0 for q, x, a in zip(quota, load, asked)]
-        if not any(admitted):
+            room[r["shard"]] -= r["count"]
+            asked[r["shard"]][r["wish"]] = r["count"]
+        admitted = admissions(asked, room)
+        if max(admitted) * sum(n for a, row in enumerate(asked) for b, n in enumerate(row) if a != b) < 1:
             break
         lot = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1 + turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
         moves = (F.col("shard") != F.col("wish")) & (lot < _pick(admitted, F.col("wish"), "double"))
