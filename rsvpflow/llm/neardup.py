@@ -233,6 +233,13 @@ def _keyed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.md5(t.cast("binary")).alias("key"), t.alias("text"))
 
 
+def _members(docs: DataFrame, threshold: float, id_col: str, text: str) -> DataFrame:
+    """One row per document: doc_id, key and the component that its near-duplicates share."""
+    keyed = _keyed(docs, id_col, text)
+    each = materialize(keyed.select("doc_id", "key")).join(_components(keyed, threshold), "key", "left")
+    return materialize(each.withColumn("component", F.coalesce(F.col("component").cast("string"), "key")))
+
+
 def classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, ``key`` (equal for equal texts) and ``class_id``, the least id of its near-duplicates.
 
@@ -240,19 +247,20 @@ def classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", tex
     hold together.  A null text counts as empty; texts without words form
     classes with their equals only.
     """
-    keyed = _keyed(docs, id_col, text)
-    each = materialize(keyed.select("doc_id", "key")).join(_components(keyed, threshold), "key", "left")
-    each = each.withColumn("component", F.coalesce(F.col("component").cast("string"), "key"))
+    each = _members(docs, threshold, id_col, text)
     least = each.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return each.join(least, "component").select("doc_id", "key", "class_id")
 
 
 def keep_one(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each class of near-duplicates, the one with the least id, its columns as they were."""
-    kept = classes(docs, threshold, id_col, text).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    kept = materialize(kept.groupBy("class_id").agg(F.min("key").alias("key")))
+    """One document of each class of near-duplicates, the one with the least id, its columns as they were.
+
+    Ids may be null or recur: texts that aren't similar are all kept.
+    """
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    kept = _members(docs, threshold, id_col, text).groupBy("component").agg(F.min(first).alias("first"))
     p = scratch_name(docs)
-    kept = kept.select(F.col("class_id").alias(f"{p}_id"), F.col("key").alias(f"{p}_kept"))
+    kept = materialize(kept.select(F.col("first.doc_id").alias(f"{p}_id"), F.col("first.key").alias(f"{p}_kept")))
     keyed = docs.withColumn(p, F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
     same = F.col(id_col).eqNullSafe(F.col(f"{p}_id")) & (F.col(p) == F.col(f"{p}_kept"))
-    return keyed.join(kept, same).dropDuplicates([f"{p}_id", p]).select(*(keyed[c] for c in docs.columns))
+    return keyed.join(kept, same).dropDuplicates([p]).select(*(keyed[c] for c in docs.columns))
