@@ -37,7 +37,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         size = max(vocabulary.values()) + 1
         self.dtype, self.remember = np.dtype("<u4" if size > 1 << 16 else "<u2"), remember
@@ -62,7 +61,7 @@ class Encoder:
                 start = end
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, in ``dtype``, without special tokens."""
+        """The ids of each text, in ``dtype``; none are added, and a special token spelled out in a text is one id."""
         units = [UNITS.findall(t) for t in texts]
         if len(self.known) > self.remember:
             self.known = dict(islice(self.known.items(), self.remember // 2))
