@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.llm import credentials, fingerprints, mixing, neardup, packing, pii, quality, records, sharding, warc
+from rsvpflow.llm import credentials, fingerprints, mixing, neardup, packing, pii, quality, records, sharding, subwords, warc
 from rsvpflow.llm.tokens import default_tokenizer
 from rsvpflow.session import new_run_folder
 from rsvpflow.sources.tables import read_table
@@ -71,3 +71,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labelled documents."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = subwords.train(docs, labels.where(~held_out), "quality")
+    found = subwords.score(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
