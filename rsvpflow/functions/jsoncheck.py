@@ -1,19 +1,20 @@
-"""JSON validity and message shape, decided per record in Arrow batches.
-
-Spark's own JSON readers are lenient in ways that matter for a validation
-gate: ``from_json`` and ``get_json_object`` ignore text after the value,
-and ``try_parse_json`` rejects ``NaN`` and repeated keys.  The rule the feed
-applies is RFC 8259 plus two extensions (the bare words NaN, Infinity and
--Infinity count as numbers, and an object may repeat a key), which is
-exactly what Python's standard ``json`` parser accepts.  The check is a
-vectorised pandas UDF, so rows travel to Python in Arrow batches and only a
-short kind label comes back; all other work stays in the JVM.
+"""JSON validity and message shape, decided per record inside Spark wherever its parser can settle it.
+
+The rule the feed applies is RFC 8259 plus two extensions (the bare words NaN,
+Infinity and -Infinity count as numbers, and an object may repeat a key).
+Spark's ``try_parse_json`` ignores text after the value and rejects both
+extensions.  A text is therefore parsed as the first of two items in a list,
+``[text,"mark"]``: if the mark comes back as the second item, the text is one
+valid value and nothing follows it.  Only the few texts that don't pass, junk
+and the two extensions, are sent to Python in Arrow batches, where the
+standard ``json`` parser, which has exactly this rule, decides.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -158,14 +159,53 @@ def classify_payload(text: str | None) -> str | None:
     return OBJECT
 
 
+#: Stands after a text to show where it ends; texts that hold it go to Python.
+_MARK = "end of the text that was checked"
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` looks at it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _settled(text: Column, label: Callable[[Column], Column]) -> Column:
+    """The ``kind`` of a text where Spark's parser settles it, or else the text itself as ``open``.
+
+    ``label`` names the kind from the parsed list ``[text, mark]``.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    marked = _once(parsed, lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _MARK, label(v)))
+    known = F.when(F.btrim(text, F.lit(_WS)) == "", BLANK).when(~F.contains(text, F.lit(_MARK)), marked)
+    return _once(known, lambda k: F.struct(k.alias("kind"), F.when(k.isNull(), text).alias("open")))
+
+
+def _starts_object(v: Column) -> Column:
+    return F.try_variant_get(v, "$[0]", "map<string,variant>").isNotNull()
+
+
+def _shaped(v: Column) -> Column:
+    """Whether the declared structs and lists of a parsed message are such, null or absent."""
+    fits = F.lit(True)
+    paths = [(f"$[0].{f}", "map<string,variant>") for f in _OBJECT_FIELDS] + [(f"$[0].{f}.{g}", "array<variant>") for f, g in _LIST_FIELDS]
+    for path, kind in paths:
+        value = F.try_variant_get(v, path, "variant")
+        fits = fits & (value.isNull() | F.is_variant_null(value) | F.try_variant_get(v, path, kind).isNotNull())
+    return fits
+
+
+def _decided(settled: pd.DataFrame, classify: Callable[[str], str]) -> pd.Series:
+    left = settled["open"].notna()
+    return settled["kind"].where(~left, settled["open"][left].map(classify)) if left.any() else settled["kind"]
+
+
 @F.pandas_udf(T.StringType())
-def _json_kind_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(classify_json, na_action="ignore")
+def _json_kind_udf(settled: pd.DataFrame) -> pd.Series:
+    return _decided(settled, classify_json)
 
 
 @F.pandas_udf(T.StringType())
-def _payload_kind_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(classify_payload, na_action="ignore")
+def _payload_kind_udf(settled: pd.DataFrame) -> pd.Series:
+    return _decided(settled, classify_payload)
 
 
 # The checks are deterministic, but marking them otherwise keeps the
@@ -178,13 +218,15 @@ _payload_kind_udf = _payload_kind_udf.asNondeterministic()
 def json_kind(text: Column | str) -> Column:
     """Column of ``classify_json`` labels for a string column (null stays null)."""
     c = F.col(text) if isinstance(text, str) else text
-    return _json_kind_udf(c)
+    return _json_kind_udf(_settled(c, lambda v: F.when(_starts_object(v), OBJECT).otherwise(VALUE)))
 
 
 def payload_kind(text: Column | str) -> Column:
     """Column of ``classify_payload`` labels for a string column (null stays null)."""
     c = F.col(text) if isinstance(text, str) else text
-    return _payload_kind_udf(c)
+    return _payload_kind_udf(
+        _settled(c, lambda v: F.when(~_starts_object(v), NOT_OBJECT).when(_shaped(v), OBJECT).otherwise(WRONG_SHAPE))
+    )
 
 
 def _undeclared_rules(schema: T.StructType):

@@ -6,7 +6,7 @@ per line.  Lines are numbered from 1 within their file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -22,33 +22,44 @@ def read_feed(
     max_files_per_trigger: int | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read feed files as (path, line_no, value), as a stream or a backfill batch.
-
-    Each file is read whole and split on ``\\n`` so that lines keep their
-    position; a line is never trimmed or validated, and a trailing ``\\r`` is
-    dropped.  As a stream, files are taken oldest first and
-    ``max_files_per_trigger`` sets how many go into one micro-batch.  Feed
-    files are written in bounded stretches (hours of the feed), so reading
-    one whole file per row is bounded too.
+    """Read feed files line by line, as a stream or a backfill batch.
+
+    Lines are split on ``\n``, never trimmed or validated, and a trailing
+    ``\r`` is dropped.  Large files are read by several tasks.  A batch has the
+    columns (path, line_no, value).  A stream has (path, block, value), as a
+    line's number depends on other tasks' lines: number each micro-batch with
+    ``number_lines``, as ``feed_publisher`` does.  ``max_files_per_trigger``
+    sets how many files, oldest first, go into one micro-batch.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("text").option("wholetext", "true")
+    reader = reader.format("text").option("lineSep", "\n")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in options.items():
         reader = reader.option(k, v)
-    files = reader.load(path).select(F.col("_metadata.file_path").alias("path"), "value")
-    # A final line break does not open another line.
-    body = F.regexp_replace("value", "\n\\z", "")
-    lines = files.select(
-        "path",
-        F.posexplode(F.when(F.col("value") != "", F.split(body, "\n", -1))).alias("pos", "value"),
-    )
-    return lines.select(
-        "path",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+    lines = reader.load(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
         _strip_cr(F.col("value")).alias("value"),
     )
+    return lines if streaming else number_lines(lines)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``block`` by ``line_no``, counted from 1 within each file.
+
+    A block of a file is read by one task, in order, so a line's place in its
+    block is known there.  Only the number of lines of each block is shuffled.
+    """
+    placed = lines.withColumn("__id", F.monotonically_increasing_id())
+    blocks = placed.groupBy("path", "block").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "path", "block", (F.coalesce(F.sum("__lines").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__shift")
+    )
+    return placed.join(blocks, ["path", "block"]).select(
+        "path", (F.col("__id") + F.col("__shift")).cast("bigint").alias("line_no"), "value"
+    )
 
 
 def feed_table_lines(feed_lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions.jsoncheck import BLANK, INVALID, OBJECT, VALUE
 from rsvpflow.operators.validation import classify_lines
 from rsvpflow.schemas import DETAIL_COLUMNS, RSVP_KEYS
+from rsvpflow.sources.feed import number_lines
 from rsvpflow.streaming import stateful
 from rsvpflow.streaming.queries import await_pipeline, detail_stream, start_pipeline, start_query
 from rsvpflow.streaming.sinks import batch_partition_sink, parquet_append_sink, parquet_topic_sink
@@ -72,7 +73,7 @@ def feed_publisher(topic_sink, quarantine_path: str | None = None, metrics_path:
     ``batch_id``, replaced on replay); per-batch counts to ``metrics_path``.
     """
     def write(lines: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(lines).persist()
+        classified = classify_lines(number_lines(lines) if "block" in lines.columns else lines).persist()
         try:
             valid = classified.where(F.col("kind").isin(OBJECT, VALUE))
             topic_sink(
@@ -109,7 +110,7 @@ def run_feed_to_topic(
 ) -> None:
     """Publish valid feed lines unchanged as keyless records; quarantine and count the others.
 
-    ``lines`` is a stream of (path, line_no, value); ``topic_sink`` is a
+    ``lines`` is a stream from ``read_feed``, or one of (path, line_no, value); ``topic_sink`` is a
     batch writer such as ``kafka_sink`` (or ``parquet_topic_sink`` for runs
     without a broker).
     """

@@ -20,6 +20,24 @@ def test_read_feed_files(spark, scratch):
     assert kept == [1, 3, 5]  # a leftover CR is JSON white space
 
 
+def test_large_files_are_read_in_parts(spark, scratch):
+    # Made-up feed text with blank lines, long lines and a file without a last line break.
+    os.makedirs(f"{scratch}/feed")
+    texts = {"a": [f"{i}" * (i % 40) for i in range(3000)], "b": ["x"], "c": [], "d": ["", "", "y" * 5000, ""] * 9}
+    for name, lines in texts.items():
+        with open(f"{scratch}/feed/{name}", "w") as fh:
+            fh.write("\n".join(lines) + ("\n" if name == "d" else ""))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_feed(spark, f"{scratch}/feed", streaming=False)
+        got = sorted((os.path.basename(r.path), r.line_no, r.value) for r in read.collect())
+        assert spark.read.text(f"{scratch}/feed").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(n, i, x) for n, lines in texts.items() for i, x in enumerate(lines, 1)]
+
+
 def test_feed_table_lines_and_report(spark):
     rows = [
         ("p1", 1, '{"a":1}\r', "2026-03-01 00:00:00"),

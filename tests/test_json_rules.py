@@ -105,3 +105,15 @@ def test_nested_parser_agrees_with_the_standard_one():
         except ValueError:
             got = None
         assert got == expected, text
+
+
+def test_columns_follow_the_rules_text_by_text(spark):
+    from rsvpflow.functions.jsoncheck import _MARK, json_kind, payload_kind
+
+    texts = [None, "", " \n", "1", "01", "1,2", "1] x", "]", "[", "[]", "{}", "null", "nul", "NaN", '{"a":NaN}', '{"a":1,"a":2}', '{"a":1}}', "{'a':1}"]
+    texts += [f'1,"{_MARK}"] x', f'"{_MARK}"', "\ufeff1", '"\t"', '"\\ud800"', "1e999", "9" * 400, "-0", "1.", "[" * 3000 + "]" * 3000, '"a" "b"', "/**/1"]
+    texts += [f'{{"{f}":{v}}}' for f in ("venue", "member", "group", "x") for v in ("null", "1", "[]", "{}", '"t"')]
+    texts += [f'{{"group":{{"group_topics":{v}}}}}' for v in ("null", "1", "[]", "{}", "[1]")]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").repartition(1)
+    for r in df.select("t", json_kind("t").alias("j"), payload_kind("t").alias("p")).collect():
+        assert (r.j, r.p) == (classify_json(r.t), classify_payload(r.t)), r.t
