@@ -7,6 +7,8 @@ read the sinks with the matching ``read_*`` helpers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,17 @@ from rsvpflow.operators.validation import classify_lines
 from rsvpflow.schemas import DETAIL_COLUMNS, RSVP_KEYS
 from rsvpflow.sources.feed import number_lines
 from rsvpflow.streaming import stateful
-from rsvpflow.streaming.queries import await_pipeline, detail_stream, start_pipeline, start_query
-from rsvpflow.streaming.sinks import batch_partition_sink, parquet_append_sink, parquet_topic_sink
+from rsvpflow.streaming.queries import (
+    DEFAULT_TRIGGER,
+    await_pipeline,
+    count_stream,
+    detail_stream,
+    start_pipeline,
+    start_query,
+    stop_all,
+    supervise,
+)
+from rsvpflow.streaming.sinks import BatchWriter, batch_partition_sink, parquet_append_sink, parquet_topic_sink
 
 
 def run_detail_and_counts(
@@ -38,6 +49,52 @@ def run_detail_and_counts(
     await_pipeline(spark, pipeline)
 
 
+def run_detail(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+    """Only the detail documents of ``run_detail_and_counts``."""
+    _run(detail_stream(records), parquet_append_sink(f"{folder}/detail"), f"{folder}/checkpoints/detail", "update", trigger)
+
+
+def run_counts(
+    spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now", state_partitions: int | None = None
+) -> None:
+    """Only the count changelog of ``run_detail_and_counts``."""
+    _run(count_stream(records), parquet_append_sink(f"{folder}/changelog"), f"{folder}/checkpoints/count", "update", trigger, state_partitions)
+
+
+def run_feed_to_stores(
+    spark: SparkSession,
+    lines: DataFrame,
+    topic_sink: BatchWriter,
+    read_topic: Callable[[], DataFrame],
+    detail_sink: BatchWriter,
+    count_sink: BatchWriter,
+    checkpoint_root: str,
+    trigger: str = DEFAULT_TRIGGER,
+    quarantine_path: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Publish feed lines to the topic and fill both stores from it: three queries, each with its own checkpoint.
+
+    ``lines`` is a stream from ``read_feed`` and ``read_topic`` gives the
+    topic's stream from its first record.  If a query fails, the others are
+    stopped and its error is raised.  With ``available_now`` the feed that is
+    there is published first, then the stores take what the topic holds, and
+    all end; a later run goes on where this one stopped.
+    """
+    root = checkpoint_root.rstrip("/")
+    publisher = feed_publisher(topic_sink, quarantine_path)
+    publish = start_query(lines, publisher, f"{root}/publish", "append", trigger)
+    try:
+        if trigger == "available_now":
+            supervise([publish])
+        pipeline = start_pipeline(read_topic(), detail_sink, count_sink, root, trigger, state_partitions)
+        pipeline.publish = publish
+    except BaseException:
+        stop_all([publish])
+        raise
+    await_pipeline(spark, pipeline)
+
+
 def read_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The detail documents a run appended, with their batch_id."""
     return spark.read.parquet(f"{folder}/detail").select(*DETAIL_COLUMNS, "batch_id")
@@ -162,8 +219,11 @@ __all__ = [
     "read_changelog",
     "read_detail",
     "read_detail_folder",
+    "run_counts",
+    "run_detail",
     "run_detail_and_counts",
     "run_detail_to_folder",
+    "run_feed_to_stores",
     "run_feed_to_topic",
     "run_redelivery_dedup",
     "run_rsvp_state",

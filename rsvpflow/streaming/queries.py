@@ -8,6 +8,7 @@ the checkpoint at the first start; set it for the target scale before then.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,13 +80,25 @@ def count_stream(records: DataFrame) -> DataFrame:
 
 @dataclass
 class Pipeline:
+    """Queries that run and end together: the detail and the count query, and what feeds their topic, if that runs here."""
+
     detail: StreamingQuery
     count: StreamingQuery
+    publish: StreamingQuery | None = None
+
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        return [q for q in (self.publish, self.detail, self.count) if q is not None]
 
     def stop(self) -> None:
-        for q in (self.detail, self.count):
-            if q.isActive:
-                q.stop()
+        stop_all(self.queries)
+
+
+def stop_all(queries: Sequence[StreamingQuery]) -> None:
+    """Stop those of ``queries`` that still run."""
+    for q in queries:
+        if q.isActive:
+            q.stop()
 
 
 def start_pipeline(
@@ -109,13 +122,12 @@ def start_pipeline(
     return Pipeline(detail, count)
 
 
-def await_pipeline(spark: SparkSession, pipeline: Pipeline, poll_seconds: float = 0.5) -> None:
-    """Wait until both queries end; if either fails, stop the other and raise its error.
+def supervise(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until all ``queries`` end; if one fails, stop the others and raise its error.
 
-    Only these two queries are watched (not the session-wide query manager,
+    Only these queries are watched (not the session-wide query manager,
     which also remembers other queries' past failures).
     """
-    queries = [pipeline.detail, pipeline.count]
     try:
         while True:
             # Looked up first, so that a failure after it is seen in the next turn.
@@ -129,10 +141,15 @@ def await_pipeline(spark: SparkSession, pipeline: Pipeline, poll_seconds: float
                 if q.isActive:
                     q.awaitTermination(poll_seconds)
     except BaseException:
-        pipeline.stop()
+        stop_all(queries)
         raise
 
 
+def await_pipeline(spark: SparkSession, pipeline: Pipeline, poll_seconds: float = 0.5) -> None:
+    """Wait until all queries of ``pipeline`` end; if one fails, stop the others and raise its error."""
+    supervise(pipeline.queries, poll_seconds)
+
+
 def run_pipeline(
     spark: SparkSession,
     records: DataFrame,
@@ -140,6 +157,7 @@ def run_pipeline(
     count_sink: BatchWriter,
     checkpoint_root: str,
     trigger: str | None = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> None:
     """Run both queries until they end (or run forever with a processing-time trigger)."""
-    await_pipeline(spark, start_pipeline(records, detail_sink, count_sink, checkpoint_root, trigger))
+    await_pipeline(spark, start_pipeline(records, detail_sink, count_sink, checkpoint_root, trigger, state_partitions))

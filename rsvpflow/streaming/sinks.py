@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rsvpflow.operators.envelope import with_batch_id
 
@@ -123,3 +124,25 @@ def parquet_topic_sink(path: str) -> BatchWriter:
         df.write.mode("append").parquet(path)
 
     return write
+
+
+def topic_folder_sink(path: str, topic: str) -> BatchWriter:
+    """Append published records to a folder of exported records, for runs without a broker.
+
+    Records get the columns that a broker would add.  Offsets rise with every
+    batch in each partition, with gaps; like a broker, the folder keeps what a
+    replayed batch sends again.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        place = F.monotonically_increasing_id()
+        _published(df).select(
+            *(F.col("key") if "key" in df.columns else F.lit(None).cast("binary").alias("key"), "value"),
+            F.lit(topic).alias("topic"),
+            F.spark_partition_id().alias("partition"),
+            (place.bitwiseAND((1 << 33) - 1) + F.lit(batch_id << 33)).alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        ).write.mode("append").parquet(path)
+
+    return write
