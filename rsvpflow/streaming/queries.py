@@ -8,6 +8,7 @@ the checkpoint at the first start; set it for the target scale before then.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -90,13 +91,19 @@ class Pipeline:
     def queries(self) -> list[StreamingQuery]:
         return [q for q in (self.publish, self.detail, self.count) if q is not None]
 
-    def stop(self) -> None:
-        stop_all(self.queries)
+    def stop(self, grace_seconds: float = 0) -> None:
+        stop_all(self.queries, grace_seconds)
 
 
-def stop_all(queries: Sequence[StreamingQuery]) -> None:
-    """Stop those of ``queries`` that still run."""
+def stop_all(queries: Sequence[StreamingQuery], grace_seconds: float = 0) -> None:
+    """Stop those of ``queries`` that still run, each between two micro-batches if one ends within the grace time.
+
+    A query stopped inside a micro-batch writes that batch again after a restart.
+    """
+    end = time.monotonic() + grace_seconds
     for q in queries:
+        while q.isActive and q.status["isTriggerActive"] and time.monotonic() < end:
+            time.sleep(0.02)
         if q.isActive:
             q.stop()
 
