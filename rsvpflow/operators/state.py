@@ -74,11 +74,16 @@ def merge_rsvp_state(current: DataFrame | None, batch_messages: DataFrame) -> Da
 
     The newer message wins whatever order batches come in, so an older mtime
     never overwrites a newer one; message counts add, so each batch is merged
-    once (the streaming job gets replay safety from its state store).
+    once, which ``streaming.merged.MergedTable`` sees to.
     """
     rows = rsvp_state_partial(batch_messages)
     if current is not None:
         rows = current.select("rsvp_id", "__w", "__ord", "messages").unionByName(rows)
+    return combine_rsvp_state(rows)
+
+
+def combine_rsvp_state(rows: DataFrame) -> DataFrame:
+    """One row per rsvp_id from rows of ``rsvp_state_partial``, in any order and grouping."""
     return rows.groupBy("rsvp_id").agg(
         F.max_by("__w", "__ord").alias("__w"),
         F.max("__ord").alias("__ord"),
@@ -187,10 +192,15 @@ def event_state(records: DataFrame) -> DataFrame:
 def merge_event_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert per-event state: the newer message wins, spans widen, counts add.
 
-    Counts add, so a batch must be merged once; the winner and the span do
-    not depend on merge order.
+    Counts add, so a batch must be merged once, which
+    ``streaming.merged.MergedTable`` sees to; the winner and the span do not
+    depend on merge order.
     """
-    rows = batch if current is None else current.unionByName(batch)
+    return combine_event_state(batch if current is None else current.unionByName(batch))
+
+
+def combine_event_state(rows: DataFrame) -> DataFrame:
+    """One row per event from rows of ``event_state``, in any order and grouping."""
     return rows.groupBy("event_id").agg(
         F.max_by("__w", "__ord").alias("__w"),
         F.max("__ord").alias("__ord"),

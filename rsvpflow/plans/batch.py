@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.operators import changelog as cl
-from rsvpflow.operators import counts, detail, groups, sketches, state, topic_reports, topics, validation
+from rsvpflow.operators import clashes, counts, detail, facts, groups, sketches, state, topic_reports, topics, validation
 from rsvpflow.operators.envelope import (
     decode_envelope as _decode,
     expand_struct as _expand,
@@ -15,9 +17,11 @@ from rsvpflow.operators.envelope import (
     parse_messages as _parse,
 )
 from rsvpflow.schemas import GROUP_KEY
+from rsvpflow.session import new_run_folder
 from rsvpflow.sources.feed import feed_table_lines
 from rsvpflow.sources.tables import read_table
 from rsvpflow.sources.topic import DEFAULT_TOPIC, distinct_records
+from rsvpflow.streaming.merged import MergedTable
 
 
 def topic_records(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -210,9 +214,18 @@ def changelog_from_detail_batches(spark: SparkSession, data_dir: str) -> DataFra
 
 # ------------------------------------------------------------ state
 
-def rsvp_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rsvp_id: the latest version's fields and the number of messages."""
-    return state.rsvp_state(state.rsvp_messages(topic_records(spark, data_dir)))
+def _upserted(records: DataFrame, job: str, partial: Callable, combine: Callable, merges: int) -> DataFrame:
+    """Merge the records into a new table in ``merges`` batches, and read it."""
+    table = MergedTable(records.sparkSession, new_run_folder(records.sparkSession, job), combine)
+    for i in range(merges):
+        table.merge(partial(records.where(F.pmod("offset", F.lit(merges)) == i)), i)
+    return table.read()
+
+
+def rsvp_state_upsert(spark: SparkSession, data_dir: str, merges: int = 2) -> DataFrame:
+    """Upsert the topic into a table of current RSVPs: per rsvp_id the latest version's fields and the number of messages."""
+    messages = state.rsvp_messages(topic_records(spark, data_dir))
+    return state.rsvp_state_view(_upserted(messages, "rsvp-state", state.rsvp_state_partial, state.combine_rsvp_state, merges))
 
 
 def answer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,9 +238,10 @@ def event_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.event_headcount(topic_records(spark, data_dir))
 
 
-def event_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event: the latest message's details and its time span."""
-    return state.event_dimension(topic_records(spark, data_dir))
+def event_dimension_upsert(spark: SparkSession, data_dir: str, merges: int = 2) -> DataFrame:
+    """Upsert the topic into a table of events: the latest message's details and its time span."""
+    table = _upserted(topic_records(spark, data_dir), "events", state.event_state, state.combine_event_state, merges)
+    return state.event_dimension_view(table)
 
 
 def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +254,18 @@ def group_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.group_history(topic_records(spark, data_dir))
 
 
+def event_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of events less than three hours apart that share coming members."""
+    return clashes.event_clashes(topic_records(spark, data_dir))
+
+
+def answer_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed fact table of answers and its quarantine, and read the table."""
+    folder = new_run_folder(spark, "answer-facts")
+    facts.write_answer_facts(topic_records(spark, data_dir), folder)
+    return facts.read_answer_facts(spark, folder)
+
+
 # ------------------------------------------------------------ analytics
 
 def response_counts_per_group_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,8 +414,6 @@ def changelog_upsert_current_totals(spark: SparkSession, data_dir: str, merges:
     and writes the next version under a fresh run folder, so a reader never
     sees a half-written table.
     """
-    from rsvpflow.session import new_run_folder
-
     log = _changelog(spark, data_dir)
     bounds = log.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
     folder = new_run_folder(spark, "totals")

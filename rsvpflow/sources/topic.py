@@ -82,3 +82,18 @@ def read_topic_files(
     if distinct and not streaming:
         df = distinct_records(df)
     return df
+
+
+def read_topic_archive(spark: SparkSession, path: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Read a day-partitioned archive of the topic in place of the topic: Kafka's columns and ``day``.
+
+    Each record comes once, also if an export held it twice.  ``first_day``
+    and ``last_day`` (``2026-03-01``) limit what is read to those days.
+    """
+    schema = f"day date, batch_id bigint, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in TOPIC_RECORD_SCHEMA)}"
+    records = spark.read.schema(schema).parquet(path).drop("batch_id")
+    for bound, after in ((first_day, True), (last_day, False)):
+        if bound:
+            day = F.lit(bound).cast("date")
+            records = records.where(F.col("day") >= day if after else F.col("day") <= day)
+    return distinct_records(records)

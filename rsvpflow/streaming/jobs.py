@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.jsoncheck import BLANK, INVALID, OBJECT, VALUE
+from rsvpflow.functions.timecols import utc_day
+from rsvpflow.operators.state import combine_rsvp_state, rsvp_messages, rsvp_state_partial
 from rsvpflow.operators.validation import classify_lines
 from rsvpflow.schemas import DETAIL_COLUMNS, RSVP_KEYS
 from rsvpflow.sources.feed import number_lines
 from rsvpflow.streaming import stateful
+from rsvpflow.streaming.merged import MergedTable
 from rsvpflow.streaming.queries import (
     DEFAULT_TRIGGER,
     await_pipeline,
@@ -200,18 +203,45 @@ def run_redelivery_dedup(
     _run(stateful.first_copies(records), write, f"{folder}/checkpoints/dedup", "update", trigger, state_partitions)
 
 
-def run_rsvp_state(
-    spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now", state_partitions: int | None = None
-) -> None:
-    """Per-batch RSVP state updates into ``folder/rsvp_updates`` (read with ``current_rsvp_state``)."""
-    _run(stateful.rsvp_state_updates(records), batch_partition_sink(f"{folder}/rsvp_updates"), f"{folder}/checkpoints/rsvp_state", "update", trigger, state_partitions)
+def rsvp_state_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The table of ``run_rsvp_state``, keyed by rsvp_id; show it with ``rsvp_state_view``."""
+    return MergedTable(spark, f"{folder}/rsvp_state", combine_rsvp_state)
 
 
-def run_trending(
-    spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now", state_partitions: int | None = None
-) -> None:
-    """Per-batch sliding-window yes counts into ``folder/window_counts`` (read with ``trending_table``)."""
-    _run(stateful.sliding_yes_counts(records), batch_partition_sink(f"{folder}/window_counts"), f"{folder}/checkpoints/trending", "update", trigger, state_partitions)
+def run_rsvp_state(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+    """Merge every micro-batch into the table of current RSVPs."""
+    table = rsvp_state_table(spark, folder)
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        table.merge(rsvp_state_partial(messages), batch_id)
+
+    _run(rsvp_messages(records), write, f"{folder}/checkpoints/rsvp_state", "append", trigger)
+
+
+def window_counts_table(spark: SparkSession, folder: str) -> MergedTable:
+    """The table of ``run_trending``: yes answers per window and group; show it with ``trending_table``."""
+    return MergedTable(spark, f"{folder}/window_counts", stateful.combine_window_counts)
+
+
+def run_trending(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+    """Merge every micro-batch into the table of yes answers per sliding window and group."""
+    table = window_counts_table(spark, folder)
+
+    def write(answers: DataFrame, batch_id: int) -> None:
+        table.merge(stateful.combine_window_counts(answers), batch_id)
+
+    _run(stateful.sliding_yes_counts(records), write, f"{folder}/checkpoints/trending", "append", trigger)
+
+
+def run_topic_archive(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+    """Archive raw records, bytes untouched, in ``folder/archive`` by the UTC day of their record time.
+
+    A micro-batch has a partition of its own in every day that it touches, so
+    writing it again replaces what it wrote.  Read with ``read_topic_archive``.
+    """
+    days = records.withColumn("day", utc_day("timestamp"))
+    sink = batch_partition_sink(f"{folder}/archive", "day")
+    _run(days, sink, f"{folder}/checkpoints/archive", "append", trigger)
 
 
 __all__ = [
@@ -228,5 +258,6 @@ __all__ = [
     "run_redelivery_dedup",
     "run_rsvp_state",
     "run_trending",
+    "run_topic_archive",
     "run_windowed_counts",
 ]

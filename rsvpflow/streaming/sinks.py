@@ -26,15 +26,18 @@ def parquet_append_sink(path: str) -> BatchWriter:
     return write
 
 
-def batch_partition_sink(path: str) -> BatchWriter:
-    """Write each batch into the ``batch_id=N`` partition of a Parquet folder, replacing that partition."""
+def batch_partition_sink(path: str, *within: str) -> BatchWriter:
+    """Write each batch into the ``batch_id=N`` partition of a Parquet folder, replacing that partition.
+
+    With columns ``within``, the folder is partitioned by these first.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
         (
             with_batch_id(df, batch_id)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*within, "batch_id")
             .parquet(path)
         )
 

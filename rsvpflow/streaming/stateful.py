@@ -1,10 +1,9 @@
-"""Stateful stream jobs: windowed counts, redelivery de-duplication, RSVP state, trending groups.
+"""Stream jobs that look beyond a micro-batch: windowed counts, redelivery de-duplication, trending groups.
 
-All are built-in streaming aggregates: their state lives in Spark's state
-store in the JVM (checkpointed with every micro-batch), so a restarted query
-resumes from its last committed batch and a replayed batch produces the same
-output again.  Sinks write each batch into its own ``batch_id`` partition, so
-a replay replaces rather than adds.
+The first two are built-in streaming aggregates: their state lives in Spark's
+state store in the JVM (checkpointed with every micro-batch), so a restarted
+query resumes from its last committed batch and a replayed batch produces the
+same output again.  Trending groups are merged into a stored table.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import types as T
 
 from rsvpflow.functions.text import answer
 from rsvpflow.operators.envelope import message_fields
-from rsvpflow.operators.state import RSVP_STATE_FIELDS, change_order, rsvp_messages
 from rsvpflow.operators.validation import OK, with_payload_outcome
 
 # ------------------------------------------------------------ windowed counts
@@ -100,62 +98,27 @@ def new_first_copies(updates: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ RSVP state
-
-RSVP_OUT_SCHEMA = T.StructType(
-    [T.StructField("rsvp_id", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in RSVP_STATE_FIELDS]
-    + [T.StructField("messages", T.LongType())]
-)
-
-
-def rsvp_state_updates(records: DataFrame) -> DataFrame:
-    """Per micro-batch, the new state of every rsvp_id the batch touched (run in update mode).
-
-    A streaming aggregate keeps, per rsvp_id, the winning message by
-    ``change_order`` (``max_by``) and the message count in Spark's state
-    store, so an older mtime never overwrites a newer one and the work stays
-    in the JVM.  A batch replayed after a failure starts from the state of
-    the last committed batch, so its records are not counted twice.
-    """
-    m = rsvp_messages(records).where(F.col("rsvp_id").isNotNull())
-    winner = F.struct(*[F.col(c) for c in RSVP_STATE_FIELDS])
-    return (
-        m.groupBy("rsvp_id")
-        .agg(F.max_by(winner, change_order()).alias("__w"), F.count(F.lit(1)).alias("messages"))
-        .select("rsvp_id", *[F.col(f"__w.{c}").alias(c) for c in RSVP_STATE_FIELDS], "messages")
-    )
-
-
-def current_rsvp_state(updates: DataFrame) -> DataFrame:
-    """The state table from the stored updates: per rsvp_id the row of the greatest batch."""
-    cols = [f.name for f in RSVP_OUT_SCHEMA.fields if f.name != "rsvp_id"]
-    return updates.groupBy("rsvp_id").agg(F.max_by(F.struct(*cols), "batch_id").alias("__s")).select(
-        "rsvp_id", *[F.col(f"__s.{c}").alias(c) for c in cols]
-    )
-
-
 # ------------------------------------------------------------ trending groups
 
 
 def sliding_yes_counts(records: DataFrame, width: str = "6 hours", slide: str = "1 hour") -> DataFrame:
-    """Running yes answers per sliding window and group, emitted in update mode; nothing dropped for lateness."""
+    """One row per yes answer and sliding window that holds it; nothing is dropped for lateness."""
     m = message_fields(records, ["group.group_id", "response"], keep=("timestamp",)).where(
         F.col("group_id").isNotNull() & (answer("response") == "yes")
     )
-    return (
-        m.groupBy(F.window("timestamp", width, slide).alias("w"), "group_id")
-        .agg(F.count(F.lit(1)).alias("yes_answers"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "group_id", "yes_answers")
+    return m.select(F.window("timestamp", width, slide).alias("w"), "group_id").select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "group_id", F.lit(1).cast("long").alias("yes_answers")
     )
 
 
-def trending_table(updates: DataFrame, top: int = 5) -> DataFrame:
-    """Top groups per window from stored window-count updates (latest count per window and group)."""
-    latest = updates.groupBy("window_start", "window_end", "group_id").agg(
-        F.max_by("yes_answers", "batch_id").alias("yes_answers")
-    )
+def combine_window_counts(rows: DataFrame) -> DataFrame:
+    """Yes answers per window and group, from single answers or partial sums."""
+    return rows.groupBy("window_start", "window_end", "group_id").agg(F.sum("yes_answers").alias("yes_answers"))
+
+
+def trending_table(counts: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` groups of each window from counts per window and group."""
     rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("yes_answers"), "group_id"))
-    return latest.withColumn("rank", rank).where(F.col("rank") <= top).select(
+    return counts.withColumn("rank", rank).where(F.col("rank") <= top).select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "group_id", "yes_answers"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.operators import state
 from rsvpflow.plans import batch
+from rsvpflow.streaming.merged import MergedTable
 
 
 def _halves(spark, d):
@@ -41,3 +42,18 @@ def test_group_history_merge_in_time_order(spark, odd):
     late = recs.where(F.col("timestamp") >= F.lit(cut).cast("timestamp"))
     merged = state.merge_group_history(state.group_history_state(early), late)
     assert _same(state.group_history_view(merged), state.group_history(recs))
+
+
+def test_merged_table_takes_each_batch_once(spark, odd, scratch):
+    """Replays, late batches and folding leave the table as one batch with all messages does."""
+    messages = state.rsvp_messages(batch.topic_records(spark, odd)).cache()
+    parts = [state.rsvp_state_partial(messages.where(F.col("offset") % 5 == i)) for i in range(5)]
+    table = MergedTable(spark, f"{scratch}/t", state.combine_rsvp_state, fold_after=3)
+    for i in (0, 3, 2, 2, 0, 4, 1, 3, 1):
+        table.merge(parts[i], i)
+    assert _same(state.rsvp_state_view(table.read()), state.rsvp_state(messages))
+    table.fold()
+    table.merge(parts[4], 4)
+    # Another session of the same job finds what was merged.
+    later = MergedTable(spark, f"{scratch}/t", state.combine_rsvp_state)
+    assert _same(state.rsvp_state_view(later.read()), state.rsvp_state(messages))
