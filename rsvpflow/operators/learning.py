@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import answer, guests_count, integer_text
 from rsvpflow.operators.envelope import message_fields
+from rsvpflow.operators.sequences import earlier_sums
 from rsvpflow.operators.state import RECORD_COLS, change_order
 from rsvpflow.session import materialize
 
@@ -226,3 +227,37 @@ def group_topic_clusters(records: DataFrame, k: int = 8, seed: int = 7) -> DataF
         "cluster", F.col("t.urlkey").alias("theme")
     )
     return clustered.join(themes, "cluster").select("group_id", "cluster", "theme")
+
+
+def answer_training_table(records: DataFrame) -> DataFrame:
+    """Each yes or no with what was known just before it about its member, group and event.
+
+    An answer told again, with the same rsvp_id and change time, counts once,
+    as first recorded.  Past answers are those recorded strictly earlier, so
+    records that come later change no row.
+    """
+    fields = ["rsvp_id", "mtime", "response", "member.member_id", "group.group_id", "event.event_id", "event.time"]
+    m = message_fields(records, fields, keep=("partition", "offset", "timestamp"))
+    m = m.where(F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull())
+    first = F.min_by(
+        F.struct("timestamp", answer("response").alias("a"), "member_id", "group_id", "event_id", "time"),
+        F.struct("timestamp", "partition", "offset"),
+    )
+    answers = m.groupBy("rsvp_id", "mtime").agg(first.alias("x")).where(F.col("x.a").isin("yes", "no"))
+    start = integer_text("x.time").try_cast("bigint")
+    answers = materialize(
+        answers.select(
+            "rsvp_id",
+            "mtime",
+            F.col("x.timestamp").alias("known_at"),
+            (F.col("x.a") == "yes").alias("said_yes"),
+            *(F.col(f"x.{c}").alias(c) for c in ("member_id", "group_id", "event_id")),
+            ((start - F.unix_micros("x.timestamp") / 1000) / 3_600_000).alias("hours_ahead"),
+        )
+    )
+    out, counts = answers, []
+    for name in ("member", "group", "event"):
+        sums = {f"{name}_answers": F.lit(1), f"{name}_yes": F.col("said_yes").cast("int")}
+        out = out.join(earlier_sums(answers, f"{name}_id", "known_at", sums), [f"{name}_id", "known_at"], "left")
+        counts += [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in sums]
+    return out.select(*answers.columns, *counts)

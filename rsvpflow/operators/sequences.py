@@ -111,3 +111,23 @@ def running_aggregate(
     else:
         combined = F.greatest(F.col("__in"), F.col("__before"))
     return out.withColumn(name, combined).drop("__in", "__incl", "__before", "__last_in_block", _BLOCK)
+
+
+def earlier_sums(df: DataFrame, key: str, time: str, values: dict[str, Column], block_seconds: int = 3600) -> DataFrame:
+    """Per ``key`` and ``time``, sums over the key's rows with a strictly earlier time (0 where there are none).
+
+    ``values`` names the sums.  Rows of one time are added up before anything
+    is ordered, and each key's times are ordered in blocks, so a key with much
+    of the data is spread over many tasks.  Rows with a null key are left out.
+    """
+    rows = df.where(F.col(key).isNotNull()).withColumn(_BLOCK, F.floor(F.unix_seconds(time) / F.lit(block_seconds)))
+    moments = rows.groupBy(key, _BLOCK, time).agg(*(F.sum(v).alias(n) for n, v in values.items()))
+    blocks = moments.groupBy(key, _BLOCK).agg(*(F.sum(n).alias(f"__{n}") for n in values))
+
+    def before(n: str, *by: str, order: str) -> Column:
+        w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(n).over(w), F.lit(0))
+
+    blocks = blocks.select(key, _BLOCK, *(before(f"__{n}", key, order=_BLOCK).alias(f"__{n}") for n in values))
+    moments = moments.select(key, _BLOCK, time, *(before(n, key, _BLOCK, order=time).alias(n) for n in values))
+    return moments.join(blocks, [key, _BLOCK]).select(key, time, *((F.col(n) + F.col(f"__{n}")).cast("bigint").alias(n) for n in values))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rsvpflow.operators import changelog as cl
-from rsvpflow.operators import clashes, counts, detail, facts, groups, sketches, state, topic_reports, topics, validation
+from rsvpflow.operators import clashes, counts, detail, facts, forecast, groups, privacy, sketches, state, topic_reports, topics, validation
 from rsvpflow.operators.envelope import (
     decode_envelope as _decode,
     expand_struct as _expand,
@@ -266,6 +266,36 @@ def answer_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.read_answer_facts(spark, folder)
 
 
+def event_fill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected head counts of the events to come ten days before the topic's end."""
+    return forecast.event_fill_forecast(topic_records(spark, data_dir))
+
+
+def answer_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each yes or no with the earlier answers of its member, group and event."""
+    from rsvpflow.operators import learning
+
+    return learning.answer_training_table(topic_records(spark, data_dir))
+
+
+def pseudonymised_detail_export(spark: SparkSession, data_dir: str, key: bytes) -> DataFrame:
+    """Write the detail collection with tokens in place of members, and read the export."""
+    folder = new_run_folder(spark, "detail-export")
+    privacy.pseudonymised(_detail(spark, data_dir), key).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def silent_member_erasure(spark: SparkSession, data_dir: str, keep_days: float = 14) -> DataFrame:
+    """Write the detail collection anew without the members who have stopped answering, and read it.
+
+    The new collection is complete once its write is, so a stop midway leaves the old one in use.
+    """
+    folder = new_run_folder(spark, "detail-after-erasure")
+    documents = _detail(spark, data_dir)
+    privacy.erase_silent_members(documents, read_table(spark, data_dir, "rsvp_records"), keep_days).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ------------------------------------------------------------ analytics
 
 def response_counts_per_group_id(spark: SparkSession, data_dir: str) -> DataFrame:

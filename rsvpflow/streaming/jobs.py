@@ -19,6 +19,7 @@ from rsvpflow.operators.validation import classify_lines
 from rsvpflow.schemas import DETAIL_COLUMNS, RSVP_KEYS
 from rsvpflow.sources.feed import number_lines
 from rsvpflow.streaming import stateful
+from rsvpflow.streaming.current import CurrentCounts, answer_messages
 from rsvpflow.streaming.merged import MergedTable
 from rsvpflow.streaming.queries import (
     DEFAULT_TRIGGER,
@@ -233,6 +234,11 @@ def run_trending(spark: SparkSession, records: DataFrame, folder: str, trigger:
     _run(stateful.sliding_yes_counts(records), write, f"{folder}/checkpoints/trending", "append", trigger)
 
 
+def run_current_counts(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
+    """Keep ``CurrentCounts`` in ``folder`` up to date with every micro-batch."""
+    _run(answer_messages(records), CurrentCounts(spark, folder).writer(), f"{folder}/checkpoints/current", "append", trigger)
+
+
 def run_topic_archive(spark: SparkSession, records: DataFrame, folder: str, trigger: str = "available_now") -> None:
     """Archive raw records, bytes untouched, in ``folder/archive`` by the UTC day of their record time.
 
@@ -250,6 +256,7 @@ __all__ = [
     "read_detail",
     "read_detail_folder",
     "run_counts",
+    "run_current_counts",
     "run_detail",
     "run_detail_and_counts",
     "run_detail_to_folder",

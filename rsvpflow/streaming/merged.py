@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from rsvpflow.streaming.sinks import batch_partition_sink
 
-LOG = "version long, folder string, batch_id long"
-
-
 class MergedTable:
     """The table under ``path``, with rows as ``combine`` makes them.
 
@@ -33,22 +30,28 @@ class MergedTable:
     def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fold_after: int = 50):
         self.spark, self.path, self.combine, self.fold_after = spark, path.rstrip("/"), combine, fold_after
 
-    def _log(self) -> list:
+    def _stored(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG).parquet(f"{self.path}/log").collect()
+            return self.spark.read.parquet(f"{self.path}/{name}")
         except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            return []
+            return None
+
+    def _log(self) -> list:
+        log = self._stored("log")
+        return [] if log is None else log.collect()
 
-    def _loose(self, log: list) -> DataFrame:
+    def _loose(self, log: list) -> DataFrame | None:
         """Partial rows of the batches that the base doesn't hold yet."""
         held = {r.batch_id for r in log}
         upto = -1
         while upto + 1 in held:
             upto += 1
-        rows = self.spark.read.parquet(f"{self.path}/batches")
-        return rows.where((F.col("batch_id") > upto) & ~F.col("batch_id").isin([b for b in held if b > upto]))
+        rows = self._stored("batches")
+        if rows is not None:
+            rows = rows.where((F.col("batch_id") > upto) & ~F.col("batch_id").isin([b for b in held if b > upto]))
+        return rows
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the partial rows of a batch.  A batch merged before is replaced, or left out if the base holds it."""
@@ -58,10 +61,15 @@ class MergedTable:
             if (batch_id + 1) % self.fold_after == 0:
                 self.fold()
 
-    def read(self) -> DataFrame:
-        """The table as all merged batches leave it."""
+    def read(self, without: int | None = None) -> DataFrame | None:
+        """The table as all merged batches leave it, or all but ``without``; None before the first batch with rows."""
         log = self._log()
-        rows = self._loose(log).drop("batch_id")
+        rows = self._loose(log)
+        if rows is None:
+            return None
+        if without is not None:
+            rows = rows.where(F.col("batch_id") != without)
+        rows = rows.drop("batch_id")
         if log:
             rows = self.spark.read.parquet(max(log, key=lambda r: r.version).folder).unionByName(rows)
         return self.combine(rows)
@@ -69,7 +77,10 @@ class MergedTable:
     def fold(self) -> None:
         """Write a new base that holds every batch merged so far."""
         log = self._log()
-        new = self._loose(log).select(F.col("batch_id").cast("long")).distinct()
+        loose = self._loose(log)
+        if loose is None:
+            return
+        new = loose.select(F.col("batch_id").cast("long")).distinct()
         folder, version = f"{self.path}/base/{uuid.uuid4().hex}", max((r.version for r in log), default=0) + 1
         self.read().write.parquet(folder)
         # One file, so that the new base counts from one moment on.

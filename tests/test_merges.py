@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from rsvpflow.operators import state
 from rsvpflow.plans import batch
+from rsvpflow.schemas import RSVP_KEYS
+from rsvpflow.streaming.current import CurrentCounts, answer_messages
 from rsvpflow.streaming.merged import MergedTable
 
 
@@ -57,3 +59,15 @@ def test_merged_table_takes_each_batch_once(spark, odd, scratch):
     # Another session of the same job finds what was merged.
     later = MergedTable(spark, f"{scratch}/t", state.combine_rsvp_state)
     assert _same(state.rsvp_state_view(later.read()), state.rsvp_state(messages))
+
+
+def test_changed_answers_move_to_their_new_key(spark, odd, scratch):
+    """Current counts equal those of all messages at once, for any batches, also when one is written again."""
+    messages = answer_messages(batch.topic_records(spark, odd)).cache()
+    table = CurrentCounts(spark, scratch)
+    table.answers.fold_after = table.counts.fold_after = 2
+    for i in (0, 1, 1, 2, 3, 3, 4, 2):
+        table.writer()(messages.where(F.pmod(F.xxhash64("offset"), F.lit(5)) == i), i)
+    winners = messages.groupBy("rsvp_id").agg(F.max_by(F.struct(*RSVP_KEYS), state.change_order()).alias("w"))
+    want = winners.groupBy("w").agg(F.count("w.response").alias("response_count")).select("w.*", "response_count")
+    assert _same(table.read(), want)
