@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rsvpflow.schemas import RSVP_FIELDS, RSVP_SCHEMA, check_leaf_names, leaf_name, prune_schema
+from rsvpflow.schemas import MAY_REPEAT, RECORD_ID, RSVP_FIELDS, RSVP_SCHEMA, check_leaf_names, leaf_name, prune_schema
 
 MESSAGE = "message_detail"
 
@@ -98,15 +98,23 @@ def message_fields(
     permissive, and on malformed text (truncated, trailing garbage) the
     fields it recovers depend on the schema it was given, so a pruned schema
     (``prune=True``) is only safe for payloads already known to be valid.
+
+    Records marked with ``MAY_REPEAT`` come out once each.  Copies are removed
+    after the parse, so only the fields asked for are shuffled, not payloads.
     """
     names = names or {}
     _stable_parsing(records)
     parse_schema = prune_schema(schema, paths) if prune else schema
+    repeats = MAY_REPEAT in records.columns
+    record = [F.struct(*RECORD_ID).alias(MAY_REPEAT)] if repeats else []
     parsed = records.select(
+        *record,
         *[F.col(k) for k in keep],
         F.from_json(F.col("value").cast("string"), parse_schema).alias(MESSAGE),
     )
-    return parsed.select(
+    fields = parsed.select(
+        *([MAY_REPEAT] if repeats else []),
         *[F.col(k) for k in keep],
         *[F.col(f"{MESSAGE}.{p}").alias(names.get(p, leaf_name(p))) for p in paths],
     )
+    return fields.dropDuplicates([MAY_REPEAT]).drop(MAY_REPEAT) if repeats else fields

@@ -102,17 +102,25 @@ def with_payload_outcome(records: DataFrame) -> DataFrame:
 
 
 def payload_quarantine(records: DataFrame) -> DataFrame:
-    """Quarantined records with their reason; the others go on to parsing."""
-    return (
-        with_payload_outcome(records)
-        .where(F.col("outcome") != OK)
-        .select("partition", "offset", "timestamp", "payload", F.col("outcome").alias("reason"))
-    )
+    """The records whose payload fails validation, with the first reason."""
+    checked = with_payload_outcome(records).where(F.col("outcome") != OK)
+    return checked.select("partition", "offset", "timestamp", "payload", F.col("outcome").alias("reason"))
+
 
+def split_payloads(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write every record under ``folder`` by its outcome, from one check; return the passed and the quarantined ones.
 
-def passed_payloads(records: DataFrame) -> DataFrame:
-    """Records that pass validation, with their original columns."""
-    return with_payload_outcome(records).where(F.col("outcome") == OK).drop("payload", "outcome")
+    Passed records keep their columns and go on to parsing.  Quarantined ones
+    have their payload as text and the ``reason``.
+    """
+    checked = with_payload_outcome(records).withColumn("payload", F.when(F.col("outcome") != OK, F.col("payload")))
+    checked.write.partitionBy("outcome").parquet(folder)
+    stored = records.sparkSession.read.schema(checked.schema).parquet(folder)
+    bad = stored.where(F.col("outcome") != OK)
+    return (
+        stored.where(F.col("outcome") == OK).select(*records.columns),
+        bad.select("partition", "offset", "timestamp", "payload", F.col("outcome").alias("reason")),
+    )
 
 
 def payload_validation_report(records: DataFrame) -> DataFrame:

@@ -132,6 +132,10 @@ TOPIC_RECORD_SCHEMA = T.StructType(
 # Identity of a topic record.
 RECORD_ID = ["topic", "partition", "offset"]
 
+# A column that marks records read from an export, which may hold a record
+# twice: ``message_fields`` removes the copies once it has parsed them.
+MAY_REPEAT = "__may_repeat"
+
 
 def leaf_name(path: str) -> str:
     """The last segment of a dotted path: the column name a flattened field gets."""

@@ -53,3 +53,24 @@ def test_parquet_sinks(spark, scratch):
     sinks.batch_partition_sink(f"{scratch}/part")(df.limit(1), 1)
     back = spark.read.parquet(f"{scratch}/part")
     assert back.count() == 3
+
+
+def test_backfill_appends_to_the_count_table(spark, odd):
+    from rsvpflow.plans import batch
+
+    written = []
+    out = batch.count_backfill(spark, odd, sink=lambda df, i: written.append((i, sorted(map(repr, df.collect())))))
+    plain = batch.count_backfill(spark, odd)
+    assert written[0] == (0, sorted(map(repr, batch.count_responses(spark, odd).collect())))
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, plain.collect())) and plain.where("batch_id = 0").count() == plain.count()
+
+
+def test_payloads_are_split_in_one_write(spark, odd, scratch):
+    from rsvpflow.operators.validation import OK, split_payloads, with_payload_outcome
+    from rsvpflow.plans import batch
+
+    records = batch.topic_records(spark, odd)
+    passed, bad = split_payloads(records, f"{scratch}/split")
+    want = {(r.partition, r.offset): r for r in with_payload_outcome(records).collect()}
+    assert {(r.partition, r.offset, bytes(r.value)) for r in passed.collect()} == {(*k, bytes(r.value)) for k, r in want.items() if r.outcome == OK}
+    assert {(r.partition, r.offset, r.payload, r.reason) for r in bad.collect()} == {(*k, r.payload, r.outcome) for k, r in want.items() if r.outcome != OK}
