@@ -105,6 +105,7 @@ def ownership(scanned: DataFrame) -> DataFrame:
 def find_secrets(
     docs: DataFrame,
     max_owners: int = 2,
+    max_repositories: int = 10,
     id_col: str = "doc_id",
     text: str = "text",
     owner: str = "source",
@@ -112,13 +113,14 @@ def find_secrets(
 ) -> DataFrame:
     """One row per document: doc_id, counts and digest of the patterns' spans, all spans, live and example secrets.
 
-    A secret is live when at most ``max_owners`` owners show it, else an
-    example.  Places are code points of the whole text; a null text counts as
+    A secret is live when at most ``max_owners`` owners show it, in at most
+    ``max_repositories`` repositories, else an example.  Places are code points of the whole text; a null text counts as
     empty.
     """
     scanned = scan(docs, id_col, text, owner, repository)
     each = scanned.select("row", F.explode("found").alias("x")).select("row", "x.*")
-    each = each.join(ownership(scanned), "hash").withColumn("live", F.col("owners") <= max_owners)
+    each = each.join(ownership(scanned), "hash")
+    each = each.withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     stays = (F.col("kind") != "random") | F.col("live")
     span = F.when(stays, F.struct("start", order.alias("order"), "end", "kind"))

@@ -39,7 +39,7 @@ def runs(text: str, gap: int = 2) -> list[list[Word]]:
 
 def shape(word: str) -> str:
     """Digits as 9 and letters as a; other characters stay."""
-    return re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", word[:64]))
+    return re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", word))
 
 
 def features(words: list[str]) -> list[list[str]]:
@@ -54,7 +54,7 @@ def features(words: list[str]) -> list[list[str]]:
             f"after {short[i + 2]}",
             f"pair {short[i]} {short[i + 1]}",
             f"pair {short[i + 1]} {short[i + 2]}",
-            f"digits {sum(c.isdigit() for c in words[i][:64])}",
+            f"digits {sum(c.isdigit() for c in words[i])}",
             "any",
         ]
         for i in range(len(words))

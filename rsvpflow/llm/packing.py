@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import small
 from rsvpflow.llm.files import stored
-from rsvpflow.llm.tokens import encoder
+from rsvpflow.llm.tokens import common_units, encoder
 from rsvpflow.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -154,9 +154,10 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, id_col: str,
     """Every document's ids in pieces of ``size`` and a rest, written once; ``rank`` numbers a task's pieces of one length."""
     d = docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text"))
     kind = d.schema["doc_id"].dataType.simpleString()
+    common = common_units(d, tokenizer)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, enc, seen = TaskContext.get().partitionId(), encoder(tokenizer), [0] * (size + 1)
+        part, enc, seen = TaskContext.get().partitionId(), encoder(tokenizer, common), [0] * (size + 1)
         width = enc.dtype.itemsize
         end = np.array([end_id], enc.dtype).tobytes()
         for b in batches:

@@ -40,6 +40,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(double)) % 10 == 0
 
 
+def _octet(part: str) -> bool:
+    """Whether a run of digits, leading zeros aside, is at most 255."""
+    part = part.lstrip("0")
+    return len(part) < 4 and int(part or 0) < 256
+
+
 def _digits(s: str) -> str:
     return re.sub("[^0-9]", "", s)
 
@@ -55,7 +61,7 @@ def base_spans(text: str) -> list[Span]:
         if s < at and (m := DOMAIN.match(text, at + 1)):
             out.append(("email", s, end := m.end()))
         at = text.find("@", at + 1)
-    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    out += [("ip", *m.span()) for m in IP.finditer(text) if all(_octet(x) for x in m[0].split("."))]
     for m in CARD.finditer(text):
         if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d):
             out.append(("card", *m.span()))

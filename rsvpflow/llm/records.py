@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import small
 from rsvpflow.llm.files import located
-from rsvpflow.llm.tokens import encoder
+from rsvpflow.llm.tokens import common_units, encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,6 +67,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
     """
     d = docs.select(F.col(id_col).alias("doc_id"), F.col(text).alias("text"))
     kind = d.schema["doc_id"].dataType.simpleString()
+    common = common_units(d, tokenizer)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get()
@@ -74,7 +75,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
         name = f"part-{part:06d}-{task.taskAttemptId()}.records"
         store, path = located(folder)
         store.create_dir(path, recursive=True)
-        enc, at, start = encoder(tokenizer), 0, 0
+        enc, at, start = encoder(tokenizer, common), 0, 0
         end = np.array([end_id], enc.dtype).tobytes()
         with store.open_output_stream(f"{path}/{name}") as out:
             for b in batches:

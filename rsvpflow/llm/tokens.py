@@ -6,11 +6,20 @@ import os
 import re
 import sys
 import types
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from itertools import chain, filterfalse, islice
 
 import numpy as np
+import pandas as pd
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rsvpflow.llm.files import located
+from rsvpflow.session import new_run_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -20,6 +29,10 @@ _BLANK, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 UNITS = re.compile(rf" [A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\W\d_])|{_BLANK}*+{_INK}+|{_BLANK}+")
 
 
+#: One text in so many is read to find the common units, and at most so many units are handed to all workers.
+SAMPLED, COMMON = 32, 300_000
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -69,10 +82,49 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, u)) for u in units]
 
 
-def encoder(path: str) -> Encoder:
-    """This process's encoder for ``path``; it outlives the task, so later tasks find its units known."""
+def common_units(docs: DataFrame, path: str, text: str = "text") -> str:
+    """Encode the common units of ``docs`` once and return the folder that holds them, for ``encoder``.
+
+    They save every worker from learning the same words anew.  They are taken
+    from a sample, as they change only how long encoding takes: units that
+    aren't among them are encoded as they come.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for i in range(0, len(b), 256):
+                found = Counter(chain.from_iterable(map(UNITS.findall, b["text"].iloc[i : i + 256])))
+                yield pd.DataFrame({"unit": list(found), "n": list(found.values())})
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        enc = Encoder(path)
+        for b in batches:
+            enc._learn(units := list(b["unit"]))
+            yield pd.DataFrame({"unit": units, "ids": [enc.known[u] for u in units]})
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    some = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0))
+    counts = some.mapInPandas(counted, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
+    common = counts.where("n > 1").orderBy(F.desc("n"), "unit").limit(COMMON)
+    folder = new_run_folder(docs.sparkSession, "common-units")
+    common.select("unit").mapInPandas(encoded, "unit string, ids binary").write.parquet(folder)
+    return folder
+
+
+def encoder(path: str, common: str | None = None) -> Encoder:
+    """This process's encoder for ``path``; it outlives the task, so later tasks find its units known.
+
+    ``common`` is a folder of ``common_units``, which a new encoder starts with.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
     home = sys.modules.setdefault("_rsvpflow_encoders", types.ModuleType("_rsvpflow_encoders"))
     if path not in vars(home):
-        setattr(home, path, Encoder(path))
+        setattr(home, path, enc := Encoder(path))
+        if common:
+            store, folder = located(common)
+            for info in store.get_file_info(pyarrow.fs.FileSelector(folder)):
+                if info.base_name.endswith(".parquet"):
+                    with store.open_input_file(info.path) as source:
+                        rows = pq.read_table(source)
+                    enc.known.update(zip(rows["unit"].to_pylist(), rows["ids"].to_pylist()))
     return vars(home)[path]

@@ -13,6 +13,7 @@ import hashlib
 import re
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyarrow import fs
@@ -26,7 +27,8 @@ from rsvpflow.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAGIC = b"WARC/1.0\r\n"
+MAGIC, BLANK_LINE = b"WARC/1.0\r\n", b"\r\n\r\n"
+NEXT = re.compile(b"(?<=%s)%s" % (BLANK_LINE, re.escape(MAGIC)))
 
 #: Payloads shorter than this are always written out; a reference would save nothing.
 LEAST_SHARED = 1000
@@ -117,13 +119,15 @@ def candidates(files: DataFrame, folder: str, split: int = 32 << 20) -> DataFram
             for file, size, start in zip(b["file"], b["size"], b["start"]):
                 found = []
                 with store.open_input_file(f"{path}/{file}") as source:
-                    data = source.read_at(min(split + len(MAGIC) - 1, size - start), start)
-                    at = data.find(MAGIC)
-                    while at >= 0:
-                        head = _header(source, start + at, size)
-                        if head and head[0].get("content-length", "").isdecimal():
-                            found.append((file, start + at, head[1] + int(head[0]["content-length"]) + 4))
-                        at = data.find(MAGIC, at + 1)
+                    # A record stands at the start of the file or follows a blank line, so a header that is
+                    # looked at ends before the next one begins.
+                    lead = min(start, len(BLANK_LINE))
+                    data = source.read_at(min(lead + split + len(MAGIC) - 1, size - start + lead), start - lead)
+                    places = [0] if not start and data.startswith(MAGIC) else []
+                    for at in chain(places, (m.start() for m in NEXT.finditer(data))):
+                        head = _header(source, start - lead + at, size)
+                        if head and (length := head[0].get("content-length", "")).isdecimal() and len(length) < 19:
+                            found.append((file, start - lead + at, head[1] + int(length) + 4))
                 yield pd.DataFrame(found, columns=["file", "at", "next"])
 
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split).cast("long"))
