@@ -41,6 +41,9 @@ MEETINGS = 3
 #: One text in so many is read to learn which shingles are common, and the most common ones kept.
 SAMPLED, COMMON = 32, 1 << 20
 
+#: Texts whose shingles are in memory together, and words whose hashes are remembered.
+TOGETHER, REMEMBERED = 256, 150_000
+
 _M = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,28 +122,29 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return matched / (total - matched) if matched >= least - 1e-9 else 0.0
 
 
-def _shingled(texts: Iterator[pd.Series]) -> Iterator[list[np.ndarray]]:
+def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """The rows of ``batches``, some at a time and without ``text``, with the shingles of their texts."""
     known: dict[str, int] = {}
     with np.errstate(over="ignore"):
-        for batch in texts:
-            found = []
-            for t in batch:
-                found.append(shingles(t, known))
-                if len(known) > 500_000:
-                    known.clear()
-            yield found
+        for b in batches:
+            for i in range(0, len(b), TOGETHER):
+                found, some = [], b.iloc[i : i + TOGETHER]
+                for t in some["text"]:
+                    found.append(shingles(t, known))
+                    if len(known) > REMEMBERED:
+                        known.clear()
+                yield some.drop(columns="text"), found
 
 
 def _common(keyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that several texts of a sample share, ascending, and their ranks from the least common on."""
 
-    @F.pandas_udf("array<long>")
-    def every(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for found in _shingled(texts):
-            yield pd.Series([s.view(np.int64) for s in found], dtype=object)
+    def every(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, found in _shingled(batches):
+            yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64)})
 
     some = keyed.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).select("key", "text").dropDuplicates(["key"])
-    counts = some.select(F.explode(every("text")).alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    counts = some.mapInPandas(every, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     found = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
     common = found["shingle"].to_numpy().view(np.uint64)[::-1]
     order = np.argsort(common)
@@ -152,10 +156,9 @@ def _headed(keyed: DataFrame, threshold: float) -> DataFrame:
     common, rank = _common(keyed)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            (found,) = _shingled([b["text"]])
+        for rest, found in _shingled(batches):
             heads = [head(s, common, rank, threshold).view(np.int64) for s in found]
-            yield b[["key"]].assign(size=[len(s) for s in found], head=heads)
+            yield rest.assign(size=[len(s) for s in found], head=heads)
 
     each = keyed.select("key", "text").mapInPandas(rows, "key string, size long, head array<long>").where("size > 0")
     one = each.groupBy("key").agg(F.first("size").alias("size"), F.first("head").alias("head"))
@@ -165,10 +168,9 @@ def _headed(keyed: DataFrame, threshold: float) -> DataFrame:
 def _aligned(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough."""
 
-    @F.pandas_udf("binary")
-    def packed(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for found in _shingled(texts):
-            yield pd.Series([s.tobytes() for s in found], dtype=object)
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rest, found in _shingled(batches):
+            yield rest.assign(shingles=[s.tobytes() for s in found])
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -179,7 +181,7 @@ def _aligned(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, threshold: fl
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = small(materialize(nodes.select("node", "key").join(wanted, "node")))
     texts = keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
-    texts = materialize(texts.select("node", packed("text").alias("shingles")))
+    texts = materialize(texts.select("node", "text").mapInPandas(packed, "node long, shingles binary"))
     left = texts.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = texts.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b")
