@@ -105,16 +105,14 @@ def message_fields(
     names = names or {}
     _stable_parsing(records)
     parse_schema = prune_schema(schema, paths) if prune else schema
-    repeats = MAY_REPEAT in records.columns
-    record = [F.struct(*RECORD_ID).alias(MAY_REPEAT)] if repeats else []
     parsed = records.select(
-        *record,
+        *([F.struct(*RECORD_ID).alias(MAY_REPEAT)] if MAY_REPEAT in records.columns else []),
         *[F.col(k) for k in keep],
         F.from_json(F.col("value").cast("string"), parse_schema).alias(MESSAGE),
     )
-    fields = parsed.select(
-        *([MAY_REPEAT] if repeats else []),
-        *[F.col(k) for k in keep],
-        *[F.col(f"{MESSAGE}.{p}").alias(names.get(p, leaf_name(p))) for p in paths],
-    )
-    return fields.dropDuplicates([MAY_REPEAT]).drop(MAY_REPEAT) if repeats else fields
+    fields = {**{k: F.col(k) for k in keep}, **{names.get(p, leaf_name(p)): F.col(f"{MESSAGE}.{p}") for p in paths}}
+    columns = [c.alias(n) for n, c in fields.items()]
+    if MAY_REPEAT not in records.columns:
+        return parsed.select(*columns)
+    # Copies are equal, so any of them may stand for the record.
+    return parsed.groupBy(MAY_REPEAT).agg(F.any_value(F.struct(*columns)).alias("one")).select("one.*")
