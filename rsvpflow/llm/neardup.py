@@ -1,15 +1,16 @@
-"""Near-duplicate texts by prefix filtering, verified by banded alignment.
+"""Near-duplicate texts by order MinHash, verified by banded alignment.
 
 A text is its word five-grams in order; repeated five-grams count as different
-ones.  All texts sort their shingles in one common order, rare ones first.  Two
-similar texts have so many shingles in common that some are among the first few
-of both, so texts that don't meet there can't be similar: no pair is lost.
-What many texts share, such as a template, comes last and brings few together.
-Equal texts count once throughout.
-
-Texts that meet in a shingle are first aligned with one leader only, the one
-that meets most others.  What this leaves in different components is then
-compared pair by pair.
+ones.  A sketch takes the few least of them under one hash function and keeps
+them in the order of the text, so texts agree in it if they share most
+five-grams in the same order.  Equal texts count once throughout.
+
+Texts that agree in a sketch form a circle.  All of a circle are aligned with
+its leader only, the shortest.  Texts similar to each other, but not to the
+leader, share five-grams that the leader lacks (else the shorter leader would
+be similar to them too); the least of these form new circles.  This goes on
+until no circle that holds several components has an untested leader, so a
+crowd with one template costs a few alignments a text, not one for each pair.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import scratch_name, small
@@ -36,13 +37,17 @@ WORDS = re.compile("[^\x20\x09-\x0d]+")
 
 #: Words in a shingle.
 SHINGLE = 5
-#: Shingles in which similar texts meet at least; one that meets by chance is not enough then.
-MEETINGS = 3
-#: One text in so many is read to learn which shingles are common, and the most common ones kept.
-SAMPLED, COMMON = 32, 1 << 20
+#: Sketches of a text, and shingles in each.  Texts at similarity 0.8 agree in one with a chance over 0.999.
+SKETCHES, KEPT = 12, 3
+#: Shingles kept of what a leader lacks.
+LACKING = 64
+#: Texts that one task aligns with the same leader before others share the work.
+TOGETHER = 1000
 
 #: Texts whose shingles are in memory together, and words whose hashes are remembered.
-TOGETHER, REMEMBERED = 256, 150_000
+BATCH, REMEMBERED = 256, 150_000
+#: Shingles hashed at once for the sketches.
+HASHED = 1 << 19
 
 _M = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,23 +86,6 @@ def shingles(text: str, known: dict[str, int]) -> np.ndarray:
     return s
 
 
-def head(s: np.ndarray, common: np.ndarray, rank: np.ndarray, threshold: float) -> np.ndarray:
-    """The shingles, rare ones first, of which a text with ``threshold`` similarity to ``s`` has at least ``MEETINGS``.
-
-    ``common`` are the common shingles in ascending order, ``rank`` tells how common each is.
-    """
-    if not len(s):
-        return s
-    place = s >> np.uint64(1)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, s), len(common) - 1)
-        known = common[at] == s
-        place[known] = rank[at[known]] | np.uint64(1 << 63)
-    n = min(len(s), int(len(s) - threshold * len(s) + 1e-6) + MEETINGS)
-    first = np.argpartition(place, n - 1)[:n]
-    return s[first[np.argsort(place[first])]]
-
-
 def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     """Shingles that an alignment of ``a`` and ``b`` matches, over all shingles of both; 0 if below ``threshold``.
 
@@ -122,13 +110,42 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return matched / (total - matched) if matched >= least - 1e-9 else 0.0
 
 
+def sketches(s: np.ndarray) -> np.ndarray:
+    """The text's order-preserving sketches, one number each.
+
+    A sketch's number stands for the ``KEPT`` least shingles under its hash function, in the order of ``s``.
+    """
+    if not len(s):
+        return s
+    seeds = _mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64) * _M)
+    found = []
+    step = max(1, HASHED // len(s))
+    for i in range(0, SKETCHES, step):
+        h = seeds[i : i + step]
+        at = np.arange(len(s))[None]
+        if len(s) > KEPT:
+            x = (s ^ h[:, None]) * (h[:, None] | np.uint64(1))
+            at = np.sort(np.argpartition(x, KEPT - 1)[:, :KEPT])
+        for v in s[at].T:
+            h = _mixed(h * _M + v)
+        found.append(h)
+    return np.concatenate(found)
+
+
+def lacking(s: np.ndarray, leader: np.ndarray) -> np.ndarray:
+    """The least shingles of ``s`` that the sorted ``leader`` does not have."""
+    at = np.minimum(np.searchsorted(leader, s), len(leader) - 1)
+    rest = s[leader[at] != s]
+    return np.partition(rest, LACKING)[:LACKING] if len(rest) > LACKING else rest
+
+
 def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
     """The rows of ``batches``, some at a time and without ``text``, with the shingles of their texts."""
     known: dict[str, int] = {}
     with np.errstate(over="ignore"):
         for b in batches:
-            for i in range(0, len(b), TOGETHER):
-                found, some = [], b.iloc[i : i + TOGETHER]
+            for i in range(0, len(b), BATCH):
+                found, some = [], b.iloc[i : i + BATCH]
                 for t in some["text"]:
                     found.append(shingles(t, known))
                     if len(known) > REMEMBERED:
@@ -136,98 +153,81 @@ def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, l
                 yield some.drop(columns="text"), found
 
 
-def _common(keyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several texts of a sample share, ascending, and their ranks from the least common on."""
-
-    def every(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, found in _shingled(batches):
-            yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64)})
-
-    some = keyed.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).select("key", "text").dropDuplicates(["key"])
-    counts = some.mapInPandas(every, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    found = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
-    common = found["shingle"].to_numpy().view(np.uint64)[::-1]
-    order = np.argsort(common)
-    return common[order], order.astype(np.uint64)
-
-
-def _headed(keyed: DataFrame, threshold: float) -> DataFrame:
-    """One row for each different text with words: node, key, its number of shingles and its head."""
-    common, rank = _common(keyed)
+def _sketched(keyed: DataFrame) -> DataFrame:
+    """One row for each different text: node, key, least doc_id, number of shingles and sketches."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rest, found in _shingled(batches):
-            heads = [head(s, common, rank, threshold).view(np.int64) for s in found]
-            yield rest.assign(size=[len(s) for s in found], head=heads)
+            yield rest.assign(size=[len(s) for s in found], sketches=[sketches(s).view(np.int64) for s in found])
 
-    each = keyed.select("key", "text").mapInPandas(rows, "key string, size long, head array<long>").where("size > 0")
-    one = each.groupBy("key").agg(F.first("size").alias("size"), F.first("head").alias("head"))
+    kind = keyed.schema["doc_id"].dataType.simpleString()
+    each = keyed.mapInPandas(rows, f"doc_id {kind}, key string, size long, sketches array<long>")
+    one = each.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketches").alias("sketches"))
     return materialize(one.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _aligned(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts are similar enough."""
+    """Align each node with its leader: (node, leader, similar, lacking).
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rest, found in _shingled(batches):
-            yield rest.assign(shingles=[s.tobytes() for s in found])
-
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        both = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b))
-        return pd.Series([similarity(x, y, threshold) > 0 for x, y in both], dtype=bool)
-
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = small(materialize(nodes.select("node", "key").join(wanted, "node")))
-    texts = keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
-    texts = materialize(texts.select("node", "text").mapInPandas(packed, "node long, shingles binary"))
-    left = texts.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    return materialize(both.where(similar("of_a", "of_b")).select("a", "b"))
-
-
-def _pairs(members: DataFrame, others: DataFrame, threshold: float, once: Column | None = None) -> DataFrame:
-    """Pairs (a, b) of ``members`` (x) and ``others`` (y) that meet as often as similar texts do.
-
-    Both have the columns shingle, node, component, size and at, the
-    shingle's place.  Pairs within a component are left out.  ``once`` holds
-    for one order of a pair that comes in both.
+    Texts are shuffled once, each to its leader, who comes first.  A leader
+    of many is copied, so that several tasks share them.
     """
-    x, y = members.alias("x"), others.alias("y")
-    # Similar texts share so many shingles; the first they share have almost as many after them.
-    least = (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)) - 1e-6
-    early = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) + (MEETINGS - 1) >= least
-    apart = F.col("x.component") != F.col("y.component")
-    both = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & early & (F.lit(True) if once is None else once))
-    both = both.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), least.alias("least"))
-    met = both.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.first("least").alias("least"))
-    return met.where(F.col("n") >= F.least(F.lit(float(MEETINGS)), "least")).select("a", "b")
-
-
-def _components(keyed: DataFrame, threshold: float) -> DataFrame:
-    """The component of each text that is similar to another: (key, component)."""
-    one = _headed(keyed, threshold)
-    each = one.select("node", "size", F.posexplode("head").alias("at", "shingle"))
-    shared = materialize(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
-    met = materialize(each.join(small(shared, 1_000_000), "shingle").withColumn("component", F.col("node")))
-    # Who meets most others leads.
-    weight = met.groupBy("node").agg(F.sum("members").alias("weight"))
-    member = F.struct("node", "component", "size", "at")
-    leaders = met.join(weight, "node").groupBy("shingle").agg(F.max_by(member, F.struct("weight", "node")).alias("leader"))
-    links = _aligned(_pairs(met, leaders.select("shingle", "leader.*"), threshold), keyed, one, threshold)
-    labels = connected_components(links)
-    met = met.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    met = materialize(met)
-    # Where components meet, all texts outside the largest are compared with all of the others.
-    parts = met.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-    parts = parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    open_ = materialize(met.join(parts.where("parts > 1").select("shingle", "largest"), "shingle"))
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    pairs = _pairs(open_.where("component != largest"), open_, threshold, once)
-    links = links.union(_aligned(pairs, keyed, one, threshold))
-    return connected_components(links).join(one.select("node", "key"), "node").select("key", "component")
+    many = pairs.groupBy("leader").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TOGETHER)
+    many = small(materialize(many.select("leader", F.ceil(F.col("n") / TOGETHER).alias("parts"))))
+    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))).cast("int")
+    parted = materialize(pairs.join(many, "leader", "left").select("node", "leader", part.alias("part")))
+    led = parted.select(F.col("leader").alias("node"), "leader", "part").distinct()
+    wanted = parted.union(led).join(nodes.select("node", "key", F.col("doc_id").alias("named")), "node")
+    # Of equal texts, only those with the least id are read.
+    texts = keyed.join(small(materialize(wanted)), "key").where(F.col("doc_id").eqNullSafe(F.col("named")))
+    texts = texts.select("leader", "part", "node", "text", (F.col("node") != F.col("leader")).alias("follows"))
+    order = ["leader", "part", "follows", "node"]
+
+    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, first, ranked = None, None, None
+        for rest, found in _shingled(batches):
+            out = []
+            for leader, part, node, s in zip(rest["leader"], rest["part"], rest["node"], found):
+                if (leader, part, node) == last:
+                    continue  # a row that recurs
+                last = (leader, part, node)
+                if node == leader:
+                    first, ranked = s, np.sort(s)
+                else:
+                    out.append((node, leader, similarity(s, first, threshold) > 0, lacking(s, ranked).view(np.int64)))
+            yield pd.DataFrame(out, columns=["node", "leader", "similar", "lacking"])
+
+    dealt = texts.repartition("leader", "part").sortWithinPartitions(*order)
+    return materialize(dealt.mapInPandas(align, "node long, leader long, similar boolean, lacking array<long>"))
+
+
+def _led(circles: DataFrame) -> DataFrame:
+    """Pairs (node, leader) of the ``circles`` (circle, node, size): the shortest text leads."""
+    first = circles.groupBy("circle").agg(F.min(F.struct("size", "node")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.where("n > 1").select("circle", F.col("first.node").alias("leader"))
+    return circles.join(first, "circle").where("node != leader").select("node", "leader").distinct()
+
+
+def _components(keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The component of each node that is similar to another: (node, component)."""
+    sizes = nodes.select("node", "size")
+    circles = nodes.select("node", "size", F.explode("sketches").alias("circle"))
+    tested = _aligned(materialize(_led(circles)), keyed, nodes, threshold)
+    while True:
+        labels = connected_components(tested.where("similar").select(F.col("node").alias("a"), F.col("leader").alias("b")))
+        now = tested.select("node", "leader", "lacking").join(labels, "node", "left")
+        now = now.withColumn("component", F.coalesce("component", "node"))
+        several = F.min("component") != F.max("component")
+        # First the leaders, then the shingles they lack, around which several components are left.
+        open_ = now.groupBy("leader").agg(several.alias("several")).where("several").select("leader")
+        each = now.join(open_, "leader").select("node", "component", F.explode("lacking").alias("shingle"), "leader")
+        each = materialize(each.select("node", "component", F.xxhash64("leader", "shingle").alias("circle")))
+        open_ = each.groupBy("circle").agg(several.alias("several")).where("several").select("circle")
+        pairs = _led(materialize(each.join(open_, "circle").select("circle", "node").join(sizes, "node")))
+        pairs = materialize(pairs.join(tested.select("node", "leader"), ["node", "leader"], "left_anti"))
+        if not pairs.limit(1).count():
+            return labels
+        tested = tested.union(_aligned(pairs, keyed, nodes, threshold))
 
 
 def _keyed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -235,11 +235,11 @@ def _keyed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.md5(t.cast("binary")).alias("key"), t.alias("text"))
 
 
-def _members(docs: DataFrame, threshold: float, id_col: str, text: str) -> DataFrame:
-    """One row per document: doc_id, key and the component that its near-duplicates share."""
-    keyed = _keyed(docs, id_col, text)
-    each = materialize(keyed.select("doc_id", "key")).join(_components(keyed, threshold), "key", "left")
-    return materialize(each.withColumn("component", F.coalesce(F.col("component").cast("string"), "key")))
+def _members(keyed: DataFrame, threshold: float) -> DataFrame:
+    """One row for each different text: key, its least doc_id and the component that its near-duplicates share."""
+    nodes = _sketched(keyed)
+    labels = _components(keyed, nodes, threshold)
+    return materialize(nodes.join(labels, "node", "left").select("key", "doc_id", F.coalesce("component", "node").alias("component")))
 
 
 def classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -247,11 +247,14 @@ def classes(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", tex
 
     A class is what chains of texts with similarity ``threshold`` or more
     hold together.  A null text counts as empty; texts without words form
-    classes with their equals only.
+    classes with their equals only.  Repeated rows are returned as often as
+    they come.
     """
-    each = _members(docs, threshold, id_col, text)
+    keyed = _keyed(docs, id_col, text)
+    each = _members(keyed, threshold)
     least = each.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return each.join(least, "component").select("doc_id", "key", "class_id")
+    named = materialize(each.join(least, "component").select("key", "class_id"))
+    return keyed.select("doc_id", "key").join(named, "key").select("doc_id", "key", "class_id")
 
 
 def keep_one(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -260,7 +263,7 @@ def keep_one(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", te
     Ids may be null or recur: texts that aren't similar are all kept.
     """
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    kept = _members(docs, threshold, id_col, text).groupBy("component").agg(F.min(first).alias("first"))
+    kept = _members(_keyed(docs, id_col, text), threshold).groupBy("component").agg(F.min(first).alias("first"))
     p = scratch_name(docs)
     kept = materialize(kept.select(F.col("first.doc_id").alias(f"{p}_id"), F.col("first.key").alias(f"{p}_kept")))
     keyed = docs.withColumn(p, F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
