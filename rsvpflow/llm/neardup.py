@@ -6,9 +6,9 @@ them in the order of the text, so texts agree in it if they share most
 five-grams in the same order.  Equal texts count once throughout.
 
 Texts that agree in a sketch form a circle.  All of a circle are aligned with
-its leader only, the shortest.  Texts similar to each other, but not to the
-leader, share five-grams that the leader lacks (else the shorter leader would
-be similar to them too); the least of these form new circles.  This goes on
+its few leaders only, the shortest texts.  Texts similar to each other, but not
+to a leader, share five-grams that the leader lacks (else the shorter leader
+would be similar to them too); the least of these form new circles.  This goes on
 until no circle that holds several components has an untested leader, so a
 crowd with one template costs a few alignments a text, not one for each pair.
 """
@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import scratch_name, small
@@ -39,7 +39,9 @@ WORDS = re.compile("[^\x20\x09-\x0d]+")
 SHINGLE = 5
 #: Sketches of a text, and shingles in each.  Texts at similarity 0.8 agree in one with a chance over 0.999.
 SKETCHES, KEPT = 12, 3
-#: Shingles kept of what a leader lacks.
+#: Leaders of a first circle, and of one around what leaders lack.
+FIRST_LEADERS, LEADERS = 4, 32
+#: Shingles kept of what a leader lacks, at most.
 LACKING = 64
 #: Texts that one task aligns with the same leader before others share the work.
 TOGETHER = 1000
@@ -132,11 +134,18 @@ def sketches(s: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def lacking(s: np.ndarray, leader: np.ndarray) -> np.ndarray:
-    """The least shingles of ``s`` that the sorted ``leader`` does not have."""
+def lacking(s: np.ndarray, leader: np.ndarray, threshold: float) -> np.ndarray:
+    """The least shingles of ``s`` that the sorted ``leader`` does not have.
+
+    The less the leader has, the larger a part of the rest is in all texts
+    similar to ``s``, and the fewer shingles find them with a chance of 0.999.
+    """
     at = np.minimum(np.searchsorted(leader, s), len(leader) - 1)
     rest = s[leader[at] != s]
-    return np.partition(rest, LACKING)[:LACKING] if len(rest) > LACKING else rest
+    had = len(s) - len(rest)
+    part = (threshold * len(s) - had) / max(1, len(rest))
+    n = min(LACKING, int(np.ceil(np.log(0.001) / np.log1p(-part)))) if 0 < part < 1 else LACKING
+    return np.partition(rest, n)[:n] if len(rest) > n else rest
 
 
 def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
@@ -194,25 +203,32 @@ def _aligned(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, threshold: fl
                 if node == leader:
                     first, ranked = s, np.sort(s)
                 else:
-                    out.append((node, leader, similarity(s, first, threshold) > 0, lacking(s, ranked).view(np.int64)))
+                    out.append((node, leader, similarity(s, first, threshold) > 0, lacking(s, ranked, threshold).view(np.int64)))
             yield pd.DataFrame(out, columns=["node", "leader", "similar", "lacking"])
 
     dealt = texts.repartition("leader", "part").sortWithinPartitions(*order)
     return materialize(dealt.mapInPandas(align, "node long, leader long, similar boolean, lacking array<long>"))
 
 
-def _led(circles: DataFrame) -> DataFrame:
-    """Pairs (node, leader) of the ``circles`` (circle, node, size): the shortest text leads."""
-    first = circles.groupBy("circle").agg(F.min(F.struct("size", "node")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = first.where("n > 1").select("circle", F.col("first.node").alias("leader"))
-    return circles.join(first, "circle").where("node != leader").select("node", "leader").distinct()
+def _led(circles: DataFrame, leaders: int) -> DataFrame:
+    """Pairs (node, leader) of the ``circles`` (circle, node, size, component): the shortest texts lead.
+
+    Where leaders meet all others, pairs within a component are left out.
+    """
+    place = F.row_number().over(Window.partitionBy("circle").orderBy("size", "node"))
+    first = circles.withColumn("place", place).where(F.col("place") <= leaders)
+    first = first.select("circle", F.struct("size", "node").alias("first"), F.col("component").alias("of_first"))
+    large = circles.groupBy("circle").agg((F.count(F.lit(1)) > leaders + 1).alias("large"))
+    both = circles.join(first.join(large, "circle"), "circle").where(F.struct("size", "node") > F.col("first"))
+    both = both.where(F.col("large") | (F.col("component") != F.col("of_first")))
+    return both.select("node", F.col("first.node").alias("leader")).distinct()
 
 
 def _components(keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """The component of each node that is similar to another: (node, component)."""
     sizes = nodes.select("node", "size")
-    circles = nodes.select("node", "size", F.explode("sketches").alias("circle"))
-    tested = _aligned(materialize(_led(circles)), keyed, nodes, threshold)
+    circles = nodes.select("node", "size", F.col("node").alias("component"), F.explode("sketches").alias("circle"))
+    tested = _aligned(materialize(_led(circles, FIRST_LEADERS)), keyed, nodes, threshold)
     while True:
         labels = connected_components(tested.where("similar").select(F.col("node").alias("a"), F.col("leader").alias("b")))
         now = tested.select("node", "leader", "lacking").join(labels, "node", "left")
@@ -223,7 +239,7 @@ def _components(keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFra
         each = now.join(open_, "leader").select("node", "component", F.explode("lacking").alias("shingle"), "leader")
         each = materialize(each.select("node", "component", F.xxhash64("leader", "shingle").alias("circle")))
         open_ = each.groupBy("circle").agg(several.alias("several")).where("several").select("circle")
-        pairs = _led(materialize(each.join(open_, "circle").select("circle", "node").join(sizes, "node")))
+        pairs = _led(materialize(each.join(open_, "circle").distinct().join(sizes, "node")), LEADERS)
         pairs = materialize(pairs.join(tested.select("node", "leader"), ["node", "leader"], "left_anti"))
         if not pairs.limit(1).count():
             return labels
