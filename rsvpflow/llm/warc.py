@@ -1,10 +1,11 @@
 """WARC archives: writing pages as records, and reading archives back split by split.
 
 A large archive is searched by many tasks at once.  Each reports where a
-record seems to begin and where its length says the next one does.  A page
-can itself contain what looks like a record, so only the records on the chain
-from the start of the file count; pointer jumping follows that chain in a
-number of rounds that grows with the logarithm of its length.
+record seems to begin in its split of the file, and where the chain of records
+from there leaves the split.  A page can itself contain what looks like a
+record, so only the chain from the start of the file counts; pointer jumping
+finds where it enters each split, in a number of rounds that grows with the
+logarithm of the number of splits.  Each stretch is then read by one task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import small
 from rsvpflow.llm.files import located
-from rsvpflow.session import materialize
+from rsvpflow.session import materialize, materialize_round
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,6 +34,9 @@ NEXT = re.compile(b"(?<=%s)%s" % (BLANK_LINE, re.escape(MAGIC)))
 #: Payloads shorter than this are always written out; a reference would save nothing.
 LEAST_SHARED = 1000
 
+#: Tasks that splits are dealt over at most; records and bytes of payloads in one batch of rows.
+MAX_TASKS, BATCH_RECORDS, BATCH_BYTES = 10_000, 256, 32 << 20
+
 
 def record(page: str, url: str, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """One WARC record; a revisit names its response instead of repeating the payload."""
@@ -107,17 +111,22 @@ def _header(source, at: int, size: int) -> tuple[dict[str, str], int] | None:
     return {k.strip().lower(): v.strip() for k, _, v in fields}, at + end + 4
 
 
+def _dealt(splits: DataFrame) -> DataFrame:
+    """Deal ``splits``, few short rows with much work behind each, evenly over tasks."""
+    return splits.repartition(min(max(splits.count(), 1), MAX_TASKS))
+
+
 def candidates(files: DataFrame, folder: str, split: int = 32 << 20) -> DataFrame:
     """Wherever a record seems to begin: (file, at, next), found split by split.
 
-    ``next`` is where the record says that it ends.
+    ``next`` is where the chain of records from there leaves the split or ends.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = located(folder)
         for b in batches:
             for file, size, start in zip(b["file"], b["size"], b["start"]):
-                found = []
+                ends = {}
                 with store.open_input_file(f"{path}/{file}") as source:
                     # A record stands at the start of the file or follows a blank line, so a header that is
                     # looked at ends before the next one begins.
@@ -127,26 +136,32 @@ def candidates(files: DataFrame, folder: str, split: int = 32 << 20) -> DataFram
                     for at in chain(places, (m.start() for m in NEXT.finditer(data))):
                         head = _header(source, start - lead + at, size)
                         if head and (length := head[0].get("content-length", "")).isdecimal() and len(length) < 19:
-                            found.append((file, start - lead + at, head[1] + int(length) + 4))
-                yield pd.DataFrame(found, columns=["file", "at", "next"])
+                            ends[start - lead + at] = head[1] + int(length) + 4
+                for at in reversed(ends):
+                    ends[at] = ends.get(ends[at], ends[at])
+                yield pd.DataFrame({"file": file, "at": list(ends.keys()), "next": list(ends.values())})
 
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split).cast("long"))
     splits = files.where("size > 0").withColumn("start", F.explode(starts))
-    return splits.repartition("file", "start").mapInPandas(rows, "file string, at long, next long")
+    return _dealt(splits).mapInPandas(rows, "file string, at long, next long")
 
 
 def chained(found: DataFrame) -> DataFrame:
-    """Those of ``found`` that the chain from the start of their file reaches: (file, at, next).
+    """Where the chain from the start of each file enters a split, and leaves it: those (file, at, next) of ``found``.
 
-    In each round every record reached so far marks the one that its pointer
+    In each round every place reached so far marks the one that its pointer
     names, and all pointers double their reach.
     """
-    links = materialize(found.select("file", "at", "next", F.col("next").alias("jump"), (F.col("at") == 0).alias("reached")))
+    found = materialize(found)
+    named = found.select("file", F.col("next").alias("at")).distinct()
+    entries = found.where("at = 0").union(found.where("at > 0").join(named, ["file", "at"], "left_semi"))
+    links = materialize_round(entries.select("file", "at", "next", F.col("next").alias("jump"), (F.col("at") == 0).alias("reached")))
     while links.where("reached and jump is not null").limit(1).count():
         marks = links.where("reached and jump is not null").select("file", F.col("jump").alias("at"), F.lit(True).alias("hit"))
         ahead = links.select("file", F.col("at").alias("jump"), F.col("jump").alias("further"))
         links = links.join(marks, ["file", "at"], "left").join(ahead, ["file", "jump"], "left")
-        links = materialize(links.select("file", "at", "next", F.col("further").alias("jump"), (F.col("reached") | F.col("hit").isNotNull()).alias("reached")))
+        links = links.select("file", "at", "next", F.col("further").alias("jump"), (F.col("reached") | F.col("hit").isNotNull()).alias("reached"))
+        links = materialize_round(links)
     return links.where("reached").select("file", "at", "next")
 
 
@@ -164,28 +179,34 @@ def read_warc(files: DataFrame, folder: str, split: int = 32 << 20) -> DataFrame
     if broken:
         raise ValueError(f"damaged archive: {broken[0]['file']} has records up to {broken[0]['end']} of {broken[0]['size']} bytes")
 
+    def records(source, file: str, at: int, end: int) -> Iterator[tuple]:
+        while at < end:
+            f, start = _header(source, at, end)
+            kind, digest = f["warc-type"], f["warc-payload-digest"].removeprefix("sha1:")
+            length = int(f["content-length"])
+            payload = source.read_at(length, start) if kind != "revisit" else None
+            if payload is not None and hashlib.sha1(payload).hexdigest() != digest:
+                raise ValueError(f"damaged archive: the payload at {at} of {file} doesn't match its digest")
+            to = f.get("warc-refers-to", "").removeprefix("<urn:page:").removesuffix(">") or None
+            page = f["warc-record-id"].removeprefix("<urn:page:").removesuffix(">")
+            yield page, f["warc-target-uri"], kind, to, int(f["x-payload-length"]), digest, payload
+            at = start + length + 4
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = located(folder)
-        name, source = None, None
+        cols = ["page", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
         for b in batches:
-            for i in range(0, len(b), 256):
-                out = []
-                for file, at, end in b.iloc[i : i + 256][["file", "at", "next"]].itertuples(index=False):
-                    if file != name:
-                        if source:
-                            source.close()
-                        name, source = file, store.open_input_file(f"{path}/{file}")
-                    f, start = _header(source, at, end)
-                    kind, digest = f["warc-type"], f["warc-payload-digest"].removeprefix("sha1:")
-                    payload = source.read_at(end - 4 - start, start) if kind != "revisit" else None
-                    if payload is not None and hashlib.sha1(payload).hexdigest() != digest:
-                        raise ValueError(f"damaged archive: the payload at {at} of {file} doesn't match its digest")
-                    to = f.get("warc-refers-to", "").removeprefix("<urn:page:").removesuffix(">") or None
-                    page = f["warc-record-id"].removeprefix("<urn:page:").removesuffix(">")
-                    out.append((page, f["warc-target-uri"], kind, to, int(f["x-payload-length"]), digest, payload))
-                cols = ["page", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-                yield pd.DataFrame(out, columns=cols)
+            for file, at, end in b[["file", "at", "next"]].itertuples(index=False):
+                out, held = [], 0
+                with store.open_input_file(f"{path}/{file}") as source:
+                    for r in records(source, file, at, end):
+                        out.append(r)
+                        held += len(r[-1] or b"")
+                        if len(out) == BATCH_RECORDS or held >= BATCH_BYTES:
+                            yield pd.DataFrame(out, columns=cols)
+                            out, held = [], 0
+                if out:
+                    yield pd.DataFrame(out, columns=cols)
 
     schema = "page string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
-    near = F.floor(F.col("at") / split)
-    return reached.repartition("file", near).sortWithinPartitions("file", "at").mapInPandas(rows, schema)
+    return _dealt(reached).mapInPandas(rows, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.session import materialize
+from rsvpflow.session import materialize, materialize_round
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,6 +24,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         new = labels.join(near, "node").select("node", F.least("component", "near").alias("next"), F.col("component").alias("old"))
         new = materialize(new)
         jump = new.select(F.col("node").alias("next"), F.col("next").alias("component"))
-        labels = materialize(new.join(jump, "next").select("node", "component", "old"))
+        labels = materialize_round(new.join(jump, "next").select("node", "component", "old"))
         if not labels.where("component != old").limit(1).count():
             return labels.select("node", "component")

@@ -68,3 +68,16 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize_round(df):
+    """Write one round of a loop to a new shared folder and read it from there.
+
+    A checkpoint keeps the size that Spark estimated for its plan, and a
+    join's estimate is the product of its inputs' sizes.  In a loop the digits
+    of that number multiply with each round, until it fills the driver's
+    memory.  Files have a true size, plain ones that of their rows.
+    """
+    folder = new_run_folder(df.sparkSession, "round")
+    df.write.options(**{"compression": "none", "parquet.enable.dictionary": "false"}).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,12 +1,15 @@
 """Long chains, repeated batches, cell edges and connector defaults."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from rsvpflow.app import arguments
+from rsvpflow.llm.warc import chained
 from rsvpflow.operators.changelog import batch_deltas
+from rsvpflow.operators.components import connected_components
 from rsvpflow.operators.detail import detail_replay_dedup
 from rsvpflow.operators.graph import overlap_components, shared_member_pagerank
 from rsvpflow.operators.groups import venue_grid_counts
@@ -23,6 +26,14 @@ def test_long_chain_is_one_component(spark):
     assert got == {(0, 250), (900, 1)}
 
 
+def test_estimated_sizes_do_not_grow_with_the_rounds_of_a_loop(spark):
+    found = spark.range(100).selectExpr("'f' AS file", "id * 10 AS at", "id * 10 + 10 AS next")
+    for df in (chained(found), connected_components(spark.range(100).selectExpr("id AS a", "id + 1 AS b"))):
+        assert df.count() >= 100
+        plan = spark.sql("EXPLAIN COST SELECT * FROM {df}", df=df).first()[0]
+        assert "sizeInBytes" in plan and all(int(n) < 40 for n in re.findall(r"sizeInBytes=[0-9.]+E\+(\d+)", plan))
+
+
 def test_pagerank_tells_when_it_does_not_converge(spark):
     edges = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 2)], "group_id long, member_id long")
     with pytest.raises(RuntimeError):
