@@ -4,19 +4,19 @@ The group-group graph is never materialised: a member in k groups would
 add k^2 edges, and one very active member could then dominate the job.
 Components and PageRank pass messages over the bipartite group-member
 edges instead (group -> member -> group), and the similarity join only
-pairs groups that share a MinHash band.  Iterations cut their lineage with
-reliable checkpoints in ``spark.checkpoint.dir``.
+pairs groups that share a MinHash band.  Iterations write each round to a
+folder under ``spark.checkpoint.dir``, which cuts their lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rsvpflow.functions.text import answer
 from rsvpflow.operators.components import connected_components
 from rsvpflow.operators.envelope import message_fields
-from rsvpflow.session import checkpoint_root
+from rsvpflow.session import checkpoint_root, materialize_round
 
 
 def attending_edges(records: DataFrame) -> DataFrame:
@@ -105,57 +105,55 @@ def overlap_components(edges: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ PageRank
 
 
+def _flow(links: DataFrame, ranks: DataFrame, column: str) -> DataFrame:
+    """What each group gets if every group shares out ``column`` among its linked groups: (group_id, flow)."""
+    each = links.join(ranks.select("group_id", (F.col(column) / F.col("W")).alias("x")), "group_id")
+    # A member passes on what its other groups give.
+    given = F.sum("x").over(Window.partitionBy("member_id")) - F.col("x")
+    return each.select("group_id", given.alias("given")).groupBy("group_id").agg(F.sum("given").alias("flow"))
+
+
 def shared_member_pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 200
 ) -> DataFrame:
     """PageRank over groups with edge weights w(a, b) = members shared by a and b.
 
-    With S(m) = sum of rank(b)/W(b) over the groups b of member m, the flow
-    into group a is sum over its members of S(m), minus its own share once
-    per member, so each round is two aggregations over group-member edges.
-    Groups with W = 0 spread their rank evenly.  Stops when the L1 change
-    falls below ``tolerance``, and raises if ``max_iterations`` rounds don't
-    get there.
+    Members of one group link nothing, and groups without links (W = 0)
+    spread their rank evenly, so all of these have the same rank, the least.
+    The ranks of the others solve a linear system.  As weights are the same
+    in both directions, conjugate gradients solve it in far fewer passes over
+    the group-member edges than repeated PageRank steps, about 40 at most with
+    the defaults.  Stops when one more PageRank step would change the ranks by
+    less than ``tolerance`` in all, and raises if ``max_iterations`` passes
+    don't get there.
     """
-    e = edges.select("group_id", "member_id")
-    deg = e.groupBy("member_id").agg(F.count(F.lit(1)).alias("d"))
-    groups = (
-        e.join(deg, "member_id")
-        .groupBy("group_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("d") - 1).alias("W"))
-    )
-    groups = _reliable_checkpoint(groups)
-    e = _reliable_checkpoint(e)
-    count = groups.count()
-    if count == 0:
-        return groups.select("group_id", F.lit(0.0).alias("rank"))
-    base = (1.0 - damping) / count
-    ranks = _reliable_checkpoint(groups.select("group_id", "n", "W", F.lit(1.0 / count).alias("rank")))
-    dangling = ranks.where(F.col("W") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
-        share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(F.lit(0.0))
-        x = ranks.select("group_id", "n", "W", "rank", share.alias("x"))
-        s = e.join(x.select("group_id", "x"), "group_id").groupBy("member_id").agg(F.sum("x").alias("s"))
-        flow = e.join(s, "member_id").groupBy("group_id").agg(F.sum("s").alias("inflow"))
-        new = x.join(flow, "group_id", "left").select(
-            "group_id",
-            "n",
-            "W",
-            (
-                F.lit(base)
-                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) - F.col("n") * F.col("x") + F.lit(dangling / count))
-            ).alias("rank"),
-            F.col("rank").alias("old"),
-        )
-        # Each round reads the previous one twice, so its plan would double
-        # every round; a reliable checkpoint cuts it and survives lost executors.
-        new = _reliable_checkpoint(new)
-        stats = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tolerance:
-            return ranks.select("group_id", "rank")
-    raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
+    e = _reliable_checkpoint(edges.select("group_id", "member_id"))
+    groups = e.select("group_id").distinct()
+    deg = e.groupBy("member_id").agg(F.count(F.lit(1)).alias("d")).where("d > 1")
+    links = _reliable_checkpoint(e.join(deg, "member_id"))
+    linked = materialize_round(links.groupBy("group_id").agg(F.sum(F.col("d") - 1).alias("W")))
+    links = links.select("group_id", "member_id")
+    count, (n, weight) = groups.count(), linked.agg(F.count(F.lit(1)), F.sum("W")).first()
+    if n == 0:
+        return groups.select("group_id", F.lit(1.0 / max(count, 1)).alias("rank"))
+    least = (1.0 - damping) / (count - damping * (count - n))
+    # Without damping, ranks would be in proportion to W.
+    state = linked.withColumn("rank", F.lit(least) + F.lit((1.0 - least * count) / weight) * F.col("W"))
+    state = state.join(_flow(links, state, "rank"), "group_id")
+    state = state.withColumn("error", F.lit(least) + F.lit(damping) * F.col("flow") - F.col("rank")).drop("flow")
+    state = materialize_round(state.withColumn("direction", F.col("error")))
+    sizes = [F.sum(F.abs("error")).alias("change"), F.sum(F.col("error") ** 2 / F.col("W")).alias("square")]
+    change, square = state.agg(*sizes).first()
+    for _ in range(1, max_iterations):
+        if change < tolerance:
+            break
+        effect = F.col("direction") - F.lit(damping) * F.col("flow")
+        state = materialize_round(state.join(_flow(links, state, "direction"), "group_id").withColumn("effect", effect).drop("flow"))
+        step = F.lit(square / state.agg(F.sum(F.col("direction") * F.col("effect") / F.col("W"))).first()[0])
+        state = state.withColumns({"rank": F.col("rank") + step * F.col("direction"), "error": F.col("error") - step * F.col("effect")})
+        before = square
+        change, square = state.agg(*sizes).first()
+        state = state.withColumn("direction", F.col("error") + F.lit(square / before) * F.col("direction")).drop("effect")
+    if change >= tolerance:
+        raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
+    return groups.join(state.select("group_id", "rank"), "group_id", "left").withColumn("rank", F.coalesce("rank", F.lit(least)))

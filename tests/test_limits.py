@@ -40,6 +40,21 @@ def test_pagerank_tells_when_it_does_not_converge(spark):
         shared_member_pagerank(edges, max_iterations=1).collect()
 
 
+def test_pagerank_of_a_chain_takes_few_passes(spark):
+    # Group i shares member i with group i + 1; group 8 stands alone.
+    edges = spark.createDataFrame([(g, m) for m in range(7) for g in (m, m + 1)] + [(8, 8), (0, 9)], "group_id long, member_id long")
+    want = [1 / 9] * 9
+    for _ in range(300):
+        flow = [want[8] / 9] * 9
+        for i in range(8):
+            near = [j for j in (i - 1, i + 1) if 0 <= j < 8]
+            for j in near:
+                flow[j] += want[i] / len(near)
+        want = [0.15 / 9 + 0.85 * f for f in flow]
+    got = {r.group_id: r.rank for r in shared_member_pagerank(edges, max_iterations=12).collect()}
+    assert got == pytest.approx(dict(enumerate(want)), rel=1e-8)
+
+
 def test_batch_written_twice_with_uneven_documents(spark):
     rows = [("a", 1)] * 4 + [("b", 1)] * 6 + [("a", 2)] * 3 + [("b", 2)]
     nulls = [f"CAST(NULL AS STRING) AS {c}" for c in DETAIL_COLUMNS if c != "response"]
