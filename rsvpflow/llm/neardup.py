@@ -9,7 +9,8 @@ Equal texts count once throughout.
 
 Texts that meet in a shingle are first aligned with one leader only, the one
 that meets most others.  What this leaves in different components is then
-compared pair by pair.
+compared pair by pair.  Of whole texts, only those to be aligned are moved, as
+one short hash for each word.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rsvpflow.llm.common import scratch_name, small
+from rsvpflow.llm.common import scratch_name
 from rsvpflow.operators.components import connected_components
 from rsvpflow.session import materialize
 
@@ -44,6 +45,9 @@ SAMPLED, COMMON = 32, 1 << 20
 #: Texts whose shingles are in memory together, and words whose hashes are remembered.
 TOGETHER, REMEMBERED = 256, 150_000
 
+#: Bits of the filter for wanted texts: so many for each of them, and at most.
+BITS_EACH, MAX_BITS = 32, 1 << 28
+
 _M = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,19 +56,23 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str, known: dict[str, int]) -> np.ndarray:
-    """Hashes of the text's five-word shingles in order; repeats of one differ.
-
-    ``known`` remembers the hashes of words.  A text of fewer words is one
-    shingle, a text without words none.
-    """
+def hashed(text: str, known: dict[str, int]) -> np.ndarray:
+    """Hashes of the text's words in order; ``known`` remembers them."""
     words = WORDS.findall(text)
-    if not words:
-        return np.empty(0, np.uint64)
     for w in words:
         if w not in known:
-            known[w] = xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace"))
-    h = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+            known[w] = xxhash.xxh32_intdigest(w.encode("utf-8", "replace"))
+    return np.fromiter(map(known.__getitem__, words), np.uint32, len(words))
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
+    """Hashes of the five-word shingles of hashed ``words`` in order; repeats of one differ.
+
+    Fewer words are one shingle, no words none.
+    """
+    h = words.astype(np.uint64)
+    if not len(h):
+        return h
     if len(h) < SHINGLE:
         h = np.concatenate([h, np.zeros(SHINGLE - len(h), np.uint64)])
     n = len(h) - SHINGLE + 1
@@ -122,26 +130,25 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return matched / (total - matched) if matched >= least - 1e-9 else 0.0
 
 
-def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
-    """The rows of ``batches``, some at a time and without ``text``, with the shingles of their texts."""
+def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """The rows of ``batches``, some at a time and without ``text``, with the hashed words of their texts."""
     known: dict[str, int] = {}
-    with np.errstate(over="ignore"):
-        for b in batches:
-            for i in range(0, len(b), TOGETHER):
-                found, some = [], b.iloc[i : i + TOGETHER]
-                for t in some["text"]:
-                    found.append(shingles(t, known))
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                yield some.drop(columns="text"), found
+    for b in batches:
+        for i in range(0, len(b), TOGETHER):
+            found, some = [], b.iloc[i : i + TOGETHER]
+            for t in some["text"]:
+                found.append(hashed(t, known))
+                if len(known) > REMEMBERED:
+                    known.clear()
+            yield some.drop(columns="text"), found
 
 
 def _common(keyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that several texts of a sample share, ascending, and their ranks from the least common on."""
 
     def every(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, found in _shingled(batches):
-            yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64)})
+        for _, found in _hashed(batches):
+            yield pd.DataFrame({"shingle": np.concatenate([shingles(w) for w in found]).view(np.int64)})
 
     some = keyed.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).select("key", "text").dropDuplicates(["key"])
     counts = some.mapInPandas(every, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
@@ -151,39 +158,62 @@ def _common(keyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return common[order], order.astype(np.uint64)
 
 
-def _headed(keyed: DataFrame, threshold: float) -> DataFrame:
-    """One row for each different text with words: node, key, its number of shingles and its head."""
+def _met(keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Where different texts meet: shingle, node, size, the shingle's place ``at`` in the head, and how many ``members`` it has."""
     common, rank = _common(keyed)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rest, found in _shingled(batches):
+        for rest, found in _hashed(batches):
+            found = [shingles(w) for w in found]
             heads = [head(s, common, rank, threshold).view(np.int64) for s in found]
             yield rest.assign(size=[len(s) for s in found], head=heads)
 
     each = keyed.select("key", "text").mapInPandas(rows, "key string, size long, head array<long>").where("size > 0")
-    one = each.groupBy("key").agg(F.first("size").alias("size"), F.first("head").alias("head"))
-    return materialize(one.withColumn("node", F.monotonically_increasing_id()))
+    one = each.groupBy("key").agg(F.first("size").alias("size"), F.first("head").alias("head")).join(nodes, "key")
+    # Most shingles have one member only: they are moved once, and not kept.
+    each = one.select("node", "size", F.posexplode("head").alias("at", "shingle"))
+    members = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    return materialize(each.withColumn("members", members).where("members > 1"))
+
+
+def _likely(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose key is in the written table ``wanted``, and a few others.
+
+    A bitmap of hashed keys goes to every executor, so that the texts of all
+    other rows stay where they are.
+    """
+    at = F.pmod(F.xxhash64("key"), F.lit(min(MAX_BITS, BITS_EACH * wanted.count() + 1)))
+    piece, bit = F.bitmap_bucket_number(at), F.bitmap_bit_position(at)
+    p = scratch_name(keyed)
+    pieces = wanted.groupBy(piece.alias(p)).agg(F.bitmap_construct_agg(bit).alias(f"{p}_bits"))
+    byte = F.conv(F.hex(F.substring(F.col(f"{p}_bits"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = keyed.withColumn(p, piece).join(F.broadcast(pieces), p)
+    return held.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*keyed.columns)
 
 
 def _aligned(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts are similar enough."""
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rest, found in _shingled(batches):
-            yield rest.assign(shingles=[s.tobytes() for s in found])
+        for rest, found in _hashed(batches):
+            yield rest.assign(words=[w.tobytes() for w in found])
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        both = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b))
-        return pd.Series([similarity(x, y, threshold) > 0 for x, y in both], dtype=bool)
+        found, last, y = [], None, None
+        for of_a, of_b in zip(a, b):
+            if of_b != last:
+                last, y = of_b, shingles(np.frombuffer(of_b, np.uint32))
+            found.append(similarity(shingles(np.frombuffer(of_a, np.uint32)), y, threshold) > 0)
+        return pd.Series(found, dtype=bool)
 
     pairs = materialize(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = small(materialize(nodes.select("node", "key").join(wanted, "node")))
-    texts = keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
-    texts = materialize(texts.select("node", "text").mapInPandas(packed, "node long, shingles binary"))
-    left = texts.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    wanted = materialize(nodes.join(wanted, "node").select("node", "key"))
+    texts = _likely(keyed.select("key", "text"), wanted).mapInPandas(packed, "key string, words binary")
+    texts = materialize(texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "words"))
+    left = texts.select(F.col("node").alias("a"), F.col("words").alias("of_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("words").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b")
     return materialize(both.where(similar("of_a", "of_b")).select("a", "b"))
 
@@ -206,17 +236,15 @@ def _pairs(members: DataFrame, others: DataFrame, threshold: float, once: Column
     return met.where(F.col("n") >= F.least(F.lit(float(MEETINGS)), "least")).select("a", "b")
 
 
-def _components(keyed: DataFrame, threshold: float) -> DataFrame:
-    """The component of each text that is similar to another: (key, component)."""
-    one = _headed(keyed, threshold)
-    each = one.select("node", "size", F.posexplode("head").alias("at", "shingle"))
-    shared = materialize(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
-    met = materialize(each.join(small(shared, 1_000_000), "shingle").withColumn("component", F.col("node")))
+def _components(keyed: DataFrame, keys: DataFrame, threshold: float) -> DataFrame:
+    """The component of each text that is similar to another: (key, component).  ``keys`` has the keys of all texts."""
+    nodes = materialize(keys.distinct().withColumn("node", F.monotonically_increasing_id()))
+    met = _met(keyed, nodes, threshold).withColumn("component", F.col("node"))
     # Who meets most others leads.
     weight = met.groupBy("node").agg(F.sum("members").alias("weight"))
     member = F.struct("node", "component", "size", "at")
     leaders = met.join(weight, "node").groupBy("shingle").agg(F.max_by(member, F.struct("weight", "node")).alias("leader"))
-    links = _aligned(_pairs(met, leaders.select("shingle", "leader.*"), threshold), keyed, one, threshold)
+    links = _aligned(_pairs(met, leaders.select("shingle", "leader.*"), threshold), keyed, nodes, threshold)
     labels = connected_components(links)
     met = met.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     met = materialize(met)
@@ -226,8 +254,8 @@ def _components(keyed: DataFrame, threshold: float) -> DataFrame:
     open_ = materialize(met.join(parts.where("parts > 1").select("shingle", "largest"), "shingle"))
     once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
     pairs = _pairs(open_.where("component != largest"), open_, threshold, once)
-    links = links.union(_aligned(pairs, keyed, one, threshold))
-    return connected_components(links).join(one.select("node", "key"), "node").select("key", "component")
+    links = links.union(_aligned(pairs, keyed, nodes, threshold))
+    return connected_components(links).join(nodes, "node").select("key", "component")
 
 
 def _keyed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -238,7 +266,8 @@ def _keyed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
 def _members(docs: DataFrame, threshold: float, id_col: str, text: str) -> DataFrame:
     """One row per document: doc_id, key and the component that its near-duplicates share."""
     keyed = _keyed(docs, id_col, text)
-    each = materialize(keyed.select("doc_id", "key")).join(_components(keyed, threshold), "key", "left")
+    each = materialize(keyed.select("doc_id", "key"))
+    each = each.join(_components(keyed, each.select("key"), threshold), "key", "left")
     return materialize(each.withColumn("component", F.coalesce(F.col("component").cast("string"), "key")))
 
 

@@ -1,8 +1,10 @@
 """Near-duplicates against a comparison of all pairs.  All texts are made up for the test."""
 
+import os
 import random
 from difflib import SequenceMatcher
 from itertools import combinations
+from urllib.parse import urlparse
 
 from rsvpflow.llm import neardup
 
@@ -64,3 +66,24 @@ def test_a_long_text_does_not_hide_its_parts(spark):
     rows = [(0, " ".join(words)), (1, " ".join(words[:100])), (2, " ".join(words[:95])), (3, " ".join(words[200:]))]
     found = neardup.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == {0: 0, 1: 1, 2: 1, 3: 3}
+
+
+def test_texts_without_partners_leave_little_on_disk(spark):
+    """Neither long texts nor their shingles are written when nothing is similar to them."""
+
+    def written():
+        root = urlparse(spark.sparkContext.getCheckpointDir()).path
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files)
+
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"{rng.randrange(10**8)}" for _ in range(3000))) for i in range(200)]
+    docs, before = spark.createDataFrame(rows, "doc_id long, text string"), written()
+    assert {r.doc_id: r.class_id for r in neardup.classes(docs).collect()} == {i: i for i, _ in rows}
+    assert 0 < written() - before < sum(len(t) for _, t in rows) / 20
+
+
+def test_the_filter_for_texts_keeps_all_wanted_and_few_others(spark):
+    keyed = spark.range(20_000).selectExpr("md5(cast(id as string)) as key", "id as text")
+    wanted = keyed.where("text % 10 = 0").select("key")
+    kept = {r.text for r in neardup._likely(keyed, wanted).collect()}
+    assert kept >= set(range(0, 20_000, 10)) and len(kept) < 3000
