@@ -23,14 +23,11 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import small
 from rsvpflow.llm.files import stored
-from rsvpflow.llm.tokens import common_units, encoder
+from rsvpflow.llm.tokens import common_units, encoder, stretches
 from rsvpflow.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Documents encoded together.
-BATCH = 256
-
 Pattern = tuple[tuple[int, int], ...]
 
 
@@ -161,8 +158,8 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, id_col: str,
         width = enc.dtype.itemsize
         end = np.array([end_id], enc.dtype).tobytes()
         for b in batches:
-            for i in range(0, len(b), BATCH):
-                some, out = b.iloc[i : i + BATCH], []
+            for together in stretches(b["text"]):
+                some, out = b.iloc[together], []
                 for doc, ids in zip(some["doc_id"], enc.encode([x or "" for x in some["text"]])):
                     ids += end
                     total = len(ids) // width

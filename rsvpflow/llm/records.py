@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from rsvpflow.llm.common import small
 from rsvpflow.llm.files import located
-from rsvpflow.llm.tokens import common_units, encoder
+from rsvpflow.llm.tokens import common_units, encoder, stretches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Documents encoded together.
+#: Records read together.
 BATCH = 256
 
 
@@ -80,8 +80,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
         with store.open_output_stream(f"{path}/{name}") as out:
             for b in batches:
                 index = []
-                for i in range(0, len(b), BATCH):
-                    for ids in enc.encode([x or "" for x in b["text"].iloc[i : i + BATCH]]):
+                for together in stretches(b["text"]):
+                    for ids in enc.encode([x or "" for x in b["text"].iloc[together]]):
                         out.write(record := framed(ids + end))
                         n = len(ids) // enc.dtype.itemsize + 1
                         index.append((part, name, at, len(record), enc.dtype.itemsize, start, n))
