@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,30 @@ SPACES = "[\\x20\\x09-\\x0D]+"
 #: Rows up to which a table counts as small enough to send to every executor.
 MAX_BROADCAST_ROWS = 100_000
 
+#: What ``mapInPandas`` takes.
+BatchFunction = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+
 
 def words(text: Column) -> Column:
     """The words of ``text``: its stretches without ASCII white space."""
     return F.array_remove(F.split(text, SPACES), "")
 
 
+def tidy(rows: BatchFunction) -> BatchFunction:
+    """``rows`` for ``mapInPandas``, which gives freed memory back to the system once a task is over.
+
+    Python workers outlive their tasks.  What their allocators keep would
+    count against the executor in all later stages.
+    """
+
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from rows(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return task
+
+
 def scratch_name(df: DataFrame, *taken: str) -> str:
     """A column name that ``df`` does not have yet."""
     used = {c.lower() for c in [*df.columns, *taken]}

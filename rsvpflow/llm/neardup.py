@@ -27,7 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rsvpflow.llm.common import scratch_name
+from rsvpflow.llm.common import scratch_name, tidy
+from rsvpflow.llm.tokens import forget_encoders
 from rsvpflow.operators.components import connected_components
 from rsvpflow.session import materialize
 
@@ -132,6 +133,7 @@ def similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
 
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
     """The rows of ``batches``, some at a time and without ``text``, with the hashed words of their texts."""
+    forget_encoders()
     known: dict[str, int] = {}
     for b in batches:
         for i in range(0, len(b), TOGETHER):
@@ -151,7 +153,7 @@ def _common(keyed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield pd.DataFrame({"shingle": np.concatenate([shingles(w) for w in found]).view(np.int64)})
 
     some = keyed.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).select("key", "text").dropDuplicates(["key"])
-    counts = some.mapInPandas(every, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    counts = some.mapInPandas(tidy(every), "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     found = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow()
     common = found["shingle"].to_numpy().view(np.uint64)[::-1]
     order = np.argsort(common)
@@ -168,7 +170,7 @@ def _met(keyed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
             heads = [head(s, common, rank, threshold).view(np.int64) for s in found]
             yield rest.assign(size=[len(s) for s in found], head=heads)
 
-    each = keyed.select("key", "text").mapInPandas(rows, "key string, size long, head array<long>").where("size > 0")
+    each = keyed.select("key", "text").mapInPandas(tidy(rows), "key string, size long, head array<long>").where("size > 0")
     one = each.groupBy("key").agg(F.first("size").alias("size"), F.first("head").alias("head")).join(nodes, "key")
     # Most shingles have one member only: they are moved once, and not kept.
     each = one.select("node", "size", F.posexplode("head").alias("at", "shingle"))
@@ -210,7 +212,7 @@ def _aligned(pairs: DataFrame, keyed: DataFrame, nodes: DataFrame, threshold: fl
     pairs = materialize(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = materialize(nodes.join(wanted, "node").select("node", "key"))
-    texts = _likely(keyed.select("key", "text"), wanted).mapInPandas(packed, "key string, words binary")
+    texts = _likely(keyed.select("key", "text"), wanted).mapInPandas(tidy(packed), "key string, words binary")
     texts = materialize(texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "words"))
     left = texts.select(F.col("node").alias("a"), F.col("words").alias("of_a"))
     right = texts.select(F.col("node").alias("b"), F.col("words").alias("of_b"))

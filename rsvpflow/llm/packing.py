@@ -21,7 +21,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rsvpflow.llm.common import small
+from rsvpflow.llm.common import small, tidy
 from rsvpflow.llm.files import stored
 from rsvpflow.llm.tokens import common_units, encoder, stretches
 from rsvpflow.session import materialize
@@ -171,7 +171,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, id_col: str,
                 yield pd.DataFrame(out, columns=cols)
 
     schema = f"doc_id {kind}, start long, length int, ids binary, doc_tokens long, id_bytes int, part int, rank long"
-    return stored(d.mapInPandas(rows, schema), "pieces")
+    return stored(d.mapInPandas(tidy(rows), schema), "pieces")
 
 
 def pack(docs: DataFrame, tokenizer: str, size: int = 1024, step: int = 8, end_id: int = 0, id_col: str = "doc_id", text: str = "text") -> DataFrame:

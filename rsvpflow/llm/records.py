@@ -25,7 +25,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rsvpflow.llm.common import small
+from rsvpflow.llm.common import small, tidy
 from rsvpflow.llm.files import located
 from rsvpflow.llm.tokens import common_units, encoder, stretches
 
@@ -91,7 +91,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
 
     schema = f"doc_id {kind}, part int, file string, at long, bytes long, id_bytes int, start_in_file long, n_tokens long"
     ordered = d.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(rows, schema).write.parquet(f"{folder}/index")
+    ordered.mapInPandas(tidy(rows), schema).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rsvpflow.llm.common import tidy
 from rsvpflow.llm.files import located
 from rsvpflow.session import new_run_folder
 
@@ -29,7 +30,7 @@ CLOSING = ".,;:!?)\"'"
 _WIDE_BLANKS = [int.from_bytes(c.encode(), "big") for c in map(chr, range(128, 0x3001)) if c.isspace()]
 
 #: Characters encoded together.
-STRETCH = 1 << 22
+STRETCH = 1 << 20
 
 #: One text in so many is read to find the common units, and at most so many units are handed to all workers.
 SAMPLED, COMMON = 32, 300_000
@@ -155,13 +156,18 @@ def common_units(docs: DataFrame, path: str, text: str = "text") -> str:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     some = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0))
-    counts = some.mapInPandas(counted, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
+    counts = some.mapInPandas(tidy(counted), "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
     common = counts.where("n > 1").orderBy(F.desc("n"), "unit").limit(COMMON)
     folder = new_run_folder(docs.sparkSession, "common-units")
-    common.select("unit").mapInPandas(encoded, "unit string, ids binary").write.parquet(folder)
+    common.select("unit").mapInPandas(tidy(encoded), "unit string, ids binary").write.parquet(folder)
     return folder
 
 
+def forget_encoders() -> None:
+    """Drop this process's encoders, for tasks of other kinds that need the memory."""
+    sys.modules.pop("_rsvpflow_encoders", None)
+
+
 def encoder(path: str, common: str | None = None) -> Encoder:
     """This process's encoder for ``path``; it outlives the task, so later tasks find its units known.
 
